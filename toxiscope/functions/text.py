@@ -7,15 +7,34 @@ codegen, no Python) for profiling and reporting jobs.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The tokenizer's separators: Java's \s class (space, tab, line feed,
 # vertical tab, form feed, carriage return).
 SEPARATOR_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
+# MLlib's default English stop-word list (StopWordsRemover, 181 words), in its order.
+ENGLISH_STOP_WORDS = (
+    'i', 'me', 'my', 'myself', 'we', 'our', 'ours', 'ourselves', 'you', 'your', 'yours',
+    'yourself', 'yourselves', 'he', 'him', 'his', 'himself', 'she', 'her', 'hers', 'herself', 'it',
+    'its', 'itself', 'they', 'them', 'their', 'theirs', 'themselves', 'what', 'which', 'who',
+    'whom', 'this', 'that', 'these', 'those', 'am', 'is', 'are', 'was', 'were', 'be', 'been',
+    'being', 'have', 'has', 'had', 'having', 'do', 'does', 'did', 'doing', 'a', 'an', 'the', 'and',
+    'but', 'if', 'or', 'because', 'as', 'until', 'while', 'of', 'at', 'by', 'for', 'with', 'about',
+    'against', 'between', 'into', 'through', 'during', 'before', 'after', 'above', 'below', 'to',
+    'from', 'up', 'down', 'in', 'out', 'on', 'off', 'over', 'under', 'again', 'further', 'then',
+    'once', 'here', 'there', 'when', 'where', 'why', 'how', 'all', 'any', 'both', 'each', 'few',
+    'more', 'most', 'other', 'some', 'such', 'no', 'nor', 'not', 'only', 'own', 'same', 'so',
+    'than', 'too', 'very', 's', 't', 'can', 'will', 'just', 'don', 'should', 'now', "i'll",
+    "you'll", "he'll", "she'll", "we'll", "they'll", "i'd", "you'd", "he'd", "she'd", "we'd",
+    "they'd", "i'm", "you're", "he's", "she's", "it's", "we're", "they're", "i've", "we've",
+    "you've", "they've", "isn't", "aren't", "wasn't", "weren't", "haven't", "hasn't", "hadn't",
+    "don't", "doesn't", "didn't", "won't", "wouldn't", "shan't", "shouldn't", "mustn't", "can't",
+    "couldn't", 'cannot', 'could', "here's", "how's", "let's", 'ought', "that's", "there's",
+    "what's", "when's", "where's", "who's", "why's", 'would',
+)
+
 
 def tokens(text: Column) -> Column:
     """Lower-case and split at every single separator; drop trailing empty tokens.
@@ -36,15 +55,14 @@ def token_count(text: Column) -> Column:
     return F.size(tokens(text)).cast("long")
 
 
-@lru_cache(maxsize=None)
-def _default_stop_words() -> tuple[str, ...]:
-    from pyspark.ml.feature import StopWordsRemover
-    return tuple(StopWordsRemover.loadDefaultStopWords("english"))
+def default_stop_words() -> list[str]:
+    """MLlib's default English stop-word list (181 words)."""
+    return list(ENGLISH_STOP_WORDS)
 
 
-def default_stop_words(spark: SparkSession | None = None) -> list[str]:
-    """MLlib's default English stop-word list (181 words)."""
-    return list(_default_stop_words())
+def stop_words_sql_list() -> str:
+    """The stop words as a SQL list literal, for plain-SQL statements of the same rules."""
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
 
 
 def remove_stop_words(token_array: Column, stop_words: list[str] | None = None) -> Column:
