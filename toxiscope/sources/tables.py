@@ -35,3 +35,27 @@ def message_log(spark: SparkSession, root: str) -> DataFrame:
 
 def published_corpus(spark: SparkSession, root: str) -> DataFrame:
     return read_source(spark, root, "published_corpus")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system (HDFS, S3, local, ...)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def stream_source(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a source table as a stream of its files, with the declared schema.
+
+    A table stored as a folder is streamed as such; a table stored as one
+    file is streamed from its parent folder, filtered to that file's name.
+    New files landing later are picked up by the running stream.
+    """
+    reader = spark.readStream.schema(SOURCES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = table_path(root, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
