@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Marker written for NULL; an empty string is written as a quoted "".
+# Marker written for NULL; an empty string is written as a quoted "".  A text
+# equal to the marker itself would read back as NULL.
 NULL_MARKER = "\\N"
 
 
@@ -22,7 +23,6 @@ def _options(sep: str) -> dict:
         "quote": '"',
         "escape": '"',
         "nullValue": NULL_MARKER,
-        "emptyValue": '""',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
