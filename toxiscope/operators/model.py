@@ -58,8 +58,15 @@ def fit_pipeline(train: DataFrame, text_col: str = "text", label_col: str = "lab
 
 
 def score(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFrame:
-    """Input columns plus ``probability`` of label 1 and ``prediction`` (1.0 when above 0.5)."""
+    """Input columns plus ``probability`` of label 1 and ``prediction`` (1.0 when above 0.5).
+
+    Rows with NULL text are left out.  The model reads its text from a
+    ``text`` column; another ``text_col`` is presented to it under that name.
+    """
     rows = df.filter(F.col(text_col).isNotNull())
+    model_text = model.stages[0].getInputCol()
+    if text_col != model_text:
+        rows = rows.withColumn(model_text, F.col(text_col))
     out = model.transform(rows)
     p1 = vector_to_array(F.col("probability")).getItem(1)
     keep = [F.col(c) for c in df.columns]
