@@ -9,10 +9,18 @@ distinct term of a batch once.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The UDFs below run in Python workers; shipping this module's code with them
+# means workers need only NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEED = 42
 DEFAULT_BUCKETS = 10_000
 _MASK = 0xFFFFFFFF
@@ -58,24 +66,45 @@ def bucket_of(term: str, num_buckets: int = DEFAULT_BUCKETS) -> int:
     return murmur3_32(term.encode("utf-8")) % num_buckets
 
 
+def batch_bucket_counts(token_lists, num_buckets: int = DEFAULT_BUCKETS):
+    """Hashed term counts of a batch of token lists, vectorised with NumPy.
+
+    Each distinct token of the batch is hashed once; counting per row is a
+    single ``np.unique`` over ``row * B + bucket`` keys.  Returns two lists
+    aligned with the input: bucket arrays (ascending) and count arrays;
+    ``None`` where the input is ``None``.
+    """
+    n = len(token_lists)
+    present = np.array([t is not None for t in token_lists], dtype=bool)
+    lengths = np.array([len(t) if t is not None else 0 for t in token_lists], dtype=np.int64)
+    buckets_out: list = [None] * n
+    counts_out: list = [None] * n
+    empty = np.array([], dtype=np.int32)
+    total = int(lengths.sum())
+    if total == 0:
+        for i in np.flatnonzero(present):
+            buckets_out[i], counts_out[i] = empty, empty
+        return buckets_out, counts_out
+    flat = np.concatenate([np.asarray(t, dtype=object) for t in token_lists if t is not None and len(t)])
+    uniq, inverse = np.unique(flat, return_inverse=True)
+    hashed = np.fromiter((bucket_of(t, num_buckets) for t in uniq), dtype=np.int64, count=len(uniq))
+    rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
+    keys, counts = np.unique(rows * num_buckets + hashed[inverse], return_counts=True)
+    key_rows = keys // num_buckets
+    key_buckets = (keys % num_buckets).astype(np.int32)
+    bounds = np.searchsorted(key_rows, np.arange(n + 1, dtype=np.int64))
+    counts = counts.astype(np.int32)
+    for i in np.flatnonzero(present):
+        lo, hi = bounds[i], bounds[i + 1]
+        buckets_out[i], counts_out[i] = key_buckets[lo:hi], counts[lo:hi]
+    return buckets_out, counts_out
+
+
 def _bucket_counts_udf(num_buckets: int):
-    @F.pandas_udf("array<struct<bucket:int,n:int>>")
-    def bucket_counts(token_lists: pd.Series) -> pd.Series:
-        cache: dict[str, int] = {}
-        out = []
-        for toks in token_lists:
-            if toks is None:
-                out.append(None)
-                continue
-            counts: dict[int, int] = {}
-            for t in toks:
-                b = cache.get(t)
-                if b is None:
-                    b = bucket_of(t, num_buckets)
-                    cache[t] = b
-                counts[b] = counts.get(b, 0) + 1
-            out.append([{"bucket": b, "n": c} for b, c in sorted(counts.items())])
-        return pd.Series(out)
+    @F.pandas_udf("struct<buckets:array<int>,counts:array<int>>")
+    def bucket_counts(token_lists: pd.Series) -> pd.DataFrame:
+        buckets, counts = batch_bucket_counts(list(token_lists), num_buckets)
+        return pd.DataFrame({"buckets": buckets, "counts": counts})
     return bucket_counts
 
 
@@ -99,7 +128,8 @@ def _bucket_udf(num_buckets: int):
 
 def bucket_counts(token_array: Column, num_buckets: int = DEFAULT_BUCKETS) -> Column:
     """Per row, ``array<struct<bucket, n>>`` of hashed term counts sorted by bucket."""
-    return _bucket_counts_udf(num_buckets)(token_array)
+    packed = _bucket_counts_udf(num_buckets)(token_array)
+    return F.arrays_zip(packed["buckets"].alias("bucket"), packed["counts"].alias("n"))
 
 
 def term_bucket(term: Column, num_buckets: int = DEFAULT_BUCKETS) -> Column:

@@ -45,11 +45,17 @@ def split_rejects(df: DataFrame, text_col: str = "text") -> tuple[DataFrame, Dat
     return df.filter(F.col(text_col).isNotNull()), df.filter(F.col(text_col).isNull())
 
 
+# Training rows per partition: each optimiser iteration is one pass with a
+# task per partition, so partitions are sized by data volume, not core count.
+ROWS_PER_PARTITION = 5_000
+
+
 def fit_pipeline(train: DataFrame, text_col: str = "text", label_col: str = "label",
                  num_features: int = DEFAULT_BUCKETS, **lr_params) -> PipelineModel:
     """Fit on rows with text.  The training frame is persisted for the optimiser's passes."""
     rows = train.filter(F.col(text_col).isNotNull()).withColumn(label_col, F.col(label_col).cast("double"))
-    rows = rows.repartition(max(1, int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    n = rows.count()
+    rows = rows.repartition(max(1, -(-n // ROWS_PER_PARTITION)))
     rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return build_pipeline(text_col, label_col, num_features, **lr_params).fit(rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from toxiscope.operators import metrics as M
 from toxiscope.operators import model as ML
 from toxiscope.operators import prepare as P
 from toxiscope.plans.messages import ingested
-from toxiscope.plans.preparation import write_training_data
-from toxiscope.session import ensure_settings, new_run_dir
+from toxiscope.plans.preparation import write_splits
+from toxiscope.session import ensure_settings, new_run_dir, shared_dir
 from toxiscope.sources.tables import published_corpus
 
 
@@ -32,7 +34,7 @@ def prepare_for_training(spark: SparkSession, root: str, cap: int = P.DEFAULT_CA
     corpus_path = f"{out_dir}/corpus"
     corpus.write.mode("overwrite").parquet(corpus_path)
     k = effective_holdout(spark, corpus_path, k)
-    return write_training_data(spark, root, out_dir, cap, k)
+    return write_splits(spark, corpus_path, out_dir, k)
 
 
 def _sources(spark, root):
@@ -43,9 +45,12 @@ def _sources(spark, root):
 
 def train_model(spark: SparkSession, train_path: str, test_path: str, model_root: str,
                 rejects_path: str | None = None) -> tuple[str, DataFrame, float]:
-    """Fit on train, score test, compute its AUC and publish a new model version.
+    """Fit on train, publish a new model version, score test once and compute its AUC.
 
-    Rows with NULL text go to ``rejects_path``.  Returns (version, scored test, auc).
+    Rows with NULL text go to ``rejects_path``.  The scored test rows are
+    written next to the model (``scores/<version>``) and the AUC is computed
+    from that file, so the model runs once over the test set.  Returns
+    (version, scored test rows, auc).
     """
     train = spark.read.parquet(train_path)
     test = spark.read.parquet(test_path)
@@ -54,33 +59,58 @@ def train_model(spark: SparkSession, train_path: str, test_path: str, model_root
         bad.filter(F.col("text").isNull()).write.mode("overwrite").parquet(rejects_path)
     model = ML.fit_pipeline(train)
     version = ML.save_version(model, model_root)
-    scored = ML.score(ML.load_version(model_root, version), test)
+    scores_path = f"{model_root.rstrip('/')}/scores/{version}"
+    ML.score(ML.load_version(model_root, version), test).write.mode("overwrite").parquet(scores_path)
+    scored = spark.read.parquet(scores_path)
     auc = M.roc_auc_exact(scored, "probability", "label").first().auc
     spark.createDataFrame([(version, float(auc))], "version string, auc double") \
         .write.mode("overwrite").parquet(f"{model_root.rstrip('/')}/metrics/{version}")
     return version, scored, auc
 
 
+def model_store(spark: SparkSession, root: str) -> str:
+    """The model store of a data set: a stable folder under the shared folder, keyed by ``root``."""
+    key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_dir(spark)}/models/{key}"
+
+
 def trained(spark: SparkSession, root: str) -> tuple[str, str, dict[str, str]]:
-    """Prepare data and train once; returns (model root, version, dataset paths)."""
-    run = new_run_dir(spark, "model")
+    """Prepare data, train and publish a new model version; returns (model root, version, paths)."""
+    store = model_store(spark, root)
+    run = new_run_dir(spark, "training")
     paths = prepare_for_training(spark, root, out_dir=f"{run}/data")
-    model_root = f"{run}/model"
+    model_root = f"{store}/model"
     version, _, _ = train_model(spark, paths["train"], paths["test"], model_root, f"{run}/rejects")
+    _write_paths(spark, store, version, paths)
     return model_root, version, paths
 
 
+def saved(spark: SparkSession, root: str) -> tuple[str, str, dict[str, str]]:
+    """The latest saved model of the data set and its datasets; trains one only if none exists."""
+    store = model_store(spark, root)
+    version = ML.latest_version(spark, f"{store}/model")
+    if version is None:
+        return trained(spark, root)
+    row = spark.read.parquet(f"{store}/datasets/{version}").first()
+    return f"{store}/model", version, {"corpus": row.corpus, "train": row.train, "test": row.test}
+
+
+def _write_paths(spark: SparkSession, store: str, version: str, paths: dict[str, str]) -> None:
+    spark.createDataFrame([(paths["corpus"], paths["train"], paths["test"])],
+                          "corpus string, train string, test string") \
+        .write.mode("overwrite").parquet(f"{store}/datasets/{version}")
+
+
 def train_toxicity_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the classifier on train, score test (id, label, text, probability, prediction)."""
-    model_root, version, paths = trained(spark, root)
-    test = spark.read.parquet(paths["test"])
-    return ML.score(ML.load_version(model_root, version), test).select(
+    model_root, version, _ = trained(spark, root)
+    return spark.read.parquet(f"{model_root}/scores/{version}").select(
         "id", "label", "text", "probability", "prediction")
 
 
 def fit_logistic_regression(spark: SparkSession, root: str) -> DataFrame:
-    """Coefficient per feature bucket and the intercept (bucket -1) of the fitted model."""
-    model_root, version, _ = trained(spark, root)
+    """Coefficient per feature bucket and the intercept (bucket -1) of the saved model."""
+    model_root, version, _ = saved(spark, root)
     return ML.coefficients(ML.load_version(model_root, version))
 
 
@@ -94,7 +124,7 @@ def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:
     """Reload the saved classifier from storage and evaluate it on the test split."""
-    model_root, version, paths = trained(spark, root)
+    model_root, version, paths = saved(spark, root)
     model = ML.load_model(f"{model_root}/versions/{version}")
     return evaluate(model, spark.read.parquet(paths["test"]))
 
@@ -115,7 +145,7 @@ def save_reload_model(spark: SparkSession, root: str) -> DataFrame:
 
 def score_table(spark: SparkSession, root: str) -> DataFrame:
     """Score every published-table row with text using the saved classifier."""
-    model_root, version, _ = trained(spark, root)
+    model_root, version, _ = saved(spark, root)
     model = ML.load_version(model_root, version)
     table = published_corpus(spark, root)
     return ML.score(model, table, "tweet").select("_c0", "sentiment", "tweet", "probability", "prediction")
@@ -123,7 +153,7 @@ def score_table(spark: SparkSession, root: str) -> DataFrame:
 
 def score_message_log_batch(spark: SparkSession, root: str) -> DataFrame:
     """Score every valid landed message in one batch (the streaming scorer's back-fill)."""
-    model_root, version, _ = trained(spark, root)
+    model_root, version, _ = saved(spark, root)
     model = ML.load_version(model_root, version)
     rows = ingested(spark, root).select("partition", "offset", "id", "text", "sentiment")
     scored = ML.score(model, rows)

@@ -201,10 +201,18 @@ def write_training_data(spark: SparkSession, root: str, out_dir: str, cap: int =
     The capped corpus is written first and both splits are computed from the
     written copy, so the sources are scanned once.
     """
-    corpus = build_corpus(spark, root, cap)
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("corpus", "train", "test")}
-    corpus.write.mode("overwrite").parquet(paths["corpus"])
-    written = spark.read.parquet(paths["corpus"])
+    corpus_path = f"{out_dir.rstrip('/')}/corpus"
+    build_corpus(spark, root, cap).write.mode("overwrite").parquet(corpus_path)
+    return write_splits(spark, corpus_path, out_dir, k)
+
+
+def write_splits(spark: SparkSession, corpus_path: str, out_dir: str,
+                 k: int = P.DEFAULT_HOLDOUT) -> dict[str, str]:
+    """Write the test (first k per label) and train splits of a written corpus."""
+    ensure_settings(spark, k)
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("train", "test")}
+    paths["corpus"] = corpus_path
+    written = spark.read.parquet(corpus_path)
     train, test = P.holdout_split(written, k)
     test.write.mode("overwrite").parquet(paths["test"])
     train.write.mode("overwrite").parquet(paths["train"])

@@ -103,11 +103,11 @@ def run_scoring(spark: SparkSession, root: str, run: str, model_root: str, datab
 
 
 def scored_stream_run(spark: SparkSession, root: str, name: str) -> tuple[str, dict[str, str]]:
-    """Train and publish a model, then score the whole topic stream with it."""
-    from toxiscope.plans.models import trained
+    """Score the whole topic stream with the data set's saved model (trained first if none)."""
+    from toxiscope.plans.models import saved
     ensure_settings(spark)
     run = new_run_dir(spark, name)
-    model_root, _, _ = trained(spark, root)
+    model_root, _, _ = saved(spark, root)
     database = "toxiscope_" + run.rsplit("-", 1)[-1]
     return run, run_scoring(spark, root, run, model_root, database)
 
