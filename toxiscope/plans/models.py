@@ -115,8 +115,13 @@ def fit_logistic_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
-    """One row: n_rows, AUC (ties half), accuracy, precision, recall and F1 of label 1."""
-    scored = ML.score(model, test)
+    """One row: n_rows, AUC (ties half), accuracy, precision, recall and F1 of label 1.
+
+    The scored rows are checkpointed to the shared folder, so the model runs
+    once although the metrics read its output several times.
+    """
+    shared_dir(test.sparkSession)
+    scored = ML.score(model, test).select("label", "probability", "prediction").checkpoint(eager=True)
     auc = M.roc_auc_exact(scored, "probability", "label").select("auc")
     return M.classification_metrics(scored).crossJoin(auc).select(
         "n_rows", "auc", "accuracy", "precision", "recall", "f1")

@@ -48,6 +48,17 @@ def dedup_message_log(spark: SparkSession, root: str) -> DataFrame:
     return I.read_table(spark, f"{run}/records", MESSAGE_LOG)
 
 
+def drop_producer_retries(spark: SparkSession, root: str, window_seconds: int = 10) -> DataFrame:
+    """One row per sent message, computed on the landed-log stream; a restart adds nothing."""
+    from toxiscope.streaming.retries import start_retry_filter
+    ensure_settings(spark)
+    run = new_run_dir(spark, "retries")
+    for _ in range(2):
+        I.run_to_end(start_retry_filter(stream_source(spark, root, "message_log"), f"{run}/records",
+                                        f"{run}/messages", f"{run}/cp", window_seconds))
+    return I.read_table(spark, f"{run}/messages", MESSAGE_LOG)
+
+
 def _ingested_stream(spark: SparkSession, root: str, run: str) -> DataFrame:
     paths = run_ingest(spark, stream_source(spark, root, "message_log"), run)
     return spark.readStream.schema(INGESTED).parquet(paths["table"])
