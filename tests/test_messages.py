@@ -6,6 +6,7 @@ from tests.conftest import assert_same, rows_of
 from toxiscope.operators import messages as MS
 from toxiscope.plans import messages as ms
 from toxiscope.schemas import MESSAGE_LOG
+from toxiscope.sources.tables import message_log
 
 
 def test_decode_and_ingest_match_sql(spark, sf001):
@@ -86,3 +87,34 @@ def test_replay_draws_follow_md5(spark, sf001):
         msg = json.loads(r.value)
         assert (msg["ID"], msg["text"], msg["sentiment"]) == (want.id, want.text, want.label)
     assert out.count() == 50
+
+
+def test_send_lag_quantiles_within_rank_error(spark, sf001):
+    rows = ms.ingested(spark, sf001).filter("sent_at IS NOT NULL").select(
+        F.date_trunc("hour", "record_time").alias("h"),
+        ((F.unix_micros("record_time") - F.unix_micros("sent_at")) / 1e6).alias("lag")).collect()
+    by_hour = {}
+    for r in rows:
+        by_hour.setdefault(r.h, []).append(r.lag)
+    out = ms.approx_send_lag_quantiles(spark, sf001).collect()
+    assert {r.hour_start for r in out} == set(by_hour)
+    for r in out:
+        v = by_hour[r.hour_start]
+        n = len(v)
+        assert r.n == n and r.lag_seconds in v
+        assert sum(1 for x in v if x < r.lag_seconds) < (r.q + 0.005) * n
+        assert sum(1 for x in v if x <= r.lag_seconds) >= (r.q - 0.005) * n
+
+
+def test_approx_distinct_within_five_percent(spark, sf001):
+    from toxiscope.sources.tables import annotated, polarity, published_corpus
+    exact = {
+        "annotated": annotated(spark, sf001).select("tweet").distinct().dropna().count(),
+        "polarity": polarity(spark, sf001).select("text").distinct().dropna().count(),
+        "published_corpus": published_corpus(spark, sf001).select("tweet").distinct().dropna().count(),
+        "message_log": MS.accepted(MS.decode(message_log(spark, sf001))).select("text").distinct().count(),
+    }
+    rows = {r.source: r for r in ms.approx_distinct_texts(spark, sf001).collect()}
+    assert rows["message_log"].n_rows == message_log(spark, sf001).count()
+    for name, n in exact.items():
+        assert abs(rows[name].approx_distinct - n) <= 0.05 * n

@@ -79,23 +79,27 @@ def drop_retries(log: DataFrame, window_seconds: int = 10) -> DataFrame:
     Rows are grouped by (partition, value, time block); each block also sees
     the neighbours' rows within the window as context, so no group spans
     more than one block of time and no pairs are formed: one range window per
-    group finds the smallest offset within the time window.
+    group finds the smallest offset within the time window, and a record is
+    kept when that offset is its own.  Records with a NULL value each form a
+    group of their own and are always kept.
     """
     w_us = int(window_seconds * 1_000_000)
     block_us = max(w_us, 1_000_000) * 60
     recs = distinct_records(log).withColumn("_t", F.unix_micros("timestamp"))
-    keyed = recs.filter(F.col("value").isNotNull()).withColumn("_b", F.floor(F.col("_t") / block_us))
+    block = F.when(F.col("value").isNull(), -1 - F.col("offset")).otherwise(F.floor(F.col("_t") / block_us))
+    keyed = recs.withColumn("_b", block)
     start = F.col("_b") * block_us
+    has_value = F.col("value").isNotNull()
     own = keyed.withColumn("_own", F.lit(True))
-    before = keyed.filter(F.col("_t") + w_us >= start + block_us).withColumn("_b", F.col("_b") + 1) \
-        .withColumn("_own", F.lit(False))
-    after = keyed.filter(F.col("_t") - w_us < start).withColumn("_b", F.col("_b") - 1) \
-        .withColumn("_own", F.lit(False))
+    before = keyed.filter(has_value & (F.col("_t") + w_us >= start + block_us)) \
+        .withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
+    after = keyed.filter(has_value & (F.col("_t") - w_us < start)) \
+        .withColumn("_b", F.col("_b") - 1).withColumn("_own", F.lit(False))
     rows = own.unionByName(before).unionByName(after)
     w = Window.partitionBy("partition", "value", "_b").orderBy("_t").rangeBetween(-w_us, w_us)
-    flagged = rows.withColumn("_min_offset", F.min("offset").over(w)).filter(F.col("_own"))
-    retries = flagged.filter(F.col("_min_offset") < F.col("offset")).select("partition", "offset")
-    return recs.drop("_t").join(retries, ["partition", "offset"], "left_anti")
+    flagged = rows.withColumn("_min_offset", F.min("offset").over(w))
+    kept = flagged.filter(F.col("_own") & (F.col("_min_offset") >= F.col("offset")))
+    return kept.select(*log.columns)
 
 
 def late_records(log: DataFrame, threshold_seconds: float = 60) -> DataFrame:
