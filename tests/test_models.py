@@ -69,3 +69,10 @@ def test_metrics_equal_mllib_evaluators(spark, sf001):
     from pyspark.ml.functions import vector_to_array
     ours_auc = M.roc_auc_exact(pred.withColumn("p", vector_to_array("rawPrediction")[1]), "p", "label").first().auc
     assert math.isclose(auc_ml, ours_auc, abs_tol=1e-9)
+
+
+def test_evaluation_counts_default_test_split(spark, sf001):
+    from toxiscope.plans.preparation import split_corpus
+    _, _, test = split_corpus(spark, sf001)
+    row = mo.evaluate_saved_model(spark, sf001).first()
+    assert row.n_rows == test.filter("text IS NOT NULL").count()

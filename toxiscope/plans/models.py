@@ -127,11 +127,14 @@ def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
         "n_rows", "auc", "accuracy", "precision", "recall", "f1")
 
 
-def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:
-    """Reload the saved classifier from storage and evaluate it on the test split."""
-    model_root, version, paths = saved(spark, root)
+def evaluate_saved_model(spark: SparkSession, root: str, cap: int = P.DEFAULT_CAP,
+                         k: int = P.DEFAULT_HOLDOUT) -> DataFrame:
+    """Reload the saved classifier from storage and evaluate it on the test split (cap, k)."""
+    from toxiscope.plans.preparation import split_corpus
+    model_root, version, _ = saved(spark, root)
     model = ML.load_model(f"{model_root}/versions/{version}")
-    return evaluate(model, spark.read.parquet(paths["test"]))
+    _, _, test = split_corpus(spark, root, cap, k)
+    return evaluate(model, test)
 
 
 def save_reload_model(spark: SparkSession, root: str) -> DataFrame:
