@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxiscope.functions.labels import EXCLUDED_WORDS, collapse_classes, encode_sentiment
@@ -135,8 +135,8 @@ def preview(df: DataFrame, n: int = 10, order: Sequence[Column] | None = None) -
         F.col("text").asc_nulls_first(), F.col("label").asc_nulls_first(),
         F.col("id").asc_nulls_first()]
     top = df.orderBy(*order).limit(n)
-    return first_n_per_group(top.withColumn("_all", F.lit(0)), ["_all"], order, n, "pos") \
-        .drop("_all").withColumn("pos", F.col("pos").cast("int"))
+    # At most n rows remain after the top-n, so one ordered window is bounded.
+    return top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def top_k_per_class(annotated: DataFrame, k: int = DEFAULT_HOLDOUT) -> DataFrame:

@@ -106,7 +106,6 @@ def prefix_sums(df: DataFrame, order_cols: Sequence, value_cols: Sequence[str])
     Rows tied on the order columns get consistent sums only when the caller
     aggregates ties first.
     """
-    import pandas as pd
     from pyspark import TaskContext
 
     from toxiscope.session import shared_dir

@@ -4,7 +4,7 @@ Sources are always read with these schemas; nothing is inferred.
 """
 
 from pyspark.sql.types import (
-    BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
+    DoubleType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType,
 )
 
@@ -64,5 +64,5 @@ SOURCES = {
 
 __all__ = [
     "ANNOTATED", "POLARITY", "MESSAGE_LOG", "CORPUS_TABLE", "PREDICTIONS_TABLE", "CORPUS",
-    "INGESTED", "QUARANTINE", "SOURCES", "BooleanType",
+    "INGESTED", "QUARANTINE", "SOURCES",
 ]
