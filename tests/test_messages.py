@@ -26,6 +26,7 @@ def test_topic_reports(spark, sf001):
     assert_same(ms.top_replayed_messages(spark, sf001), sf001, ms.TOP_TEXTS_SQL)
     assert_same(ms.replay_coverage(spark, sf001), sf001, ms.REPLAY_COVERAGE_SQL)
     assert_same(ms.hourly_label_share(spark, sf001), sf001, ms.HOURLY_LABEL_SHARE_SQL)
+    assert_same(ms.replay_fidelity(spark, sf001), sf001, ms.REPLAY_FIDELITY_SQL)
 
 
 def test_decode_odd_values(spark):

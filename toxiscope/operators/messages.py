@@ -183,3 +183,25 @@ def replay_draws(test: DataFrame, ticks: DataFrame, seed: str, start, spacing_se
     joined = drawn.join(F.broadcast(test), "idx")
     return joined.select(F.col("tick").cast("long"),
                          J.encode(F.col("id"), F.col("text"), F.col("label"), J.format_send_time(ts)).alias("value"))
+
+
+def replay_fidelity(annotated: DataFrame, ingested: DataFrame, class_map: dict | None = None) -> DataFrame:
+    """Records whose ID names an annotated post but whose text or label disagrees with it.
+
+    Per (id, issue): 'unknown_id' (no annotated post has that id),
+    'text_mismatch' (text differs from the post's text, exactly compared) or
+    'label_mismatch' (sentiment differs from the post's class after
+    collapsing, NULLs equal); the first that applies, with its record count.
+    Records are first counted per (id, text, sentiment), so a hot message
+    becomes one row before the join.
+    """
+    from toxiscope.functions.labels import collapse_classes
+    msgs = ingested.filter(F.col("id").isNotNull()).groupBy("id", "text", "sentiment").agg(
+        F.count(F.lit(1)).alias("n"))
+    posts = annotated.select(F.col("_c0"), F.col("tweet"), collapse_classes(F.col("class"), class_map).alias("_label"))
+    joined = msgs.join(posts, msgs["id"] == posts["_c0"], "left")
+    issue = (F.when(F.col("_c0").isNull(), F.lit("unknown_id"))
+             .when(~F.col("text").eqNullSafe(F.col("tweet")), F.lit("text_mismatch"))
+             .when(~F.col("sentiment").eqNullSafe(F.col("_label")), F.lit("label_mismatch")))
+    return joined.select("id", issue.alias("issue"), "n").filter(F.col("issue").isNotNull()) \
+        .groupBy("id", "issue").agg(F.sum("n").cast("long").alias("n_records"))

@@ -127,6 +127,18 @@ FROM i WHERE sentiment IN (0, 1) AND sent_at IS NOT NULL GROUP BY 1
 """
 
 
+REPLAY_FIDELITY_SQL = f"""
+WITH i AS ({INGESTED_SQL}),
+m AS (SELECT id, text, sentiment, count(*) AS n FROM i WHERE id IS NOT NULL GROUP BY ALL),
+j AS (SELECT m.*, a._c0, a.tweet, CASE WHEN a."class" = 2 THEN 1 ELSE a."class" END AS lab
+      FROM m LEFT JOIN annotated a ON m.id = a._c0),
+f AS (SELECT id, n, CASE WHEN _c0 IS NULL THEN 'unknown_id'
+                         WHEN text IS DISTINCT FROM tweet THEN 'text_mismatch'
+                         WHEN sentiment IS DISTINCT FROM lab THEN 'label_mismatch' END AS issue FROM j)
+SELECT id, issue, sum(n)::BIGINT AS n_records FROM f WHERE issue IS NOT NULL GROUP BY id, issue
+"""
+
+
 def _log(spark: SparkSession, root: str) -> DataFrame:
     ensure_settings(spark)
     return message_log(spark, root)
@@ -169,6 +181,11 @@ def replay_coverage(spark: SparkSession, root: str) -> DataFrame:
     return MS.replay_counts(annotated(spark, root), ingested(spark, root))
 
 
+def replay_fidelity(spark: SparkSession, root: str) -> DataFrame:
+    """Landed messages whose ID names an annotated post but whose text or label disagrees."""
+    return MS.replay_fidelity(annotated(spark, root), ingested(spark, root))
+
+
 def hourly_label_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of toxic-labelled messages per hour of send time."""
     return MS.hourly_label_share(ingested(spark, root))
