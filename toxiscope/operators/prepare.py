@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from toxiscope.functions.labels import EXCLUDED_WORDS, collapse_classes, encode_sentiment
 from toxiscope.operators.ranking import first_n_per_group, rank_within_groups
 
-# Reference defaults: rows kept per class and rows held out per class.
+# Defaults: rows kept per class and rows held out per class as test.
 DEFAULT_CAP = 10_000
 DEFAULT_HOLDOUT = 3_000
 
