@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from toxiscope.operators import prepare as P
 from toxiscope.operators.profiles import class_counts
-from toxiscope.session import ensure_settings, new_run_dir
+from toxiscope.session import ensure_settings, new_run_dir, shared_dir
 from toxiscope.sources.tables import annotated, polarity, published_corpus
 
 # Shared SQL building blocks: the merged corpus input and the capped corpus.
@@ -188,8 +188,14 @@ def holdout_split(spark: SparkSession, root: str, k: int = P.DEFAULT_HOLDOUT) ->
 
 def split_corpus(spark: SparkSession, root: str, cap: int = P.DEFAULT_CAP,
                  k: int = P.DEFAULT_HOLDOUT) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(corpus, train, test) computed from the sources, not written."""
-    corpus = build_corpus(spark, root, cap)
+    """(corpus, train, test) computed from the sources.
+
+    The capped corpus holds at most ``cap`` rows per label, so it is
+    checkpointed to the shared folder once and both splits read that copy
+    instead of scanning the sources again.
+    """
+    shared_dir(spark)
+    corpus = build_corpus(spark, root, cap).checkpoint(eager=True)
     train, test = P.holdout_split(corpus, k)
     return corpus, train, test
 
@@ -271,19 +277,44 @@ def class_balance_report(spark: SparkSession, root: str, cap: int = P.DEFAULT_CA
     a, p = _sources(spark, root)
     corpus, train, test = split_corpus(spark, root, cap, k)
     return balance_report([
-        ("raw", class_counts(a, "class", (0, 1, 2))),
-        ("added", class_counts(P.normalize_polarity(p), "label", (0,))),
-        ("merged", class_counts(P.merge_sources(a, p), "label", (0, 1))),
+        source_stage_counts(a, p),
         ("capped", class_counts(corpus, "label", (0, 1))),
         ("test", class_counts(test, "label", (0, 1))),
         ("train", class_counts(train, "label", (0, 1))),
     ])
 
 
-def balance_report(stages: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Stack per-stage ``(label, n)`` counts into one ``(stage, label, n)`` table."""
+def source_stage_counts(annotated_rows: DataFrame, polarity_rows: DataFrame) -> DataFrame:
+    """'raw', 'added' and 'merged' label counts from one pass over both sources."""
+    from toxiscope.functions.labels import collapse_classes
+    a = annotated_rows.select(F.lit(True).alias("_annotated"), F.col("class").cast("int").alias("_raw"))
+    p = P.normalize_polarity(polarity_rows).select(F.lit(False).alias("_annotated"), F.col("label").alias("_raw"))
+    rows = a.unionByName(p).withColumn("_merged", collapse_classes(F.col("_raw")))
+
+    def n(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+    agg = rows.agg(*[n(F.col("_annotated") & (F.col("_raw") == c)).alias(f"raw{c}") for c in (0, 1, 2)],
+                   n(~F.col("_annotated") & (F.col("_raw") == 0)).alias("added0"),
+                   *[n(F.col("_merged") == c).alias(f"merged{c}") for c in (0, 1)])
+    pairs = [("raw", c, f"raw{c}") for c in (0, 1, 2)] + [("added", 0, "added0")] + \
+        [("merged", c, f"merged{c}") for c in (0, 1)]
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(s).alias("stage"), F.lit(c).cast("int").alias("label"),
+                 F.coalesce(F.col(col), F.lit(0)).alias("n")) for s, c, col in pairs])))
+
+
+def balance_report(stages: list) -> DataFrame:
+    """Stack per-stage counts into one ``(stage, label, n)`` table.
+
+    Each item is ``(stage name, (label, n) counts)`` or an already stacked
+    ``(stage, label, n)`` frame.
+    """
     out = None
-    for name, counts in stages:
-        part = counts.select(F.lit(name).alias("stage"), "label", "n")
+    for item in stages:
+        if isinstance(item, DataFrame):
+            part = item.select("stage", "label", "n")
+        else:
+            name, counts = item
+            part = counts.select(F.lit(name).alias("stage"), "label", "n")
         out = part if out is None else out.unionByName(part)
     return out
