@@ -38,7 +38,8 @@ def test_failed_batch_then_restart(spark, sf001):
     I.run_to_end(I.start_ingest(stream_source(spark, sf001, "message_log"), table, quarantine, cp))
     got = I.read_table(spark, table, INGESTED)
     assert_same(got, sf001, ms.INGESTED_SQL)
-    rejected = spark.read.parquet(quarantine)
+    from toxiscope.schemas import QUARANTINE
+    rejected = I.read_table(spark, quarantine, QUARANTINE)
     assert rejected.count() == rejected.select("partition", "offset").distinct().count()
     want = MS.rejected(MS.decode(MS.distinct_records(message_log(spark, sf001))))
     assert rows_of(rejected.select("partition", "offset", "value", "reason")) == rows_of(want)
@@ -81,6 +82,6 @@ def test_retry_filter_stream_over_many_batches(spark, sf001):
     stream = spark.readStream.schema(MESSAGE_LOG).option("maxFilesPerTrigger", 3).parquet(f"{run}/landed")
     q = I.run_to_end(start_retry_filter(stream, f"{run}/records", f"{run}/out", f"{run}/cp", 10))
     assert len([p for p in q.recentProgress if p["numInputRows"]]) > 1
-    got = spark.read.parquet(f"{run}/out")
+    got = I.read_table(spark, f"{run}/out", MESSAGE_LOG)
     assert_same(got.select("offset", "partition", "topic", "timestamp", "key", "value"), sf001, ms.WITHOUT_RETRIES_SQL)
     assert_same(st.drop_producer_retries(spark, sf001), sf001, ms.WITHOUT_RETRIES_SQL)

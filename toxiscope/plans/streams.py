@@ -89,14 +89,15 @@ def running_label_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def scoring_paths(run: str) -> dict[str, str]:
     return {"scored": f"{run}/scored", "quarantine": f"{run}/scoring-quarantine",
-            "checkpoint": f"{run}/cp-scoring"}
+            "checkpoint": f"{run}/cp-scoring", "predictions": f"{run}/predictions"}
 
 
 def start_scoring_run(spark: SparkSession, run: str, model_root: str, stream: DataFrame,
                       trigger: dict | None = None):
     """Start (without waiting) the scoring query whose outputs live under ``run``."""
     paths = scoring_paths(run)
-    return S.start_scoring(stream, model_root, paths["scored"], paths["quarantine"], paths["checkpoint"], trigger)
+    return S.start_scoring(stream, model_root, paths["scored"], paths["quarantine"], paths["checkpoint"], trigger,
+                           paths["predictions"])
 
 
 def run_scoring(spark: SparkSession, root: str, run: str, model_root: str, database: str,
@@ -107,7 +108,7 @@ def run_scoring(spark: SparkSession, root: str, run: str, model_root: str, datab
     table = f"{database}.predictions"
     stream = stream if stream is not None else stream_source(spark, root, "message_log")
     I.run_to_end(start_scoring_run(spark, run, model_root, stream, trigger))
-    catalog.create_table(spark, table, PREDICTIONS_TABLE, paths["scored"])
+    catalog.create_table(spark, table, PREDICTIONS_TABLE, paths["predictions"], {"recursiveFileLookup": "true"})
     spark.catalog.refreshTable(table)
     paths["table"] = table
     return paths

@@ -20,11 +20,18 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
 
 
 def create_table(spark: SparkSession, name: str, schema: StructType,
-                 location: str | None = None) -> None:
-    """Create an unpartitioned Parquet table if it does not exist."""
+                 location: str | None = None, options: dict | None = None) -> None:
+    """Create an unpartitioned Parquet table if it does not exist.
+
+    ``options`` are Parquet source options such as ``recursiveFileLookup``
+    for a table whose files sit in per-batch subfolders.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
+    opts = ""
+    if options:
+        opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
     loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING parquet{loc}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING parquet{opts}{loc}")
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:

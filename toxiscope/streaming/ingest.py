@@ -47,7 +47,5 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Batch view of a folder written by the stream writers (empty when nothing was written)."""
-    from toxiscope.sources.tables import is_directory
-    if not is_directory(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    from toxiscope.streaming.sinks import read_store
+    return read_store(spark, path, schema)

@@ -26,11 +26,12 @@ RECORD_COLUMNS = ("offset", "partition", "topic", "timestamp", "key", "value")
 
 
 def _context(batch: DataFrame, records_path: str, window_seconds: int) -> DataFrame | None:
+    """Stored records of the batch's topic partitions within the window of its time span."""
     spark = batch.sparkSession
-    if not is_directory(spark, records_path):
-        return None
     spans = batch.groupBy("partition").agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()
-    if not spans:
+    folders = [f"{records_path}/partition={r['partition']}" for r in spans]
+    folders = [f for f in folders if is_directory(spark, f)]
+    if not folders:
         return None
     w = F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
     cond = None
@@ -38,7 +39,8 @@ def _context(batch: DataFrame, records_path: str, window_seconds: int) -> DataFr
         c = (F.col("partition") == r["partition"]) & \
             F.col("timestamp").between(F.lit(r["lo"]) - w, F.lit(r["hi"]) + w)
         cond = c if cond is None else cond | c
-    return spark.read.schema(batch.schema).parquet(records_path).filter(cond)
+    stored = spark.read.schema(batch.schema).option("basePath", records_path).parquet(*folders)
+    return stored.select(*RECORD_COLUMNS).filter(cond)
 
 
 def start_retry_filter(stream: DataFrame, records_path: str, out_path: str, checkpoint: str,

@@ -1,10 +1,11 @@
 """Exactly-once micro-batch writers keyed by topic record.
 
-Each micro-batch is de-duplicated on ``(partition, offset)`` and then
-anti-joined against the rows the target already holds for the same topic
-partitions and offset ranges (Parquet statistics prune the rest), so a
-redelivered record or a re-run of a failed batch never adds a second row.
-No streaming state grows with the data.
+Stored rows are laid out as ``partition=P/_block=B`` folders, B being the
+offset divided by ``OFFSET_BLOCK``.  Each micro-batch is de-duplicated on
+``(partition, offset)`` and anti-joined against the keys stored in just the
+folders its own keys fall in, so a redelivered record or a re-run of a
+failed batch never adds a second row, and the work per batch does not grow
+with the size of the store.  No streaming state grows with the data.
 """
 
 from __future__ import annotations
@@ -12,35 +13,62 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from toxiscope.sources.tables import is_directory
 
 KEYS = ("partition", "offset")
+# Offsets per key folder of a topic partition.
+OFFSET_BLOCK = 1_000_000
 
 
-def existing_keys(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame | None:
-    """Keys already stored at ``path`` within the batch's per-partition offset ranges."""
-    if not is_directory(spark, path):
-        return None
-    ranges = batch.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-    if not ranges:
+def _block(offset) -> F.Column:
+    return F.floor(offset / F.lit(OFFSET_BLOCK)).cast("long")
+
+
+def key_folders(spark: SparkSession, path: str, rows: DataFrame) -> list[str]:
+    """Existing key folders under ``path`` that the rows' keys fall in.
+
+    The list is one entry per (topic partition, offset block) present in the
+    batch, a size set by the topic's partition count and the batch size.
+    """
+    touched = rows.select("partition", _block(F.col("offset")).alias("b")).distinct().collect()
+    folders = [f"{path}/partition={r['partition']}/_block={r['b']}" for r in touched]
+    return [f for f in folders if is_directory(spark, f)]
+
+
+def stored_keys(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame | None:
+    """Keys already stored for the rows' topic partitions and offset blocks."""
+    folders = key_folders(spark, path, rows)
+    if not folders:
         return None
-    cond = None
-    for r in ranges:
-        c = (F.col("partition") == r["partition"]) & F.col("offset").between(r["lo"], r["hi"])
-        cond = c if cond is None else cond | c
-    stored = spark.read.schema(batch.schema).parquet(path)
-    return stored.filter(cond).select(*KEYS)
+    stored = spark.read.schema("offset bigint").option("basePath", path).parquet(*folders)
+    return stored.select(F.col("partition").cast("int").alias("partition"), F.col("offset"))
+
+
+def new_rows(batch: DataFrame, path: str) -> DataFrame:
+    """The batch's distinct records that ``path`` does not hold yet."""
+    rows = batch.dropDuplicates(list(KEYS))
+    seen = stored_keys(batch.sparkSession, path, rows)
+    return rows if seen is None else rows.join(seen, list(KEYS), "left_anti")
+
+
+def store(rows: DataFrame, path: str) -> None:
+    """Append rows in one write under their key folders."""
+    rows.withColumn("_block", _block(F.col("offset"))).write.partitionBy("partition", "_block") \
+        .mode("append").parquet(path)
 
 
 def append_new(batch: DataFrame, path: str) -> None:
     """Append the batch's rows whose key ``path`` does not hold yet, in one write."""
-    spark = batch.sparkSession
-    rows = batch.dropDuplicates(list(KEYS))
-    seen = existing_keys(spark, path, rows)
-    if seen is not None:
-        rows = rows.join(seen, list(KEYS), "left_anti")
-    rows.write.mode("append").parquet(path)
+    store(new_rows(batch, path), path)
+
+
+def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Batch view of a keyed store (empty when nothing was written yet)."""
+    if not is_directory(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def keyed_writer(targets):
