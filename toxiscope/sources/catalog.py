@@ -52,12 +52,6 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").filter(
-        F.col("col_name") == "Location").select("data_type").collect()
-    return rows[0][0]
-
-
 def replace_table_content(spark: SparkSession, name: str, df: DataFrame, base: str) -> str:
     """Replace the table's rows in one commit.
 
