@@ -143,4 +143,4 @@ def top_k_per_class(annotated: DataFrame, k: int = DEFAULT_HOLDOUT) -> DataFrame
     """The first ``k`` annotated rows of each class value (NULL included) in text order."""
     order = [F.col("tweet").asc_nulls_first(), F.col("_c0").asc_nulls_first()]
     rows = annotated.select("_c0", "class", "tweet")
-    return first_n_per_group(rows, ["class"], order, k, "pos")
+    return first_n_per_group(rows, ["class"], order, k, "pos").withColumn("pos", F.col("pos").cast("long"))
