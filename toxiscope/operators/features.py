@@ -52,17 +52,17 @@ def idf_weights(docs: DataFrame, text_col: str = "text",
     """
     texts = docs.filter(F.col(text_col).isNotNull()).withColumn("_doc", F.monotonically_increasing_id())
     counts = hashed_term_counts(texts, "_doc", text_col, num_buckets)
-    m = texts.agg(F.count(F.lit(1)).alias("m"))
-    freq = document_frequencies(counts, num_buckets).crossJoin(F.broadcast(m))
+    m = texts.count()
+    freq = document_frequencies(counts, num_buckets)
     return freq.select("bucket", "doc_freq",
-                       F.log((F.col("m") + 1) / (F.col("doc_freq") + 1)).alias("idf"))
+                       F.log(F.lit(float(m + 1)) / (F.col("doc_freq") + 1)).alias("idf"))
 
 
 def tfidf(term_counts: DataFrame, idf: DataFrame) -> DataFrame:
     """Weight each (doc, bucket, n) row by the bucket's idf: ``weight = n * idf``.
 
-    The idf table has one row per bucket, a size fixed by the hashing width,
-    so it is broadcast.
+    The idf table has one row per bucket, a size fixed by the hashing width
+    (10,000 rows by default), so it is broadcast.
     """
     return term_counts.join(F.broadcast(idf.select("bucket", "idf")), "bucket").select(
         *[c for c in term_counts.columns], (F.col("n") * F.col("idf")).alias("weight"))

@@ -169,18 +169,26 @@ def encode_corpus(corpus: DataFrame, send_time) -> DataFrame:
                          J.encode(F.col("id"), F.col("text"), F.col("label"), ts).alias("value"))
 
 
+# Largest row set joined to the ticks by broadcast; larger ones use a shuffle join.
+BROADCAST_ROWS = 1_000_000
+
+
 def replay_draws(test: DataFrame, ticks: DataFrame, seed: str, start, spacing_seconds: int = 5) -> DataFrame:
     """Draw one test row per tick, uniformly with replacement, by a seeded MD5 of the tick.
 
     ``test`` must carry ``idx`` numbered 0..m-1.  Tick i takes row
-    ``int(md5(seed + ':' + i)[:8], 16) mod m``.  The test set is bounded by
-    the hold-out size per label, so it is broadcast to the ticks.
+    ``int(md5(seed + ':' + i)[:8], 16) mod m``.  The test set is broadcast
+    when its counted size is small (it is bounded by the hold-out per
+    label); draws are uniform, so the shuffle join otherwise has no hot key.
     """
-    m = test.agg(F.count(F.lit(1)).alias("m"))
+    m = test.count()
+    if m == 0:
+        return ticks.sparkSession.createDataFrame([], "tick bigint, value string")
     h = F.conv(F.substring(F.md5(F.concat(F.lit(seed), F.lit(":"), F.col("tick").cast("string"))), 1, 8), 16, 10)
-    drawn = ticks.crossJoin(F.broadcast(m)).withColumn("idx", (h.cast("long") % F.col("m")).cast("long"))
+    drawn = ticks.withColumn("idx", (h.cast("long") % F.lit(m)).cast("long"))
     ts = F.timestamp_seconds(F.unix_seconds(F.lit(start).cast("timestamp")) + F.col("tick") * spacing_seconds)
-    joined = drawn.join(F.broadcast(test), "idx")
+    rows = F.broadcast(test) if m <= BROADCAST_ROWS else test
+    joined = drawn.join(rows, "idx")
     return joined.select(F.col("tick").cast("long"),
                          J.encode(F.col("id"), F.col("text"), F.col("label"), J.format_send_time(ts)).alias("value"))
 

@@ -122,9 +122,9 @@ def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
     """
     shared_dir(test.sparkSession)
     scored = ML.score(model, test).select("label", "probability", "prediction").checkpoint(eager=True)
-    auc = M.roc_auc_exact(scored, "probability", "label").select("auc")
-    return M.classification_metrics(scored).crossJoin(auc).select(
-        "n_rows", "auc", "accuracy", "precision", "recall", "f1")
+    auc = M.roc_auc_exact(scored, "probability", "label").first().auc
+    return M.classification_metrics(scored).select(
+        "n_rows", F.lit(float(auc)).alias("auc"), "accuracy", "precision", "recall", "f1")
 
 
 def evaluate_saved_model(spark: SparkSession, root: str, cap: int = P.DEFAULT_CAP,
