@@ -77,7 +77,12 @@ def test_encode_round_trip(spark, sf001):
 
 def test_replay_draws_follow_md5(spark, sf001):
     import hashlib
-    out = ms.replay_test_messages(spark, sf001, ticks=50)
+
+    from toxiscope.session import new_run_dir
+    folder = new_run_dir(spark, "replay-test")
+    out = ms.replay_test_messages(spark, sf001, ticks=50, out_dir=folder)
+    sent = sorted(r.value for r in spark.read.text(f"{folder}/messages").collect())
+    assert sent == sorted(r.value for r in out.collect())
     _, _, test = ms.split_corpus(spark, sf001)
     rows = sorted(test.collect(), key=lambda r: (r.label, r.text is not None, (r.text or "").encode(), r.id is not None, r.id or 0))
     m = len(rows)
