@@ -27,3 +27,15 @@ def test_label_and_text_overlaps(spark, sf001):
     assert_same(pr.conflicting_label_texts(spark, sf001), sf001, pr.CONFLICTING_TEXTS_SQL)
     assert_same(pr.split_leakage_check(spark, sf001), sf001, pr.SPLIT_LEAKAGE_SQL)
     assert_same(pr.published_corpus_summary(spark, sf001), sf001, pr.CORPUS_TABLE_SUMMARY_SQL)
+    assert_same(pr.near_duplicate_texts(spark, sf001), sf001, pr.NEAR_DUPLICATES_SQL)
+
+
+def test_near_copy_key(spark):
+    from pyspark.sql import functions as F
+
+    from toxiscope.operators.profiles import near_copy_key
+    # Made-up posts: one text and its retweeted, shouted and re-spaced copies.
+    texts = ["you clown", "RT @fan_1: You  clown!!", "you clown?!", "YOU\tCLOWN.", "you clowns"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    keys = [r[0] for r in df.select(near_copy_key(F.col("t"))).collect()]
+    assert keys == ["you clown"] * 4 + ["you clowns"]

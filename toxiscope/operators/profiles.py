@@ -176,3 +176,25 @@ def approx_distinct(name: str, df: DataFrame, text: Column, rsd: float = 0.01) -
     """Exact row count and HyperLogLog++ estimate of distinct non-NULL texts."""
     return df.agg(F.lit(name).alias("source"), F.count(F.lit(1)).alias("n_rows"),
                   F.approx_count_distinct(text, rsd).alias("approx_distinct"))
+
+
+# Near-copy normalisation: a retweet prefix, trailing !/?/. runs and separator runs.
+RETWEET_PREFIX = r"^rt @[a-z0-9_]+:[ \t\n\x0B\f\r]*"
+TRAILING_MARKS = r"[!?.]+$"
+SEPARATOR_RUN = r"[ \t\n\x0B\f\r]+"
+
+
+def near_copy_key(text: Column) -> Column:
+    """Lower-case, drop a leading ``RT @handle:``, trailing ``!?.`` runs and repeated separators."""
+    key = F.regexp_replace(F.lower(text), RETWEET_PREFIX, "")
+    key = F.regexp_replace(key, TRAILING_MARKS, "")
+    return F.trim(F.regexp_replace(key, SEPARATOR_RUN, " "))
+
+
+def near_duplicate_texts(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Groups of different texts that share a near-copy key: key, variants and rows."""
+    rows = texts.filter(F.col(text_col).isNotNull()).select(
+        near_copy_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    agg = rows.groupBy("key").agg(F.count_distinct("text").alias("n_variants"),
+                                  F.count(F.lit(1)).alias("n_rows"))
+    return agg.filter(F.col("n_variants") >= 2)

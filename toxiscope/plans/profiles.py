@@ -117,6 +117,16 @@ SELECT text, count(*) FILTER (WHERE split = 'train')::BIGINT AS n_train,
 FROM s WHERE text IS NOT NULL GROUP BY text HAVING n_train > 0 AND n_test > 0
 """
 
+_KEY_SQL = ("trim(regexp_replace(regexp_replace(regexp_replace(lower({t}), '" + R.RETWEET_PREFIX + "', ''), '"
+            + R.TRAILING_MARKS + "', ''), '" + R.SEPARATOR_RUN + "', ' ', 'g'), ' ')")
+
+NEAR_DUPLICATES_SQL = f"""
+WITH t AS (SELECT tweet AS text FROM annotated UNION ALL SELECT text FROM polarity),
+k AS (SELECT {_KEY_SQL.format(t='text')} AS key, text FROM t WHERE text IS NOT NULL)
+SELECT key, count(DISTINCT text)::BIGINT AS n_variants, count(*)::BIGINT AS n_rows
+FROM k GROUP BY key HAVING count(DISTINCT text) >= 2
+"""
+
 CORPUS_TABLE_SUMMARY_SQL = """
 WITH r AS (SELECT _c0, sentiment, tweet, count(*) AS c FROM published_corpus GROUP BY ALL)
 SELECT sentiment, sum(c)::BIGINT AS n_rows, count(DISTINCT tweet)::BIGINT AS n_distinct_texts,
@@ -204,6 +214,14 @@ def split_leakage_check(spark: SparkSession, root: str) -> DataFrame:
     return R.shared_texts(train, test)
 
 
+def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Different texts of both labelled sources that are the same post up to case, retweet prefix and marks."""
+    ensure_settings(spark)
+    texts = annotated(spark, root).select(F.col("tweet").alias("text")).unionByName(
+        polarity(spark, root).select("text"))
+    return R.near_duplicate_texts(texts)
+
+
 def published_corpus_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per sentiment: rows, distinct texts, NULL texts and extra whole-row copies."""
     ensure_settings(spark)
