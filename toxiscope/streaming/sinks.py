@@ -54,8 +54,13 @@ def new_rows(batch: DataFrame, path: str) -> DataFrame:
 
 
 def store(rows: DataFrame, path: str) -> None:
-    """Append rows in one write under their key folders."""
-    rows.withColumn("_block", _block(F.col("offset"))).write.partitionBy("partition", "_block") \
+    """Append rows in one write under their key folders, one file per folder and batch.
+
+    Clustering the batch by key folder first keeps a task from writing a
+    small file into every folder it happens to hold rows for.
+    """
+    keyed = rows.withColumn("_block", _block(F.col("offset")))
+    keyed.repartition("partition", "_block").write.partitionBy("partition", "_block") \
         .mode("append").parquet(path)
 
 
