@@ -54,13 +54,15 @@ def new_rows(batch: DataFrame, path: str) -> DataFrame:
 
 
 def store(rows: DataFrame, path: str) -> None:
-    """Append rows in one write under their key folders, one file per folder and batch.
+    """Append rows in one write under their key folders.
 
-    Clustering the batch by key folder first keeps a task from writing a
-    small file into every folder it happens to hold rows for.
+    The rows are rebalanced by key folder before writing: adaptive execution
+    gathers each folder's rows into few files and splits a folder that holds
+    most of the batch (one busy topic partition) over several tasks, so
+    neither small files nor a single hot task result.
     """
     keyed = rows.withColumn("_block", _block(F.col("offset")))
-    keyed.repartition("partition", "_block").write.partitionBy("partition", "_block") \
+    keyed.hint("rebalance", "partition", "_block").write.partitionBy("partition", "_block") \
         .mode("append").parquet(path)
 
 
