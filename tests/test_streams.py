@@ -17,6 +17,7 @@ def test_stream_ingest_equals_batch(spark, sf001):
 
 def test_dedup_stream(spark, sf001):
     assert_same(st.dedup_message_log(spark, sf001), sf001, ms.DISTINCT_RECORDS_SQL)
+    assert_same(st.dedup_message_log(spark, sf001, restarts=2), sf001, ms.DISTINCT_RECORDS_SQL)
 
 
 def test_failed_batch_then_restart(spark, sf001):
@@ -84,4 +85,4 @@ def test_retry_filter_stream_over_many_batches(spark, sf001):
     assert len([p for p in q.recentProgress if p["numInputRows"]]) > 1
     got = I.read_table(spark, f"{run}/out", MESSAGE_LOG)
     assert_same(got.select("offset", "partition", "topic", "timestamp", "key", "value"), sf001, ms.WITHOUT_RETRIES_SQL)
-    assert_same(st.drop_producer_retries(spark, sf001), sf001, ms.WITHOUT_RETRIES_SQL)
+    assert_same(st.drop_producer_retries(spark, sf001, restarts=1), sf001, ms.WITHOUT_RETRIES_SQL)

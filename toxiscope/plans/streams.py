@@ -39,21 +39,28 @@ def ingest_message_log(spark: SparkSession, root: str) -> DataFrame:
     return I.read_table(spark, paths["table"], INGESTED)
 
 
-def dedup_message_log(spark: SparkSession, root: str) -> DataFrame:
-    """Copy the at-least-once landed log to one row per record; a restart adds nothing."""
+def dedup_message_log(spark: SparkSession, root: str, restarts: int = 0) -> DataFrame:
+    """Copy the at-least-once landed log to one row per record; a restart adds nothing.
+
+    ``restarts`` reruns the finished query that many times from its checkpoint.
+    """
     ensure_settings(spark)
     run = new_run_dir(spark, "dedup")
-    for _ in range(2):
+    for _ in range(1 + restarts):
         I.run_to_end(I.start_dedup(stream_source(spark, root, "message_log"), f"{run}/records", f"{run}/cp"))
     return I.read_table(spark, f"{run}/records", MESSAGE_LOG)
 
 
-def drop_producer_retries(spark: SparkSession, root: str, window_seconds: int = 10) -> DataFrame:
-    """One row per sent message, computed on the landed-log stream; a restart adds nothing."""
+def drop_producer_retries(spark: SparkSession, root: str, window_seconds: int = 10,
+                          restarts: int = 0) -> DataFrame:
+    """One row per sent message, computed on the landed-log stream; a restart adds nothing.
+
+    ``restarts`` reruns the finished query that many times from its checkpoint.
+    """
     from toxiscope.streaming.retries import start_retry_filter
     ensure_settings(spark)
     run = new_run_dir(spark, "retries")
-    for _ in range(2):
+    for _ in range(1 + restarts):
         I.run_to_end(start_retry_filter(stream_source(spark, root, "message_log"), f"{run}/records",
                                         f"{run}/messages", f"{run}/cp", window_seconds))
     return I.read_table(spark, f"{run}/messages", MESSAGE_LOG)
