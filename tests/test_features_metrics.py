@@ -121,3 +121,13 @@ def test_metric_golden_case(spark):
     assert (m.accuracy, m.precision, m.recall, m.f1) == (4 / 7, 2 / 3, 1 / 2, 4 / 7)
     c = {(r.label, r.prediction): r.n for r in M.confusion_counts(df).collect()}
     assert c == {(1, 1): 2, (0, 1): 1, (1, 0): 2, (0, 0): 2}
+
+
+def test_binned_auc_close_to_mllib_evaluator(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    scores = me.stand_in_scores(spark, sf001).withColumn("label", F.col("label").cast("double"))
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scores)
+    ours = me.roc_auc_binned(spark, sf001).first().auc
+    assert abs(mllib - ours) <= 0.005
+    exact = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(scores)
+    assert abs(exact - me.roc_auc_exact(spark, sf001).first().auc) <= 1e-9
