@@ -33,3 +33,13 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_of(pr.vote_agreement_by_class(spark, sf001))
     assert "ReadSchema: struct<count:int,hate_speech:int,offensive_language:int,neither:int,class:int>" in plan
     assert "tweet" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_spread_only_small_inputs(spark):
+    from toxiscope.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, cores * 2)
+    narrow = spark.range(0, 1000, 1, 1)
+    assert "RoundRobinPartitioning" not in plan_of(spread(wide))
+    assert "RoundRobinPartitioning" in plan_of(spread(narrow))
+    assert spread(narrow).rdd.getNumPartitions() == cores
