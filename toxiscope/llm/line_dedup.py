@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType
 
+from toxiscope.llm.places import CHECK_BITS, later_copies, place, positions, whole_groups, with_places
 from toxiscope.llm.text_blocks import BASES, SPACED, SliceHashes, Words, mix, text_blocks
 from toxiscope.session import shared_dir
 
@@ -23,11 +24,6 @@ LEAST_WORDS = 3
 LEAST_EDITED = 5
 
 
-def _place():
-    """What orders lines: the smaller is the earlier."""
-    return F.struct("doc_id", "row_key", "line")
-
-
 class Lines:
     """The lines with words of a block of texts, as ranges of words."""
 
@@ -59,85 +55,135 @@ def _half_keys(rolled: SliceHashes, starts: np.ndarray, ends: np.ndarray) -> np.
     return np.stack(keys, axis=1)
 
 
+def _spread(doc: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Keys that deal rows which need no partner evenly over the partitions."""
+    return mix(doc.view(np.uint64) + mix(places.view(np.uint64))).view(np.int64)
+
+
 def _each_line(docs: DataFrame) -> DataFrame:
-    """Place, hashes and half keys (null for short lines) of every line with enough words."""
+    """Hashes, half keys (0 for short lines) and place of every line with enough words.
+
+    Of equal lines in one batch only the earliest has to meet others, so that a line found
+    everywhere sends one row per batch; the rest are marked as copies at once.
+    """
 
     def emitted(batches):
         for batch in batches:
+            ids, checks, parts = batch.column("doc").to_numpy(), batch.column("check").to_numpy(), []
             for first, offsets, data in text_blocks(batch.column("text")):
                 own = Lines(offsets, data)
                 own.choose(own.ends - own.starts >= LEAST_WORDS)
                 rolled = SliceHashes(own.words.hashes)
-                checks = SliceHashes(own.words.hashes, BASES[1]).of(own.starts, own.ends)
-                keys = _half_keys(rolled, own.starts, own.ends)
-                long = own.ends - own.starts >= LEAST_EDITED
-                rows = pa.array(own.text + first)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(rows), batch.column("row_key").take(rows), pa.array(own.number, pa.int64()),
-                     pa.array(rolled.of(own.starts, own.ends).view(np.int64)), pa.array(checks.view(np.int64)),
-                     *[pa.array(k, mask=~long) for k in keys.T]],
-                    names=["doc_id", "row_key", "line", "hash", "check", "k0", "k1", "k2", "k3"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "row_key", "text").mapInArrow(
-        emitted, f"doc_id {kind}, row_key long, line long, hash long, check long, k0 long, k1 long, k2 long, k3 long")
+                second = SliceHashes(own.words.hashes, BASES[1]).of(own.starts, own.ends).view(np.int64)
+                halves = _half_keys(rolled, own.starts, own.ends)
+                halves[own.ends - own.starts < LEAST_EDITED] = 0
+                parts.append((rolled.of(own.starts, own.ends).view(np.int64), second, ids[own.text + first],
+                              place(own.number, checks[own.text + first]), *halves.T))
+            if not parts:
+                continue
+            one, second, doc, at, *halves = (np.concatenate(c) for c in zip(*parts))
+            copy = later_copies([one, second], doc, at)
+            one = np.where(copy, _spread(doc, at), one)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (one, second, doc, at, copy, *halves)],
+                                             names=["hash", "second", "doc", "place", "copy", "k0", "k1", "k2", "k3"])
+
+    return docs.select("doc", "check", "text").mapInArrow(
+        emitted, "hash long, second long, doc long, place long, copy boolean, k0 long, k1 long, k2 long, k3 long")
+
+
+def _compared(lines: DataFrame) -> DataFrame:
+    """Copies of earlier lines (copy true), and lines that may be one edit from another (false)."""
+
+    def copies(batches):
+        for one, second, doc, at, copy, *halves in whole_groups(batches):
+            copy = copy | later_copies([one, second], doc, at)
+            keys = [_spread(doc, at)[copy], *[h[~copy & (h != 0)] for h in halves]]
+            kept = [copy, *[~copy & (h != 0) for h in halves]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys)), *[pa.array(np.concatenate([c[k] for k in kept])) for c in (doc, at, copy)]],
+                names=["half", "doc", "place", "copy"])
+
+    def partners(batches):
+        for half, doc, at, copy in whole_groups(batches):
+            new = np.append(True, half[1:] != half[:-1])
+            # A line may send one key twice; it takes another line to make a partner.
+            other = np.append(False, ~new[1:] & ((doc[1:] != doc[:-1]) | (at[1:] != at[:-1])))
+            group = np.cumsum(new) - 1
+            rows = copy | (np.bincount(group, other)[group] > 0)
+            yield pa.RecordBatch.from_arrays([pa.array(c[rows]) for c in (doc, at, copy)], names=["doc", "place", "copy"])
+
+    halves = lines.repartition("hash").sortWithinPartitions("hash").mapInArrow(
+        copies, "half long, doc long, place long, copy boolean")
+    return halves.repartition("half").sortWithinPartitions("half", "doc", "place").mapInArrow(
+        partners, "doc long, place long, copy boolean")
 
 
 def _variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Deletion variants of the given lines: hash, the word left out (-1: none) and the line's place."""
-    wanted = lines.groupBy(F.col("row_key").alias("key")).agg(F.collect_set("line").alias("lines"))
+    """Deletion variants of the given lines: hash, the word left out (-1: none) and the line's place.
+
+    ``later``: another line of the batch, earlier in the corpus, leaves the same variant at the same word.
+    """
+    wanted = lines.groupBy(F.col("doc").alias("of")).agg(F.collect_set("place").alias("places"))
 
     def emitted(batches):
         for batch in batches:
-            asked = batch.column("lines")
+            ids, checks, parts = batch.column("doc").to_numpy(), batch.column("check").to_numpy(), []
+            asked = batch.column("places")
             for first, offsets, data in text_blocks(batch.column("text")):
                 own = Lines(offsets, data)
-                pairs = np.concatenate([np.zeros(0, np.int64), *[
-                    (i << 40) + asked[first + i].values.to_numpy() for i in range(len(offsets) - 1)]])
-                own.choose(np.isin((own.text << 40) + own.number, pairs))
+                pairs = [(i << 40) + positions(asked[first + i].values.to_numpy(), checks[first + i]) for i in range(len(offsets) - 1)]
+                own.choose(np.isin((own.text << 40) + own.number, np.concatenate(pairs)))
                 rolled, n = SliceHashes(own.words.hashes), own.ends - own.starts
-                line = np.repeat(np.arange(len(n)), n)
-                word = np.arange(len(line)) - np.repeat(np.cumsum(n) - n, n)
+                line = np.concatenate([np.arange(len(n)), np.repeat(np.arange(len(n)), n)])
+                word = np.concatenate([np.full(len(n), -1), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)])
                 starts, ends = own.starts[line], own.ends[line]
-                rows = np.concatenate([own.text, own.text[line]]) + first
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([rolled.of(own.starts, own.ends), rolled.without(starts, ends, starts + word)]).view(np.int64)),
-                     pa.array(np.concatenate([np.full(len(n), -1), word]), pa.int64()),
-                     batch.column("doc_id").take(pa.array(rows)), batch.column("row_key").take(pa.array(rows)),
-                     pa.array(np.concatenate([own.number, own.number[line]]), pa.int64())],
-                    names=["variant", "left_out", "doc_id", "row_key", "line"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.join(wanted, F.col("row_key") == F.col("key")).select("doc_id", "row_key", "text", "lines")
-            .mapInArrow(emitted, f"variant long, left_out long, doc_id {kind}, row_key long, line long"))
+                hashes = np.where(word < 0, rolled.of(starts, ends), rolled.without(starts, ends, starts + np.maximum(word, 0)))
+                text = own.text[line] + first
+                parts.append((hashes.view(np.int64), word, ids[text], place(own.number[line], checks[text])))
+            if not parts:
+                continue
+            hashes, word, doc, at = (np.concatenate(c) for c in zip(*parts))
+            later = later_copies([hashes, word], doc, at)
+            hashes = np.where(later, _spread(doc, at), hashes)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (hashes, word, doc, at, later)],
+                                             names=["variant", "left_out", "doc", "place", "later"])
+
+    # All columns are passed on, so that this join and that of the result share one shuffle of the texts.
+    return docs.join(wanted, F.col("doc") == F.col("of")).mapInArrow(
+        emitted, "variant long, left_out long, doc long, place long, later boolean")
 
 
 def _one_edit_later(variants: DataFrame) -> DataFrame:
     """Lines with an earlier line one inserted, removed or replaced word away.
 
     Two lines that give the same variant by leaving out the same place differ in that word
-    only; a line that is itself a variant differs by one inserted word.  Each place needs only
-    the earliest line, so a common variant meets as partial minimums.
+    only; a line that is itself a variant differs by one inserted word.
     """
-    least = variants.groupBy("variant", "left_out").agg(F.min(_place()).alias("same"), F.count("*").alias("n"))
-    whole = least.groupBy("variant").agg(
-        F.min("same").alias("any"), F.min(F.when(F.col("left_out") == -1, F.col("same"))).alias("itself"),
-        F.sum("n").alias("n")).where("n > 1")
-    bounds = least.drop("n").join(whole.drop("n"), "variant").select(
-        F.col("variant").alias("v"), F.col("left_out").alias("at"),
-        F.when(F.col("left_out") == -1, F.col("any")).otherwise(F.least("same", "itself")).alias("earliest"))
-    return (variants.join(bounds, (F.col("variant") == F.col("v")) & (F.col("left_out") == F.col("at")))
-            .where(_place() > F.col("earliest")).select("row_key", "line"))
+
+    def verified(batches):
+        for variant, left_out, doc, at, later in whole_groups(batches):
+            whole = left_out < 0
+            rank = np.empty(len(doc), np.int64)
+            order = np.lexsort([at, doc])
+            rank[order] = np.cumsum(np.append(0, (np.diff(doc[order]) != 0) | (np.diff(at[order]) != 0)))
+            groups = np.flatnonzero(np.append(True, variant[1:] != variant[:-1]))
+            size = np.diff(np.append(groups, len(variant)))
+            earliest = np.repeat(np.minimum.reduceat(rank, groups), size)
+            itself = np.repeat(np.minimum.reduceat(np.where(whole, rank, len(rank)), groups), size)
+            later = later | later_copies([variant, left_out], doc, at) | (np.where(whole, earliest, itself) < rank)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[later]), pa.array(at[later])], names=["doc", "place"])
+
+    return variants.repartition("variant").sortWithinPartitions("variant").mapInArrow(verified, "doc long, place long")
 
 
 @F.pandas_udf(StringType())
-def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
-    def rest(text, numbers):
-        if text is None or numbers is None:
+def _without_lines(texts: pd.Series, checks: pd.Series, places: pd.Series) -> pd.Series:
+    def rest(text, check, dropped):
+        if text is None or dropped is None:
             return None
-        gone = {*numbers.tolist()}
+        gone = {*positions(dropped, check).tolist()}
         return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-    return pd.Series([rest(t, d) for t, d in zip(texts, dropped)], dtype=object)
+    return pd.Series([rest(*x) for x in zip(texts, checks, places)], dtype=object)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -148,30 +194,20 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     words on, differs in one inserted, removed or replaced word.  Lines of fewer than three
     words always stay.
 
-    Returns all input columns with the remaining text, and n_dropped_lines (a column of that
+    doc_id must be an integer.  Returns all input columns with the remaining text, and n_dropped_lines (a column of that
     name is replaced).  Rows equal in doc_id and text count as one document and keep the same
     lines; a null doc_id comes first; a null text stays null.
     """
     shared_dir(docs.sparkSession)
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    lines = _each_line(keyed).checkpoint()
-    firsts = lines.groupBy("hash", "check").agg(
-        F.min(_place()).alias("first"), *[F.first(k).alias(k) for k in ("k0", "k1", "k2", "k3")])
-    known = firsts.select(F.col("hash").alias("h"), F.col("check").alias("c"), "first")
-    copies = lines.join(known, (F.col("hash") == F.col("h")) & (F.col("check") == F.col("c"))).where(
-        _place() > F.col("first")).select("row_key", "line")
-    halves = firsts.where("k0 is not null").select("first", F.explode(F.array("k0", "k1", "k2", "k3")).alias("half"))
-    shared = halves.groupBy(F.col("half").alias("common")).agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a <> b")
-    maybe = halves.join(shared, F.col("half") == F.col("common")).select("first.row_key", "first.line").distinct()
-    variants = _variants(keyed, maybe).checkpoint()
-    dropped = copies.unionAll(_one_edit_later(variants)).groupBy(F.col("row_key").alias("dropped_key")).agg(
-        F.collect_set("line").alias("dropped"))
-    columns = [c for c in docs.columns if c not in ("text", "n_dropped_lines")]
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), "text",
-                        F.xxhash64("doc_id", "text").alias("row_key"))
-    cut = whole.join(dropped, F.col("row_key") == F.col("dropped_key"), "left")
-    rest = _without_lines(F.when(F.col("dropped").isNotNull(), F.col("text")), "dropped")
-    done = cut.select("doc", F.coalesce(rest, "text").alias("text"),
-                      F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped_lines"))
-    return done.select(*[F.col(f"doc.`{c}`") if c != "text" else F.col("text") for c in docs.columns if c != "n_dropped_lines"],
+    keyed = with_places(docs)
+    compared = _compared(_each_line(keyed)).checkpoint()
+    edited = _one_edit_later(_variants(keyed, compared.where("not copy").select("doc", "place")))
+    dropped = compared.where("copy").select("doc", "place").unionAll(edited).groupBy(F.col("doc").alias("of")).agg(
+        F.collect_set("place").alias("dropped"))
+    cut = keyed.join(dropped, F.col("doc") == F.col("of"), "left")
+    own = F.filter("dropped", lambda p: F.pmod(p, F.lit(1 << CHECK_BITS)) == F.col("check"))
+    rest = _without_lines(F.when(F.col("dropped").isNotNull(), F.col("text")), "check", "dropped")
+    done = cut.select("row", F.coalesce(rest, "text").alias("text"),
+                      F.coalesce(F.size(own), F.lit(0)).cast("long").alias("n_dropped_lines"))
+    return done.select(*[F.col(f"row.`{c}`") if c != "text" else F.col("text") for c in docs.columns if c != "n_dropped_lines"],
                        "n_dropped_lines")
