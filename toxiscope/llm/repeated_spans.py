@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from toxiscope.llm.decontamination import sliding_least
+from toxiscope.llm.places import CHECK_BITS, place as place_of, positions, whole_groups, with_places
 from toxiscope.llm.suffix_arrays import shared_with_previous, suffix_array
 from toxiscope.llm.text_blocks import BYTE_VALUES, SliceHashes, mix, text_blocks
 from toxiscope.session import shared_dir
@@ -21,9 +22,6 @@ WINDOW = 100
 GRAM = 20
 BLOCK = 1 << 17
 SHARD_BYTES = 1 << 21
-FIRST_ID = -(1 << 63)
-#: A segment's place in its text: the start, then bits that tell texts with one id apart.
-CHECK_BITS = 24
 
 
 def segments(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -65,7 +63,7 @@ def _segments(docs: DataFrame) -> DataFrame:
                 _, once = np.unique(mix(anchors + contents * np.uint64(3)) + text.astype(np.uint64), return_index=True)
                 again = np.ones(len(starts), bool)
                 again[once] = False
-                place = ((starts - offsets[text] + shift) << CHECK_BITS) + checks[text + first]
+                place = place_of(starts - offsets[text] + shift, checks[text + first])
                 sizes = np.where(again, starts - ends, ends - starts)
                 anchors = np.where(again, mix(anchors + starts.astype(np.uint64)), anchors)
                 yield pa.RecordBatch.from_arrays(
@@ -75,31 +73,11 @@ def _segments(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(emitted, "anchor long, content long, doc long, place long, size int")
 
 
-def _whole_groups(batches, n_keys: int):
-    """Rows of sorted batches as lists of numpy columns that never split a group of equal first columns."""
-    kept = None
-    for batch in batches:
-        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        if kept is not None:
-            columns = [np.concatenate(pair) for pair in zip(kept, columns)]
-        if not len(columns[0]):
-            continue
-        other = np.zeros(len(columns[0]), bool)
-        for c in columns[:n_keys]:
-            other |= c != c[-1]
-        done = int(np.flatnonzero(other)[-1]) + 1 if other.any() else 0
-        kept = [c[done:] for c in columns]
-        if done:
-            yield [c[:done] for c in columns]
-    if kept is not None and len(kept[0]):
-        yield kept
-
-
 def _compare(found: DataFrame) -> DataFrame:
     """Segments that copy an earlier one (anchor null), and the first of each content where an anchor has several."""
 
     def judged(batches):
-        for anchor, content, doc, place, size in _whole_groups(batches, 1):
+        for anchor, content, doc, place, size in whole_groups(batches):
             new_anchor = np.diff(anchor, prepend=~anchor[:1]) != 0
             new = new_anchor | (np.diff(content, prepend=~content[:1]) != 0)
             first = np.flatnonzero(new)[np.cumsum(new) - 1]
@@ -152,9 +130,10 @@ def _partly_copied(keyed: DataFrame, several: DataFrame) -> DataFrame:
     def cut(batches):
         for batch in batches:
             rows = []
-            for doc, check, text, asked in zip(*(batch.column(c).to_pylist() for c in ("doc", "check", "text", "asked"))):
-                data = text or b""
-                for s in asked:
+            texts = batch.column("text").cast(pa.large_binary())
+            for doc, check, text, asked in zip(*(c.to_pylist() for c in map(batch.column, ("doc", "check"))), texts, batch.column("asked")):
+                data = text.as_py() or b""
+                for s in asked.as_py():
                     if s["place"] % (1 << CHECK_BITS) == check:
                         start = s["place"] >> CHECK_BITS
                         rows.append((s["anchor"], doc, s["place"], data[start:start + s["size"]]))
@@ -164,7 +143,7 @@ def _partly_copied(keyed: DataFrame, several: DataFrame) -> DataFrame:
                 names=["anchor", "doc", "place", "part"])
 
     def searched(batches):
-        for anchor, doc, place, part in _whole_groups(batches, 1):
+        for anchor, doc, place, part in whole_groups(batches):
             # Repeated rows have equal places and aren't copies of each other.
             once = (np.diff(doc, prepend=~doc[:1]) != 0) | (np.diff(place, prepend=~place[:1]) != 0)
             anchor, doc, place, part = (c[once] for c in (anchor, doc, place, part))
@@ -182,8 +161,8 @@ def _partly_copied(keyed: DataFrame, several: DataFrame) -> DataFrame:
                     [pa.array(doc[at]), pa.array(place[at] + (start << CHECK_BITS)), pa.array(size)], names=["doc", "place", "size"])
                 low = high
 
-    parts = (keyed.join(wanted, F.col("doc") == F.col("of")).select("doc", "check", F.col("text").cast("binary").alias("text"), "asked")
-             .mapInArrow(cut, "anchor long, doc long, place long, part binary"))
+    # All columns are passed on, so that this join and that of the result share one shuffle of the texts.
+    parts = keyed.join(wanted, F.col("doc") == F.col("of")).mapInArrow(cut, "anchor long, doc long, place long, part binary")
     return (parts.repartition("anchor").sortWithinPartitions("anchor", "doc", "place")
             .mapInArrow(searched, "doc long, place long, size int"))
 
@@ -200,8 +179,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     as one document and keep the same bytes.
     """
     shared_dir(docs.sparkSession)
-    keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)).alias("doc"),
-                        F.pmod(F.xxhash64("text"), F.lit(1 << CHECK_BITS)).alias("check"), "text")
+    keyed = with_places(docs.select("doc_id", "text"))
     judged = _compare(_segments(keyed)).checkpoint()
     copies = judged.where("anchor is null").select("doc", "place", "size")
     partly = _partly_copied(keyed, judged.where("anchor is not null"))
@@ -212,7 +190,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     def cut(batches):
         for batch in batches:
             n_bytes, removed, kept = [], [], []
-            for text, check, places, sizes in zip(*(batch.column(c) for c in ("text", "check", "places", "sizes"))):
+            texts = batch.column("text").cast(pa.large_binary())
+            for text, check, places, sizes in zip(texts, *(batch.column(c) for c in ("check", "places", "sizes"))):
                 data = text.as_py() or b""
                 n_bytes.append(len(data))
                 if not places.is_valid:
@@ -228,10 +207,9 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                 removed.append([{"start": a, "end": b} for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())])
                 kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_bytes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())],
+                [batch.column("row").field("doc_id"), pa.array(n_bytes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "removed", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (keyed.join(covered, F.col("doc") == F.col("of"), "left")
-            .select("doc_id", F.col("text").cast("binary").alias("text"), "check", "places", "sizes")
-            .mapInArrow(cut, f"doc_id {kind}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"))
+    return keyed.join(covered, F.col("doc") == F.col("of"), "left").mapInArrow(
+        cut, f"doc_id {kind}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
