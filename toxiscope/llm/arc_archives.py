@@ -25,8 +25,8 @@ RECORD_SCHEMA = ("archive string, offset long, record_id string, record_type str
 
 
 def gzip_member(data: bytes) -> bytes:
-    """One gzip member; fast compression, as archives are mostly read once."""
-    packer = zlib.compressobj(1, zlib.DEFLATED, 31)
+    """One gzip member."""
+    packer = zlib.compressobj(4, zlib.DEFLATED, 31)
     return packer.compress(data) + packer.flush()
 
 
