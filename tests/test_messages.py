@@ -120,6 +120,24 @@ def test_approx_distinct_within_five_percent(spark, sf001):
         "message_log": MS.accepted(MS.decode(message_log(spark, sf001))).select("text").distinct().count(),
     }
     rows = {r.source: r for r in ms.approx_distinct_texts(spark, sf001).collect()}
-    assert rows["message_log"].n_rows == message_log(spark, sf001).count()
+    assert rows["message_log"].n_rows == MS.accepted(MS.decode(message_log(spark, sf001))).count()
     for name, n in exact.items():
         assert abs(rows[name].approx_distinct - n) <= 0.05 * n
+
+
+def test_only_one_whole_json_value_is_a_message(spark):
+    # Made-up values: junk behind an object, two objects, a digit string with a line break.
+    from toxiscope.functions import messages as JM
+    values = ['{"ID": 1}', '{"ID": 1} junk', '{"ID": 1}{"ID": 2}', '{"ID": 1},{"ID": 2}', ' {"ID": "12\\n"} ', "", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    v = JM.parse(F.col("value"))
+    rows = df.select("i", JM.is_object(v).alias("ok"), JM.integer_or_digits(v, "ID").alias("id")).orderBy("i").collect()
+    assert [r.ok for r in rows] == [True, False, False, False, True, False, False]
+    assert [r.id for r in rows] == [1, None, None, None, None, None, None]
+
+
+def test_line_separators_are_text(spark):
+    from toxiscope.functions.text import is_blank, tokens
+    row = spark.createDataFrame([("a   ", "\u0085")], "a string, b string").select(
+        tokens(F.col("a")).alias("t"), is_blank(F.col("b")).alias("blank")).first()
+    assert row.t == ["a", "", " "] and not row.blank

@@ -46,6 +46,19 @@ def test_failed_batch_then_restart(spark, sf001):
     assert rows_of(rejected.select("partition", "offset", "value", "reason")) == rows_of(want)
 
 
+def test_half_written_scores_are_completed(spark, sf001):
+    from toxiscope.plans.models import saved
+    model_root, _, _ = saved(spark, sf001)
+    run = new_run_dir(spark, "half-scored")
+    whole, half = st.scoring_paths(f"{run}/whole"), st.scoring_paths(f"{run}/half")
+    I.run_to_end(st.start_scoring_run(spark, f"{run}/whole", model_root, stream_source(spark, sf001, "message_log")))
+    scored = spark.read.parquet(whole["scored"])
+    # As after a crash while a batch was being stored: some rows are there, and no batch is committed.
+    scored.where("offset % 2 = 0").write.partitionBy("partition", "_block").parquet(half["scored"])
+    paths = st.run_scoring(spark, sf001, f"{run}/half", model_root, "half_" + run.rsplit("-", 1)[-1])
+    assert rows_of(spark.table(paths["table"])) == rows_of(scored.select("id", "text", "toxicity_prediction"))
+
+
 def test_window_counts_match_batch(spark, sf001):
     got = st.message_counts_per_window(spark, sf001)
     batch = ms.ingested(spark, sf001).groupBy(F.window("record_time", "1 minute").alias("w"), "sentiment") \

@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 MESSAGE_KEYS = ("ID", "text", "sentiment", "timestamp")
 # Send-time layout inside messages: UTC wall clock, whole seconds, no zone.
 SEND_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-SEND_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SEND_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(value: Column) -> Column:
-    """VARIANT of the value, NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(value)
+    """VARIANT of the value, NULL when it is NULL or not one valid JSON value.
+
+    The parser stops after the first value; only a value with nothing behind it
+    is also valid as an object's field and as an array's single element.
+    """
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    as_element = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    alone = as_field.isNotNull() & (F.size(F.try_variant_get(as_element, "$", "array<variant>")) == 1)
+    return F.when(alone, F.try_parse_json(value))
 
 
 def field(v: Column, key: str) -> Column:
@@ -51,7 +58,7 @@ def integer_or_digits(v: Column, key: str, dtype: str = "bigint") -> Column:
     t = field_type(v, key)
     s = _string(v, key)
     return (F.when(_is_int(t), F.try_variant_get(v, f"$.{key}", dtype))
-            .when((t == "STRING") & s.rlike("^[0-9]+$"), s.try_cast(dtype)))
+            .when((t == "STRING") & s.rlike(r"^[0-9]+\z"), s.try_cast(dtype)))
 
 
 def text_field(v: Column) -> Column:

@@ -43,7 +43,7 @@ def tokens(text: Column) -> Column:
     or doubled separator gives an empty token.  NULL stays NULL.
     """
     lowered = F.lower(text)
-    stripped = F.regexp_replace(lowered, SEPARATOR_CLASS + "+$", "")
+    stripped = F.regexp_replace(lowered, SEPARATOR_CLASS + "+\\z", "")
     return (F.when(text.isNull(), F.lit(None))
             .when(text == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
@@ -74,7 +74,7 @@ def remove_stop_words(token_array: Column, stop_words: list[str] | None = None)
 
 def is_blank(text: Column) -> Column:
     """True for the empty text or a text made only of tokenizer separators."""
-    return F.regexp_like(text, F.lit("^" + SEPARATOR_CLASS + "*$"))
+    return F.regexp_like(text, F.lit("^" + SEPARATOR_CLASS + "*\\z"))
 
 
 def char_count(text: Column) -> Column:

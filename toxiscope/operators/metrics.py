@@ -31,9 +31,9 @@ def roc_auc_exact(df: DataFrame, score_col: str = "score", label_col: str = "lab
     counts = score_counts(df, score_col, label_col)
     ranked = prefix_sums(counts, [F.col("score").asc()], ["neg"])
     agg = ranked.agg(
-        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * F.lit(0.5))).alias("u"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_before") + F.col("neg") * F.lit(0.5))).alias("u"),
         F.sum("pos").cast("long").alias("n_pos"), F.sum("neg").cast("long").alias("n_neg"))
-    return _auc_row(agg, F.col("u") / (F.col("n_pos") * F.col("n_neg")))
+    return _auc_row(agg, F.col("u") / F.col("n_pos") / F.col("n_neg"))
 
 
 def _auc_row(agg: DataFrame, auc: Column) -> DataFrame:
@@ -45,16 +45,16 @@ def _auc_row(agg: DataFrame, auc: Column) -> DataFrame:
 
 def roc_auc_binned(df: DataFrame, score_col: str = "score", label_col: str = "label",
                    num_bins: int = 1000) -> DataFrame:
-    """AUC from a ROC curve down-sampled to about ``num_bins`` points.
+    """AUC from a ROC curve down-sampled to at most ``num_bins`` points.
 
     Distinct scores in descending order are cut into consecutive groups of
-    ``distinct // num_bins``; each group contributes its last point, and the
+    ``distinct / num_bins``, rounded up; each group contributes its last point, and the
     points are joined by straight lines from (0, 0) to (1, 1).  With
     ``num_bins = 0`` (or fewer distinct scores than bins) the curve is exact.
     """
     counts = score_counts(df, score_col, label_col)
     distinct = counts.count()
-    grouping = distinct // num_bins if num_bins > 0 else 0
+    grouping = -(-distinct // num_bins) if num_bins > 0 else 0
     if grouping < 2:
         return roc_auc_exact(df, score_col, label_col)
     from toxiscope.operators.ranking import rank_within_groups

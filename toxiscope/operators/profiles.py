@@ -180,15 +180,15 @@ def approx_distinct(name: str, df: DataFrame, text: Column, rsd: float = 0.01) -
 
 # Near-copy normalisation: a retweet prefix, trailing !/?/. runs and separator runs.
 RETWEET_PREFIX = r"^rt @[a-z0-9_]+:[ \t\n\x0B\f\r]*"
-TRAILING_MARKS = r"[!?.]+$"
+TRAILING_MARKS = r"[!?.]+\z"
 SEPARATOR_RUN = r"[ \t\n\x0B\f\r]+"
 
 
 def near_copy_key(text: Column) -> Column:
     """Lower-case, drop a leading ``RT @handle:``, trailing ``!?.`` runs and repeated separators."""
     key = F.regexp_replace(F.lower(text), RETWEET_PREFIX, "")
-    key = F.regexp_replace(key, TRAILING_MARKS, "")
-    return F.trim(F.regexp_replace(key, SEPARATOR_RUN, " "))
+    key = F.trim(F.regexp_replace(key, SEPARATOR_RUN, " "))
+    return F.trim(F.regexp_replace(key, TRAILING_MARKS, ""))
 
 
 def near_duplicate_texts(texts: DataFrame, text_col: str = "text") -> DataFrame:

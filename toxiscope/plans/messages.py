@@ -197,17 +197,13 @@ def approx_send_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Exact row counts and approximate distinct texts of every text source."""
+    """Exact row counts and approximate distinct texts of every text source; of messages, the valid ones."""
     ensure_settings(spark)
-    log = message_log(spark, root)
-    valid = MS.accepted(MS.decode(log))
-    counted = R.approx_distinct("message_log", log.select(F.lit(1).alias("_")), F.lit(None))
-    texts = R.approx_distinct("message_log", valid, F.col("text")).select("source", "approx_distinct")
-    msg = counted.select("source", "n_rows").join(texts, "source")
+    valid = MS.accepted(MS.decode(message_log(spark, root)))
     return (R.approx_distinct("annotated", annotated(spark, root), F.col("tweet"))
             .unionByName(R.approx_distinct("polarity", polarity(spark, root), F.col("text")))
             .unionByName(R.approx_distinct("published_corpus", published_corpus(spark, root), F.col("tweet")))
-            .unionByName(msg))
+            .unionByName(R.approx_distinct("message_log", valid, F.col("text"))))
 
 
 def encode_messages_json(spark: SparkSession, root: str, cap: int = P.DEFAULT_CAP,

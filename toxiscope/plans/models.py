@@ -57,6 +57,9 @@ def train_model(spark: SparkSession, train_path: str, test_path: str, model_root
     if rejects_path:
         bad = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
         bad.filter(F.col("text").isNull()).write.mode("overwrite").parquet(rejects_path)
+    labels = {r.label for r in train.filter(F.col("text").isNotNull()).select("label").distinct().collect()}
+    if not {0, 1} <= labels:
+        raise ValueError(f"train rows with text have only the labels {sorted(labels)}; hold out fewer rows")
     model = ML.fit_pipeline(train)
     version = ML.save_version(model, model_root)
     scores_path = f"{model_root.rstrip('/')}/scores/{version}"
@@ -109,9 +112,9 @@ def train_toxicity_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_logistic_regression(spark: SparkSession, root: str) -> DataFrame:
-    """Coefficient per feature bucket and the intercept (bucket -1) of the saved model."""
-    model_root, version, _ = saved(spark, root)
-    return ML.coefficients(ML.load_version(model_root, version))
+    """Fit on the train split; coefficient per feature bucket and the intercept (bucket -1)."""
+    paths = prepare_for_training(spark, root)
+    return ML.coefficients(ML.fit_pipeline(spark.read.parquet(paths["train"])))
 
 
 def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:

@@ -227,9 +227,13 @@ def write_splits(spark: SparkSession, corpus_path: str, out_dir: str,
 
 def prepare_training_data(spark: SparkSession, root: str, cap: int = P.DEFAULT_CAP,
                           k: int = P.DEFAULT_HOLDOUT, out_dir: str | None = None) -> DataFrame:
-    """Whole preparation run; returns the written train and test rows with ``split``."""
+    """Whole preparation run; returns the written train and test rows with ``split``.
+
+    The class balance of every stage is written next to them, to ``balance``.
+    """
     out_dir = out_dir or new_run_dir(spark, "prepare")
     paths = write_training_data(spark, root, out_dir, cap, k)
+    class_balance_report(spark, root, cap, k).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/balance")
     train = spark.read.parquet(paths["train"])
     test = spark.read.parquet(paths["test"])
     return P.tag_split(train, test)

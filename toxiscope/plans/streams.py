@@ -96,26 +96,25 @@ def running_label_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def scoring_paths(run: str) -> dict[str, str]:
     return {"scored": f"{run}/scored", "quarantine": f"{run}/scoring-quarantine",
-            "checkpoint": f"{run}/cp-scoring", "predictions": f"{run}/predictions"}
+            "checkpoint": f"{run}/cp-scoring"}
 
 
 def start_scoring_run(spark: SparkSession, run: str, model_root: str, stream: DataFrame,
                       trigger: dict | None = None):
     """Start (without waiting) the scoring query whose outputs live under ``run``."""
     paths = scoring_paths(run)
-    return S.start_scoring(stream, model_root, paths["scored"], paths["quarantine"], paths["checkpoint"], trigger,
-                           paths["predictions"])
+    return S.start_scoring(stream, model_root, paths["scored"], paths["quarantine"], paths["checkpoint"], trigger)
 
 
 def run_scoring(spark: SparkSession, root: str, run: str, model_root: str, database: str,
                 stream: DataFrame | None = None, trigger: dict | None = None) -> dict[str, str]:
-    """Score the topic stream into ``run``; declares the predictions table over the scored rows."""
+    """Score the topic stream into ``run``; the predictions table over the scored rows exists from the start."""
     paths = scoring_paths(run)
     catalog.create_database(spark, database, f"{run}/db")
     table = f"{database}.predictions"
     stream = stream if stream is not None else stream_source(spark, root, "message_log")
+    catalog.create_table(spark, table, PREDICTIONS_TABLE, paths["scored"], {"recursiveFileLookup": "true"})
     I.run_to_end(start_scoring_run(spark, run, model_root, stream, trigger))
-    catalog.create_table(spark, table, PREDICTIONS_TABLE, paths["predictions"], {"recursiveFileLookup": "true"})
     spark.catalog.refreshTable(table)
     paths["table"] = table
     return paths

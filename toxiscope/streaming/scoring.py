@@ -4,10 +4,8 @@ The model is looked up once per micro-batch and loaded only when a newer
 version has been published, so all rows of a batch share one version and
 versions never go back.  Scored rows go to a keyed store holding partition,
 offset, record time, id, text, sentiment, prediction and model version.
-The predictions table's three columns are written first, to the batch's own
-subfolder of the table (overwritten when a failed batch runs again), then
-the keyed store; a re-run finds the records stored and keeps the table's
-batch folder as it is.
+The predictions table is declared over that store, so a row is written once
+and a batch that failed half-way adds only what the store lacks.
 """
 
 from __future__ import annotations
@@ -19,11 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from toxiscope.operators import messages as MS
 from toxiscope.operators import model as ML
-from toxiscope.sources.tables import is_directory
 from toxiscope.streaming.sinks import append_new, new_rows, store
 
-PREDICTION_COLUMNS = ("id", "text", "toxicity_prediction")
-
 
 def scored_rows(model, version: str, decoded: DataFrame) -> DataFrame:
     """Valid decoded records with the model's 0/1 prediction and the version used."""
@@ -36,13 +31,8 @@ def scored_rows(model, version: str, decoded: DataFrame) -> DataFrame:
 
 
 def start_scoring(stream: DataFrame, model_root: str, scored_path: str, quarantine_path: str,
-                  checkpoint: str, trigger: dict | None = None,
-                  predictions_path: str | None = None) -> StreamingQuery:
-    """Start scoring a record stream with the newest model published under ``model_root``.
-
-    With ``predictions_path`` each batch's (id, text, toxicity_prediction)
-    rows also go to ``<predictions_path>/batch-<id>``.
-    """
+                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start scoring a record stream with the newest model published under ``model_root``."""
     decoded = MS.decode(stream)
     cache: dict = {"version": None, "model": None}
 
@@ -55,17 +45,11 @@ def start_scoring(stream: DataFrame, model_root: str, scored_path: str, quaranti
             cache["model"] = ML.load_version(model_root, version)
             cache["version"] = version
         batch.persist(StorageLevel.MEMORY_AND_DISK)
-        fresh = new_rows(scored_rows(cache["model"], version, batch), scored_path)
-        fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if predictions_path:
-                folder = f"{predictions_path}/batch-{batch_id:012d}"
-                if not fresh.isEmpty() or not is_directory(spark, folder):
-                    fresh.select(*PREDICTION_COLUMNS).write.mode("overwrite").parquet(folder)
-            store(fresh, scored_path)
+            # Records that are stored already aren't scored again.
+            store(scored_rows(cache["model"], version, new_rows(batch, scored_path)), scored_path)
             append_new(MS.rejected(batch), quarantine_path)
         finally:
-            fresh.unpersist()
             batch.unpersist()
 
     trig = trigger or {"availableNow": True}
