@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from toxiscope.llm.decontamination import sliding_least
-from toxiscope.llm.places import CHECK_BITS, place as place_of, positions, whole_groups, with_places
+from toxiscope.llm.places import CHECK_BITS, place as place_of, whole_groups, with_places
 from toxiscope.llm.suffix_arrays import shared_with_previous, suffix_array
 from toxiscope.llm.text_blocks import BYTE_VALUES, SliceHashes, mix, text_blocks
 from toxiscope.session import shared_dir
