@@ -1,137 +1,25 @@
-"""Feature hashing that matches MLlib's ``HashingTF``.
-
-A term's bucket is the signed 32-bit MurmurHash3 (x86, 32-bit) of its UTF-8
-bytes with seed 42, reduced by non-negative remainder.  Spark's SQL
-``hash()`` treats trailing bytes differently, so it cannot stand in; this
-module hashes in the Python worker, batch by batch over Arrow, caching each
-distinct term of a batch once.
-"""
+"""Hashed term counts by MLlib's ``HashingTF``, unpacked into SQL columns."""
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The UDFs below run in Python workers; shipping this module's code with them
-# means workers need only NumPy and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SEED = 42
 DEFAULT_BUCKETS = 10_000
-_MASK = 0xFFFFFFFF
-_C1 = 0xCC9E2D51
-_C2 = 0x1B873593
-
-
-def _rotl(x: int, r: int) -> int:
-    return ((x << r) | (x >> (32 - r))) & _MASK
-
-
-def murmur3_32(data: bytes, seed: int = SEED) -> int:
-    """Signed MurmurHash3 x86 32-bit of ``data``."""
-    h = seed & _MASK
-    n = len(data)
-    full = n - n % 4
-    for i in range(0, full, 4):
-        k = int.from_bytes(data[i:i + 4], "little")
-        k = (k * _C1) & _MASK
-        k = _rotl(k, 15)
-        k = (k * _C2) & _MASK
-        h ^= k
-        h = _rotl(h, 13)
-        h = (h * 5 + 0xE6546B64) & _MASK
-    tail = data[full:]
-    if tail:
-        k = int.from_bytes(tail, "little")
-        k = (k * _C1) & _MASK
-        k = _rotl(k, 15)
-        k = (k * _C2) & _MASK
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-def bucket_of(term: str, num_buckets: int = DEFAULT_BUCKETS) -> int:
-    """Bucket of one term, as ``HashingTF`` places it."""
-    return murmur3_32(term.encode("utf-8")) % num_buckets
 
 
-def batch_bucket_counts(token_lists, num_buckets: int = DEFAULT_BUCKETS):
-    """Hashed term counts of a batch of token lists, vectorised with NumPy.
+def with_bucket_counts(df: DataFrame, tokens_col: str, num_buckets: int = DEFAULT_BUCKETS,
+                       out_col: str = "bucket_counts") -> DataFrame:
+    """Add ``array<struct<bucket, n>>``: the tokens counted per hashed bucket, sorted by bucket.
 
-    Each distinct token of the batch is hashed once; counting per row is a
-    single ``np.unique`` over ``row * B + bucket`` keys.  Returns two lists
-    aligned with the input: bucket arrays (ascending) and count arrays;
-    ``None`` where the input is ``None``.
+    NULL tokens count as none.  SQL functions cannot read a vector's fields, but its JSON
+    form shows them, so the counts leave the vector without passing through Python.
     """
-    n = len(token_lists)
-    present = np.array([t is not None for t in token_lists], dtype=bool)
-    lengths = np.array([len(t) if t is not None else 0 for t in token_lists], dtype=np.int64)
-    buckets_out: list = [None] * n
-    counts_out: list = [None] * n
-    empty = np.array([], dtype=np.int32)
-    total = int(lengths.sum())
-    if total == 0:
-        for i in np.flatnonzero(present):
-            buckets_out[i], counts_out[i] = empty, empty
-        return buckets_out, counts_out
-    flat = np.concatenate([np.asarray(t, dtype=object) for t in token_lists if t is not None and len(t)])
-    uniq, inverse = np.unique(flat, return_inverse=True)
-    hashed = np.fromiter((bucket_of(t, num_buckets) for t in uniq), dtype=np.int64, count=len(uniq))
-    rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
-    keys, counts = np.unique(rows * num_buckets + hashed[inverse], return_counts=True)
-    key_rows = keys // num_buckets
-    key_buckets = (keys % num_buckets).astype(np.int32)
-    bounds = np.searchsorted(key_rows, np.arange(n + 1, dtype=np.int64))
-    counts = counts.astype(np.int32)
-    for i in np.flatnonzero(present):
-        lo, hi = bounds[i], bounds[i + 1]
-        buckets_out[i], counts_out[i] = key_buckets[lo:hi], counts[lo:hi]
-    return buckets_out, counts_out
-
-
-def _bucket_counts_udf(num_buckets: int):
-    @F.pandas_udf("struct<buckets:array<int>,counts:array<int>>")
-    def bucket_counts(token_lists: pd.Series) -> pd.DataFrame:
-        buckets, counts = batch_bucket_counts(list(token_lists), num_buckets)
-        return pd.DataFrame({"buckets": buckets, "counts": counts})
-    return bucket_counts
-
-
-def _bucket_udf(num_buckets: int):
-    @F.pandas_udf("int")
-    def bucket(terms: pd.Series) -> pd.Series:
-        cache: dict[str, int] = {}
-        out = []
-        for t in terms:
-            if t is None:
-                out.append(None)
-                continue
-            b = cache.get(t)
-            if b is None:
-                b = bucket_of(t, num_buckets)
-                cache[t] = b
-            out.append(b)
-        return pd.Series(out, dtype="Int32")
-    return bucket
-
-
-def bucket_counts(token_array: Column, num_buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Per row, ``array<struct<bucket, n>>`` of hashed term counts sorted by bucket."""
-    packed = _bucket_counts_udf(num_buckets)(token_array)
-    return F.arrays_zip(packed["buckets"].alias("bucket"), packed["counts"].alias("n"))
-
-
-def term_bucket(term: Column, num_buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Bucket of each term in a string column."""
-    return _bucket_udf(num_buckets)(term)
+    terms = df.withColumn("_terms", F.coalesce(F.col(tokens_col), F.array().cast("array<string>")))
+    hashed = HashingTF(inputCol="_terms", outputCol="_vector", numFeatures=num_buckets).transform(terms)
+    vector = F.from_json(F.to_json(F.struct("_vector")), "_vector struct<indices:array<int>,values:array<double>>")
+    return (hashed.withColumn("_vector", vector["_vector"])
+            .withColumn(out_col, F.arrays_zip(F.col("_vector.indices").alias("bucket"),
+                                              F.col("_vector.values").cast("array<int>").alias("n")))
+            .drop("_vector", "_terms"))

@@ -68,8 +68,7 @@ def stop_words_sql_list() -> str:
 def remove_stop_words(token_array: Column, stop_words: list[str] | None = None) -> Column:
     """Drop tokens equal, ignoring case, to a stop word; keep order and empty tokens."""
     words = [w.lower() for w in (stop_words if stop_words is not None else default_stop_words())]
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(token_array, lambda t: ~F.array_contains(stop, F.lower(t)))
+    return F.filter(token_array, lambda t: ~F.lower(t).isin(words))
 
 
 def is_blank(text: Column) -> Column:

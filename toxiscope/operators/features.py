@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toxiscope.functions.hashing import DEFAULT_BUCKETS, bucket_counts, term_bucket
+from toxiscope.functions.hashing import DEFAULT_BUCKETS, with_bucket_counts
 from toxiscope.functions.text import remove_stop_words, tokens
 
 
@@ -28,11 +28,11 @@ def filtered_tokens(text: Column) -> Column:
 def hashed_term_counts(df: DataFrame, doc_col: str, text_col: str,
                        num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """One row per (document, bucket) holding at least one filtered token: n tokens."""
-    counted = (df.filter(F.col(text_col).isNotNull())
-               .select(F.col(doc_col),
-                       bucket_counts(filtered_tokens(F.col(text_col)), num_buckets).alias("_bc")))
-    return counted.select(F.col(doc_col), F.inline("_bc")).select(
-        F.col(doc_col), F.col("bucket").cast("int"), F.col("n").cast("int"))
+    tokenized = df.filter(F.col(text_col).isNotNull()).select(
+        F.col(doc_col), filtered_tokens(F.col(text_col)).alias("_tokens"))
+    counted = with_bucket_counts(tokenized, "_tokens", num_buckets)
+    # A plain inline would first filter on the counts, and so hash every text twice.
+    return counted.select(F.col(doc_col), F.inline_outer("bucket_counts")).filter(F.col("bucket").isNotNull())
 
 
 def document_frequencies(term_counts: DataFrame, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -51,11 +51,13 @@ def idf_weights(docs: DataFrame, text_col: str = "text",
     Each row is one document, repeats included.
     """
     texts = docs.filter(F.col(text_col).isNotNull()).withColumn("_doc", F.monotonically_increasing_id())
-    counts = hashed_term_counts(texts, "_doc", text_col, num_buckets)
-    m = texts.count()
-    freq = document_frequencies(counts, num_buckets)
-    return freq.select("bucket", "doc_freq",
-                       F.log(F.lit(float(m + 1)) / (F.col("doc_freq") + 1)).alias("idf"))
+    return idf_of_counts(hashed_term_counts(texts, "_doc", text_col, num_buckets), texts.count(), num_buckets)
+
+
+def idf_of_counts(term_counts: DataFrame, n_docs: int, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``idf_weights`` from the (doc, bucket, n) rows of ``n_docs`` documents."""
+    return document_frequencies(term_counts, num_buckets).select(
+        "bucket", "doc_freq", F.log(F.lit(float(n_docs + 1)) / (F.col("doc_freq") + 1)).alias("idf"))
 
 
 def tfidf(term_counts: DataFrame, idf: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ def hash_bucket_collisions(texts: DataFrame, text_col: str = "text",
     toks = (texts.filter(F.col(text_col).isNotNull())
             .select(F.explode(filtered_tokens(F.col(text_col))).alias("token"))
             .distinct())
-    hashed = toks.withColumn("bucket", term_bucket(F.col("token"), num_buckets))
+    hashed = with_bucket_counts(toks.withColumn("_tokens", F.array("token")), "_tokens", num_buckets) \
+        .select("token", F.col("bucket_counts")[0]["bucket"].alias("bucket"))
     grouped = hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_tokens"),
                                            F.array_sort(F.collect_list("token")).alias("tokens"))
     return grouped.filter(F.col("n_tokens") >= 2).select(

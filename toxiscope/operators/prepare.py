@@ -85,8 +85,7 @@ def holdout_split(corpus: DataFrame, k: int = DEFAULT_HOLDOUT,
     """
     rows = keep_labels(corpus, labels, label_col)
     test = first_n_per_group(rows, [label_col], order or corpus_order(), k)
-    train = rows.subtract(test)
-    return train, test
+    return except_rows(rows, test), test
 
 
 def seeded_order_key(seed: str) -> Column:
@@ -101,8 +100,7 @@ def seeded_holdout_split(corpus: DataFrame, k: int = DEFAULT_HOLDOUT, seed: str
     keyed = corpus.withColumn("_order_key", seeded_order_key(seed))
     rows = keep_labels(keyed, labels)
     test = first_n_per_group(rows, ["label"], [F.col("_order_key")], k).drop("_order_key")
-    train = keep_labels(corpus, labels).subtract(test)
-    return train, test
+    return except_rows(keep_labels(corpus, labels), test), test
 
 
 def tag_split(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -125,8 +123,13 @@ def from_table_rows(table: DataFrame) -> DataFrame:
 
 
 def except_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows of ``a`` equal to no row of ``b`` (whole rows, NULLs equal)."""
-    return a.subtract(b)
+    """Distinct rows of ``a`` equal to no row of ``b`` (whole rows, NULLs equal).
+
+    Copies are counted away before the rows of both sides meet, so a row loaded many
+    times is not a hot key.
+    """
+    sides = a.withColumn("_in_b", F.lit(False)).unionByName(b.withColumn("_in_b", F.lit(True)))
+    return sides.groupBy(*a.columns).agg(F.max("_in_b").alias("_in_b")).filter(~F.col("_in_b")).drop("_in_b")
 
 
 def preview(df: DataFrame, n: int = 10, order: Sequence[Column] | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ single task.  Both helpers here bound the rows any one task sorts.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from toxiscope.session import ensure_settings
 
-# Groups merged per level of the first-n reduction tree.
+# Buckets of input partitions whose first rows are merged before the last step of first-n.
 FAN_IN = 64
 # Largest rank table joined back by broadcast; larger ones use a shuffle join.
 BROADCAST_ROWS = 200_000
@@ -29,33 +28,23 @@ def first_n_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
                       n: int, rank_col: str | None = None, fan_in: int = FAN_IN) -> DataFrame:
     """Keep the first ``n`` rows of every group in ``order_cols`` order.
 
-    Planned as a reduction tree: each input partition first keeps at most n
-    rows per group (a map-side ``WindowGroupLimit``), then groups of at most
-    ``fan_in`` partial results are merged per level until one remains.  No
-    task ever sorts more than about ``fan_in * n`` rows of a group, however
-    skewed the groups are.  Rows tied on every order column are identical,
-    so which copy survives does not matter.
+    Every input partition keeps at most n rows per group (a map-side
+    ``WindowGroupLimit``).  These are merged in two steps: first in ``fan_in``
+    buckets of input partitions, then across the buckets, so one task of the last
+    step sorts at most ``fan_in * n`` rows of a group, however skewed the groups
+    are.  Rows tied on every order column are identical, so which copy survives
+    does not matter.
     """
     ensure_settings(df.sparkSession, n)
-    order = _cols(order_cols)
-    groups = _cols(group_cols)
-    parts = max(1, df.rdd.getNumPartitions())
-    cur = df
-    tmp = "_tree_rank"
-    level = parts
-    if level > fan_in:
-        cur = cur.withColumn("_tree_group", F.spark_partition_id())
-        while level > fan_in:
-            level = math.ceil(level / fan_in)
-            cur = cur.withColumn("_tree_group", F.col("_tree_group") % F.lit(level))
-            w = Window.partitionBy(*groups, F.col("_tree_group")).orderBy(*order)
-            cur = cur.withColumn(tmp, F.row_number().over(w)).filter(F.col(tmp) <= n).drop(tmp)
-        cur = cur.drop("_tree_group")
-    w = Window.partitionBy(*groups).orderBy(*order)
-    out = cur.withColumn(tmp, F.row_number().over(w)).filter(F.col(tmp) <= n)
-    if rank_col:
-        return out.withColumnRenamed(tmp, rank_col)
-    return out.drop(tmp)
+
+    def first(rows: DataFrame, keys: list[str]) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*_cols(order_cols))
+        return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n)
+
+    bucketed = df.withColumn("_bucket", F.spark_partition_id() % fan_in)
+    merged = first(bucketed, [*group_cols, "_bucket"]).drop("_rank", "_bucket")
+    out = first(merged, list(group_cols))
+    return out.withColumnRenamed("_rank", rank_col) if rank_col else out.drop("_rank")
 
 
 def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
@@ -63,7 +52,7 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     """Number every row 1, 2, ... within its group in ``order_cols`` order.
 
     A range-partitioned sort spreads even a single huge group over many
-    tasks.  Each task numbers its rows locally; a small table of per-task,
+    tasks; rows equal in every key are told apart by their position, so they spread too.  Each task numbers its rows locally; a small table of per-task,
     per-group counts gives every task its starting offset, and is joined back
     (broadcast when its size is checked to be small).  The sorted rows are
     checkpointed to the shared folder so both passes see the same numbering.
@@ -75,7 +64,8 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     order = _cols(order_cols)
     keys = _cols(groups) + order
     nparts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    positioned = (df.repartitionByRange(nparts, *keys)
+    positioned = (df.withColumn("_row", F.monotonically_increasing_id())
+                  .repartitionByRange(nparts, *keys, F.col("_row")).drop("_row")
                   .sortWithinPartitions(*keys)
                   .withColumn("_pid", F.spark_partition_id())
                   .withColumn("_pos", F.monotonically_increasing_id())

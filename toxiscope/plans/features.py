@@ -16,7 +16,7 @@ from toxiscope.operators import prepare as P
 from toxiscope.operators.features import filtered_tokens
 from toxiscope.plans.preparation import CORPUS_SQL, split_corpus
 from toxiscope.plans.profiles import tokens_sql
-from toxiscope.session import ensure_settings
+from toxiscope.session import ensure_settings, shared_dir
 from toxiscope.sources.tables import annotated, polarity
 
 TOKENS_SQL = f"SELECT _c0, {tokens_sql('tweet')} AS tokens FROM annotated WHERE tweet IS NOT NULL"
@@ -66,11 +66,15 @@ def idf_weights(spark: SparkSession, root: str, cap: int = P.DEFAULT_CAP,
 
 
 def tfidf_vectors(spark: SparkSession, root: str, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """TF-IDF weights of every annotated post, IDF fitted on the same posts."""
+    """TF-IDF weights of every annotated post, IDF fitted on the same posts.
+
+    The term counts are checkpointed to the shared folder, so each text is hashed once.
+    """
     ensure_settings(spark)
+    shared_dir(spark)
     a = annotated(spark, root)
-    counts = X.hashed_term_counts(a, "_c0", "tweet", num_buckets)
-    idf = X.idf_weights(a.select(F.col("tweet").alias("text")), "text", num_buckets)
+    counts = X.hashed_term_counts(a, "_c0", "tweet", num_buckets).checkpoint()
+    idf = X.idf_of_counts(counts, a.filter(F.col("tweet").isNotNull()).count(), num_buckets)
     return X.tfidf(counts, idf).select("_c0", "bucket", "n", "weight")
 
 

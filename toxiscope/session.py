@@ -26,6 +26,8 @@ def build_session(app_name: str = "toxiscope", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.optimizer.windowGroupLimitThreshold": str(WINDOW_GROUP_LIMIT),
         "spark.ui.enabled": "false",
+        # Checkpoint files go once no DataFrame refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     settings.update(conf or {})
     for key, value in settings.items():

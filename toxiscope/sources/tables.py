@@ -12,27 +12,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input has fewer splits.
-
-    A small table stored as one Parquet row group is one split, so its
-    per-row work (tokenising, hashing, JSON parsing, scoring) would run in a
-    single task.  Large inputs already have more splits than cores and are
-    returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, root: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read a source table with its declared schema (no inference).
 
     Reading with an explicit schema keeps column pruning and filter pushdown
-    intact and fails fast when a column changes type.
+    intact and fails fast when a column changes type.  ``partitions`` deals the rows
+    over that many partitions, for costly work on a table stored in few splits.
     """
-    return spread(spark.read.schema(SOURCES[name]).parquet(table_path(root, name)))
+    rows = spark.read.schema(SOURCES[name]).parquet(table_path(root, name))
+    return rows.repartition(partitions) if partitions else rows
 
 
 def annotated(spark: SparkSession, root: str) -> DataFrame:
