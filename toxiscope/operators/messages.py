@@ -76,30 +76,31 @@ def drop_retries(log: DataFrame, window_seconds: int = 10) -> DataFrame:
 
     A record is a retry when an earlier-offset record of its partition has
     the same non-NULL value and a timestamp at most ``window_seconds`` away.
-    Rows are grouped by (partition, value, time block); each block also sees
-    the neighbours' rows within the window as context, so no group spans
-    more than one block of time and no pairs are formed: one range window per
-    group finds the smallest offset within the time window, and a record is
-    kept when that offset is its own.  Records with a NULL value each form a
-    group of their own and are always kept.
+    Only the first offset of a (partition, value, timestamp) can be kept, so copies are
+    first reduced to it.  Time is then cut into blocks as long as the whole window: a
+    record's window ends in one block and begins in the same or the one before, so the
+    smallest offset in it comes from one running minimum forwards and one backwards.
+    The work is linear in a value's copies, and no task holds more than one block of them.
     """
     w_us = int(window_seconds * 1_000_000)
-    block_us = max(w_us, 1_000_000) * 60
-    recs = distinct_records(log).withColumn("_t", F.unix_micros("timestamp"))
-    block = F.when(F.col("value").isNull(), -1 - F.col("offset")).otherwise(F.floor(F.col("_t") / block_us))
-    keyed = recs.withColumn("_b", block)
-    start = F.col("_b") * block_us
-    has_value = F.col("value").isNotNull()
-    own = keyed.withColumn("_own", F.lit(True))
-    before = keyed.filter(has_value & (F.col("_t") + w_us >= start + block_us)) \
-        .withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
-    after = keyed.filter(has_value & (F.col("_t") - w_us < start)) \
-        .withColumn("_b", F.col("_b") - 1).withColumn("_own", F.lit(False))
-    rows = own.unionByName(before).unionByName(after)
-    w = Window.partitionBy("partition", "value", "_b").orderBy("_t").rangeBetween(-w_us, w_us)
-    flagged = rows.withColumn("_min_offset", F.min("offset").over(w))
-    kept = flagged.filter(F.col("_own") & (F.col("_min_offset") >= F.col("offset")))
-    return kept.select(*log.columns)
+    recs = distinct_records(log)
+    firsts = recs.filter(F.col("value").isNotNull()) \
+        .groupBy("partition", "value", F.unix_micros("timestamp").alias("t")).agg(F.min("offset").alias("offset"))
+    # Per record: itself (0), the start of its window (1) and the end of its window (2).
+    marks = firsts.select("partition", "value", "offset", F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), (F.col("t") + shift).alias("at"))
+        for kind, shift in ((0, 0), (1, -w_us), (2, w_us))]))) \
+        .withColumn("block", F.floor(F.col("at") / max(2 * w_us, 1)))
+    own = F.when(F.col("kind") == 0, F.col("offset"))
+    blocks = Window.partitionBy("partition", "value", "block").rowsBetween(Window.unboundedPreceding, 0)
+    reached = marks.select(
+        "partition", "offset", "kind",
+        F.when(F.col("kind") == 1, F.min(own).over(blocks.orderBy(F.col("at").desc(), "kind")))
+        .when(F.col("kind") == 2, F.min(own).over(blocks.orderBy("at", "kind"))).alias("earliest"))
+    kept = reached.filter("kind > 0").groupBy("partition", "offset").agg(F.min("earliest").alias("earliest")) \
+        .filter("earliest >= offset")
+    sent = recs.filter(F.col("value").isNotNull()).join(kept, ["partition", "offset"], "left_semi")
+    return sent.select(*log.columns).unionByName(recs.filter(F.col("value").isNull()).select(*log.columns))
 
 
 def late_records(log: DataFrame, threshold_seconds: float = 60) -> DataFrame:

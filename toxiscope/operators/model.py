@@ -46,7 +46,7 @@ def split_rejects(df: DataFrame, text_col: str = "text") -> tuple[DataFrame, Dat
 
 
 # Training rows per partition: each optimiser iteration is one pass with a
-# task per partition, so partitions are sized by data volume, not core count.
+# task per partition, so small data gets few partitions and large data a few per core.
 ROWS_PER_PARTITION = 5_000
 
 
@@ -55,7 +55,8 @@ def fit_pipeline(train: DataFrame, text_col: str = "text", label_col: str = "lab
     """Fit on rows with text.  The training frame is persisted for the optimiser's passes."""
     rows = train.filter(F.col(text_col).isNotNull()).withColumn(label_col, F.col(label_col).cast("double"))
     n = rows.count()
-    rows = rows.repartition(max(1, -(-n // ROWS_PER_PARTITION)))
+    most = 4 * train.sparkSession.sparkContext.defaultParallelism
+    rows = rows.repartition(min(most, max(1, -(-n // ROWS_PER_PARTITION))))
     rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return build_pipeline(text_col, label_col, num_features, **lr_params).fit(rows)
@@ -98,13 +99,23 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def save_version(model: PipelineModel, model_root: str) -> str:
-    """Save to a new version folder, then publish it with a marker; returns the version name."""
-    spark = SparkSession.getActiveSession()
+def write_version(model: PipelineModel, model_root: str) -> str:
+    """Save to a new version folder that readers don't see yet; returns the version name."""
     version = f"v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
     model.write().overwrite().save(f"{model_root.rstrip('/')}/versions/{version}")
-    fs, marker = _fs(spark, f"{model_root.rstrip('/')}/published/{version}")
+    return version
+
+
+def publish_version(model_root: str, version: str) -> None:
+    """Show a written version to readers by its marker."""
+    fs, marker = _fs(SparkSession.getActiveSession(), f"{model_root.rstrip('/')}/published/{version}")
     fs.create(marker, False).close()
+
+
+def save_version(model: PipelineModel, model_root: str) -> str:
+    """Write a new version and publish it; returns the version name."""
+    version = write_version(model, model_root)
+    publish_version(model_root, version)
     return version
 
 
@@ -113,18 +124,21 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    """Load a saved pipeline from storage."""
-    return PipelineModel.load(path)
+def load_model(path: str, session: SparkSession | None = None) -> PipelineModel:
+    """Load a saved pipeline from storage, in the active session or the given one."""
+    reader = PipelineModel.read()
+    return (reader.session(session) if session else reader).load(path)
+
+
+def published_versions(spark: SparkSession, model_root: str) -> list[str]:
+    """The published versions under ``model_root``, oldest first."""
+    fs, folder = _fs(spark, f"{model_root.rstrip('/')}/published")
+    return sorted(st.getPath().getName() for st in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
 def latest_version(spark: SparkSession, model_root: str) -> str | None:
     """The newest published version under ``model_root``, or None."""
-    fs, folder = _fs(spark, f"{model_root.rstrip('/')}/published")
-    if not fs.exists(folder):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(folder))
-    return names[-1] if names else None
+    return max(published_versions(spark, model_root), default=None)
 
 
 def load_version(model_root: str, version: str) -> PipelineModel:

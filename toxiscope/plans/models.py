@@ -5,116 +5,139 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from toxiscope.operators import metrics as M
 from toxiscope.operators import model as ML
 from toxiscope.operators import prepare as P
 from toxiscope.plans.messages import ingested
-from toxiscope.plans.preparation import write_splits
-from toxiscope.session import ensure_settings, new_run_dir, shared_dir
-from toxiscope.sources.tables import published_corpus
-
-
-def effective_holdout(spark: SparkSession, corpus_path: str, k: int) -> int:
-    """``k`` when it leaves rows of every label in train, else 30% of the smallest label."""
-    counts = spark.read.parquet(corpus_path).groupBy("label").count().collect()
-    smallest = min((r["count"] for r in counts), default=0)
-    if k < smallest:
-        return k
-    return max(1, int(smallest * 0.3))
-
-
-def prepare_for_training(spark: SparkSession, root: str, cap: int = P.DEFAULT_CAP,
-                         k: int = P.DEFAULT_HOLDOUT, out_dir: str | None = None) -> dict[str, str]:
-    """Write corpus, train and test with a hold-out that keeps both labels in train."""
-    out_dir = out_dir or new_run_dir(spark, "training-data")
-    corpus = P.build_corpus(*_sources(spark, root), cap)
-    corpus_path = f"{out_dir}/corpus"
-    corpus.write.mode("overwrite").parquet(corpus_path)
-    k = effective_holdout(spark, corpus_path, k)
-    return write_splits(spark, corpus_path, out_dir, k)
-
-
-def _sources(spark, root):
-    from toxiscope.sources.tables import annotated, polarity
-    ensure_settings(spark)
-    return annotated(spark, root), polarity(spark, root)
+from toxiscope.plans.preparation import split_corpus, write_training_data
+from toxiscope.session import new_run_dir, shared_dir
+from toxiscope.sources.tables import polarity, published_corpus
 
 
 def train_model(spark: SparkSession, train_path: str, test_path: str, model_root: str,
-                rejects_path: str | None = None) -> tuple[str, DataFrame, float]:
-    """Fit on train, publish a new model version, score test once and compute its AUC.
-
-    Rows with NULL text go to ``rejects_path``.  The scored test rows are
-    written next to the model (``scores/<version>``) and the AUC is computed
-    from that file, so the model runs once over the test set.  Returns
-    (version, scored test rows, auc).
+                rejects_path: str | None = None, holdout: int | None = None) -> tuple[str, DataFrame, float]:
+    """Fit on train, score test once, compute its AUC and publish the model as a new version.
+
+    Rows with NULL text go to ``rejects_path``.  Fails, saving no model, if a label has no
+    train rows with text.  The scored test rows are written next to the model
+    (``scores/<version>``), and so is a record of the AUC, the datasets and the ``holdout``
+    they were split with (``records/<version>``); readers see the version only after both.
+    Returns (version, scored test rows, auc).
     """
     train = spark.read.parquet(train_path)
     test = spark.read.parquet(test_path)
     if rejects_path:
         bad = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
         bad.filter(F.col("text").isNull()).write.mode("overwrite").parquet(rejects_path)
-    labels = {r.label for r in train.filter(F.col("text").isNotNull()).select("label").distinct().collect()}
-    if not {0, 1} <= labels:
-        raise ValueError(f"train rows with text have only the labels {sorted(labels)}; hold out fewer rows")
+    _require_both_labels(train)
     model = ML.fit_pipeline(train)
-    version = ML.save_version(model, model_root)
-    scores_path = f"{model_root.rstrip('/')}/scores/{version}"
-    ML.score(ML.load_version(model_root, version), test).write.mode("overwrite").parquet(scores_path)
-    scored = spark.read.parquet(scores_path)
+    root = model_root.rstrip("/")
+    version = ML.write_version(model, root)
+    ML.score(ML.load_version(root, version), test).write.mode("overwrite").parquet(f"{root}/scores/{version}")
+    scored = spark.read.parquet(f"{root}/scores/{version}")
     auc = M.roc_auc_exact(scored, "probability", "label").first().auc
-    spark.createDataFrame([(version, float(auc))], "version string, auc double") \
-        .write.mode("overwrite").parquet(f"{model_root.rstrip('/')}/metrics/{version}")
+    spark.createDataFrame([(version, float(auc), train_path, test_path, holdout)],
+                          "version string, auc double, train string, test string, holdout int") \
+        .write.mode("overwrite").parquet(f"{root}/records/{version}")
+    ML.publish_version(root, version)
     return version, scored, auc
 
 
+def _require_both_labels(train: DataFrame) -> None:
+    labels = {r.label for r in train.filter(F.col("text").isNotNull()).select("label").distinct().collect()}
+    if not {0, 1} <= labels:
+        raise ValueError(f"train rows with text have only the labels {sorted(labels)}; hold out fewer rows")
+
+
 def model_store(spark: SparkSession, root: str) -> str:
     """The model store of a data set: a stable folder under the shared folder, keyed by ``root``."""
     key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/models/{key}"
 
 
-def trained(spark: SparkSession, root: str) -> tuple[str, str, dict[str, str]]:
-    """Prepare data, train and publish a new model version; returns (model root, version, paths)."""
-    store = model_store(spark, root)
-    run = new_run_dir(spark, "training")
-    paths = prepare_for_training(spark, root, out_dir=f"{run}/data")
-    model_root = f"{store}/model"
-    version, _, _ = train_model(spark, paths["train"], paths["test"], model_root, f"{run}/rejects")
-    _write_paths(spark, store, version, paths)
-    return model_root, version, paths
+def version_record(spark: SparkSession, model_root: str, version: str) -> Row:
+    """AUC, dataset paths and hold-out of a version that ``train_model`` published."""
+    return spark.read.parquet(f"{model_root.rstrip('/')}/records/{version}").first()
+
+
+def trained(spark: SparkSession, root: str, k: int = P.DEFAULT_HOLDOUT) -> tuple[str, Row]:
+    """Prepare data with hold-out ``k``, train and publish a new version; returns (model root, its record)."""
+    run, model_root = new_run_dir(spark, "training"), model_store(spark, root)
+    paths = write_training_data(spark, root, f"{run}/data", k=k)
+    version, _, _ = train_model(spark, paths["train"], paths["test"], model_root, f"{run}/rejects", k)
+    return model_root, version_record(spark, model_root, version)
 
 
-def saved(spark: SparkSession, root: str) -> tuple[str, str, dict[str, str]]:
-    """The latest saved model of the data set and its datasets; trains one only if none exists."""
-    store = model_store(spark, root)
-    version = ML.latest_version(spark, f"{store}/model")
-    if version is None:
-        return trained(spark, root)
-    row = spark.read.parquet(f"{store}/datasets/{version}").first()
-    return f"{store}/model", version, {"corpus": row.corpus, "train": row.train, "test": row.test}
+def saved(spark: SparkSession, root: str, k: int = P.DEFAULT_HOLDOUT) -> tuple[str, Row]:
+    """The data set's latest model version; trains one with hold-out ``k`` only if none exists."""
+    model_root = model_store(spark, root)
+    version = ML.latest_version(spark, model_root)
+    return trained(spark, root, k) if version is None else (model_root, version_record(spark, model_root, version))
 
 
-def _write_paths(spark: SparkSession, store: str, version: str, paths: dict[str, str]) -> None:
-    spark.createDataFrame([(paths["corpus"], paths["train"], paths["test"])],
-                          "corpus string, train string, test string") \
-        .write.mode("overwrite").parquet(f"{store}/datasets/{version}")
+def saved_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The data set's latest model, loaded from storage."""
+    model_root, record = saved(spark, root)
+    return ML.load_version(model_root, record.version)
 
 
-def train_toxicity_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the classifier on train, score test (id, label, text, probability, prediction)."""
-    model_root, version, _ = trained(spark, root)
-    return spark.read.parquet(f"{model_root}/scores/{version}").select(
+def train_toxicity_model(spark: SparkSession, root: str, k: int = P.DEFAULT_HOLDOUT) -> DataFrame:
+    """Fit the classifier on train, score test (id, label, text, probability, prediction).
+
+    ``k`` rows per label are held out as given; a small corpus needs a smaller one.
+    """
+    model_root, record = trained(spark, root, k)
+    return spark.read.parquet(f"{model_root}/scores/{record.version}").select(
         "id", "label", "text", "probability", "prediction")
 
 
-def fit_logistic_regression(spark: SparkSession, root: str) -> DataFrame:
+def fit_logistic_regression(spark: SparkSession, root: str, k: int = P.DEFAULT_HOLDOUT) -> DataFrame:
     """Fit on the train split; coefficient per feature bucket and the intercept (bucket -1)."""
-    paths = prepare_for_training(spark, root)
-    return ML.coefficients(ML.fit_pipeline(spark.read.parquet(paths["train"])))
+    paths = write_training_data(spark, root, new_run_dir(spark, "training-data"), k=k)
+    train = spark.read.parquet(paths["train"])
+    _require_both_labels(train)
+    return ML.coefficients(ML.fit_pipeline(train))
+
+
+def retrain_with_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain on the train rows plus the labelled messages received since, and compare on the test rows.
+
+    A message adds a row per distinct (text, sentiment) that train doesn't have yet; texts of
+    the test split are left out.  The retrained model becomes the newest version and the
+    current one stays.
+    """
+    model_root, current = saved(spark, root)
+    train, test = spark.read.parquet(current.train), spark.read.parquet(current.test)
+    labelled = ingested(spark, root).filter(F.col("sentiment").isin(0, 1)) \
+        .select(F.col("sentiment").alias("label"), "text").distinct()
+    added = labelled.join(train.select("label", "text").distinct(), ["label", "text"], "left_anti") \
+        .join(test.select("text").distinct(), "text", "left_anti")
+    run = new_run_dir(spark, "retraining")
+    train.unionByName(added, allowMissingColumns=True).write.parquet(f"{run}/train")
+    version, _, _ = train_model(spark, f"{run}/train", current.test, model_root, holdout=current.holdout)
+    n_test = test.filter(F.col("text").isNotNull()).count()
+    rows = []
+    for name, record in (("current", current), ("retrained", version_record(spark, model_root, version))):
+        n_train = spark.read.parquet(record.train).filter(F.col("text").isNotNull()).count()
+        rows.append((name, record.holdout, n_train, n_test, record.auc))
+    return spark.createDataFrame(rows, "model string, holdout int, n_train bigint, n_test bigint, auc double")
+
+
+def version_report(spark: SparkSession, model_root: str, test: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per published version: its AUC on ``test`` and the number of ``scored`` rows it produced.
+
+    There are few versions, and each scores the test rows once.
+    """
+    aucs = []
+    for version in ML.published_versions(spark, model_root):
+        probabilities = ML.score(ML.load_version(model_root, version), test)
+        aucs.append((version, M.roc_auc_exact(probabilities, "probability", "label").first().auc))
+    counts = scored.groupBy("model_version").agg(F.count(F.lit(1)).alias("n"))
+    return spark.createDataFrame(aucs, "model_version string, auc double").join(counts, "model_version", "left") \
+        .select("model_version", "auc", F.coalesce("n", F.lit(0)).cast("long").alias("n_scored"))
 
 
 def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
@@ -133,21 +156,21 @@ def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
 def evaluate_saved_model(spark: SparkSession, root: str, cap: int = P.DEFAULT_CAP,
                          k: int = P.DEFAULT_HOLDOUT) -> DataFrame:
     """Reload the saved classifier from storage and evaluate it on the test split (cap, k)."""
-    from toxiscope.plans.preparation import split_corpus
-    model_root, version, _ = saved(spark, root)
-    model = ML.load_model(f"{model_root}/versions/{version}")
+    model = saved_model(spark, root)
     _, _, test = split_corpus(spark, root, cap, k)
     return evaluate(model, test)
 
 
-def save_reload_model(spark: SparkSession, root: str) -> DataFrame:
-    """Probabilities of the fitted model and of the same model saved and loaded back."""
+def save_reload_model(spark: SparkSession, root: str, k: int = P.DEFAULT_HOLDOUT) -> DataFrame:
+    """Probabilities of the fitted model and of the same model saved and loaded back in a fresh session."""
     run = new_run_dir(spark, "save-reload")
-    paths = prepare_for_training(spark, root, out_dir=f"{run}/data")
-    fitted = ML.fit_pipeline(spark.read.parquet(paths["train"]))
+    paths = write_training_data(spark, root, f"{run}/data", k=k)
+    train = spark.read.parquet(paths["train"])
+    _require_both_labels(train)
+    fitted = ML.fit_pipeline(train)
     ML.save_model(fitted, f"{run}/model")
     ML.save_model(fitted, f"{run}/model")
-    loaded = ML.load_model(f"{run}/model")
+    loaded = ML.load_model(f"{run}/model", spark.newSession())
     test = spark.read.parquet(paths["test"])
     first = ML.score(fitted, test).withColumnRenamed("probability", "probability_fitted").drop("prediction")
     both = ML.score(loaded, first).withColumnRenamed("probability", "probability_loaded")
@@ -156,17 +179,26 @@ def save_reload_model(spark: SparkSession, root: str) -> DataFrame:
 
 def score_table(spark: SparkSession, root: str) -> DataFrame:
     """Score every published-table row with text using the saved classifier."""
-    model_root, version, _ = saved(spark, root)
-    model = ML.load_version(model_root, version)
+    model = saved_model(spark, root)
     table = published_corpus(spark, root)
     return ML.score(model, table, "tweet").select("_c0", "sentiment", "tweet", "probability", "prediction")
 
 
 def score_message_log_batch(spark: SparkSession, root: str) -> DataFrame:
     """Score every valid landed message in one batch (the streaming scorer's back-fill)."""
-    model_root, version, _ = saved(spark, root)
-    model = ML.load_version(model_root, version)
+    model = saved_model(spark, root)
     rows = ingested(spark, root).select("partition", "offset", "id", "text", "sentiment")
     scored = ML.score(model, rows)
     return scored.select("partition", "offset", "id", "text", "sentiment", "probability",
                          F.col("prediction").cast("int").alias("prediction"))
+
+
+def false_alarms_by_author_group(spark: SparkSession, root: str) -> DataFrame:
+    """How often the classifier flags positive posts as toxic, per country and age band of the authors."""
+    posts = polarity(spark, root).filter((F.col("sentiment") == "positive") & F.col("text").isNotNull()) \
+        .select("textID", "text", "country", "age_of_user").dropDuplicates(["textID"])
+    groups = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in ("country", "age_of_user")])
+    return ML.score(saved_model(spark, root), posts).select("prediction", F.inline(groups)) \
+        .groupBy("attribute", "value") \
+        .agg(F.count(F.lit(1)).alias("n_posts"), F.sum("prediction").cast("long").alias("n_flagged")) \
+        .withColumn("flagged_share", F.col("n_flagged") / F.col("n_posts"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from toxiscope.operators import corpus_table as CT
 from toxiscope.operators import model as ML
 from toxiscope.operators import prepare as P
+from toxiscope.plans.models import evaluate, train_model
+from toxiscope.plans.preparation import class_balance_report, write_training_data
 from toxiscope.schemas import CORPUS
 from toxiscope.session import ensure_settings, new_run_dir
 from toxiscope.sources.csv import csv_scan, csv_sink
@@ -25,39 +27,25 @@ def corpus_csv_roundtrip(spark: SparkSession, root: str, cap: int = P.DEFAULT_CA
 
 
 def end_to_end(spark: SparkSession, root: str, out_dir: str, database: str,
-               cap: int = P.DEFAULT_CAP, k: int = P.DEFAULT_HOLDOUT, adjust_holdout: bool = False) -> DataFrame:
-    """Prepare, train, evaluate the saved model and publish the corpus, in that order.
+               cap: int = P.DEFAULT_CAP, k: int = P.DEFAULT_HOLDOUT) -> DataFrame:
+    """Prepare, train, evaluate the saved model and append the corpus to the published table, in that order.
 
     Each stage writes under ``out_dir`` before the next starts, so a failure
-    raises and leaves earlier outputs readable.  Returns the evaluation row.
-    With ``adjust_holdout`` a hold-out too large for the data is reduced to
-    30% of the smallest label so both labels stay in train.
+    raises and leaves earlier outputs readable.  The corpus table in ``database`` is
+    created if absent.  Returns the evaluation row.
     """
-    from toxiscope.plans.models import evaluate, prepare_for_training, train_model
-    from toxiscope.plans.preparation import class_balance_report, write_training_data
     ensure_settings(spark, max(cap, k))
-    if adjust_holdout:
-        paths = prepare_for_training(spark, root, cap, k, out_dir=f"{out_dir}/data")
-    else:
-        paths = write_training_data(spark, root, f"{out_dir}/data", cap, k)
+    paths = write_training_data(spark, root, f"{out_dir}/data", cap, k)
     class_balance_report(spark, root, cap, k).write.mode("overwrite").parquet(f"{out_dir}/balance")
     model_root = f"{out_dir}/model"
-    version, _, _ = train_model(spark, paths["train"], paths["test"], model_root, f"{out_dir}/rejects")
-    model = ML.load_model(f"{model_root}/versions/{version}")
-    result = evaluate(model, spark.read.parquet(paths["test"]))
+    version, _, _ = train_model(spark, paths["train"], paths["test"], model_root, f"{out_dir}/rejects", k)
+    result = evaluate(ML.load_version(model_root, version), spark.read.parquet(paths["test"]))
     result.write.mode("overwrite").parquet(f"{out_dir}/evaluation/{version}")
     table = CT.ensure_corpus_table(spark, database, db_location=f"{out_dir}/warehouse")
     CT.publish_corpus(spark, spark.read.parquet(paths["corpus"]), table)
     return spark.read.parquet(f"{out_dir}/evaluation/{version}")
 
 
-def end_to_end_training_run(spark: SparkSession, root: str) -> DataFrame:
-    """The whole training run on the sources under ``root``; returns the evaluation row."""
-    run = new_run_dir(spark, "training-run")
-    database = "toxiscope_" + run.rsplit("-", 1)[-1]
-    return end_to_end(spark, root, run, database, adjust_holdout=True)
-
-
 # Text-length buckets of the dashboard histogram, in code points.
 LENGTH_BUCKETS = (0, 20, 50, 100, 200, 500, 1000)
 

@@ -9,12 +9,17 @@ continuously running deployment.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toxiscope.functions.messages import parse, send_time
+from toxiscope.plans.messages import replay_test_messages
 from toxiscope.schemas import INGESTED, MESSAGE_LOG, PREDICTIONS_TABLE
 from toxiscope.session import ensure_settings, new_run_dir
 from toxiscope.sources import catalog
+from toxiscope.sources.messages import message_source
 from toxiscope.sources.tables import stream_source
 from toxiscope.streaming import ingest as I
 from toxiscope.streaming import scoring as S
@@ -125,7 +130,7 @@ def scored_stream_run(spark: SparkSession, root: str, name: str) -> tuple[str, d
     from toxiscope.plans.models import saved
     ensure_settings(spark)
     run = new_run_dir(spark, name)
-    model_root, _, _ = saved(spark, root)
+    model_root, _ = saved(spark, root)
     database = "toxiscope_" + run.rsplit("-", 1)[-1]
     return run, run_scoring(spark, root, run, model_root, database)
 
@@ -147,7 +152,10 @@ def predictions_table_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_prediction_rate_per_window(spark: SparkSession, root: str) -> DataFrame:
-    """Share of messages flagged toxic per ten-minute window of record time, on the stream."""
+    """Share of messages flagged toxic per ten-minute window of record time, on the stream.
+
+    The result is stored as the table ``prediction_rate`` beside the predictions table.
+    """
     run, paths = scored_stream_run(spark, root, "flag-rate")
     rows = spark.readStream.schema(SCORED_SCHEMA).parquet(paths["scored"])
     q = W.start_aggregate(rows, W.window_keys("record_time", "10 minutes"),
@@ -156,8 +164,42 @@ def stream_prediction_rate_per_window(spark: SparkSession, root: str) -> DataFra
                           f"{run}/rates", f"{run}/cp-rates")
     I.run_to_end(q)
     out = W.flatten_window(W.current_result(spark, f"{run}/rates", ["w"]))
-    return out.select("window_start", "window_end", "n_scored", "n_flagged",
-                      (F.col("n_flagged") / F.col("n_scored")).alias("flagged_share"))
+    rates = out.select("window_start", "window_end", "n_scored", "n_flagged",
+                       (F.col("n_flagged") / F.col("n_scored")).alias("flagged_share"))
+    table = paths["table"].rsplit(".", 1)[0] + ".prediction_rate"
+    catalog.create_table(spark, table, rates.schema)
+    catalog.table_append(spark, rates, table)
+    return catalog.table_scan(spark, table)
+
+
+def predictions_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Stored predictions per hour of record time and class; a class without any in an hour counts 0."""
+    _, paths = scored_stream_run(spark, root, "hourly-predictions")
+    stored = spark.read.schema(SCORED_SCHEMA).parquet(paths["scored"])
+    hours = stored.groupBy(F.date_trunc("hour", "record_time").alias("hour_start")).agg(
+        *[F.count_if(F.col("toxicity_prediction") == c).alias(f"n{c}") for c in (0, 1)])
+    return hours.select("hour_start", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("toxicity_prediction"), F.col(f"n{c}").alias("n")) for c in (0, 1)])))
+
+
+def live_scoring_run(spark: SparkSession, root: str, ticks: int | None = None, seed: str = "1",
+                     start: dt.datetime = dt.datetime(2026, 3, 9)) -> DataFrame:
+    """Replay the test split as messages onto a topic of files and score them from there as a stream.
+
+    A message's record carries its tick as offset and its send time as timestamp.
+    """
+    from toxiscope.plans.models import saved
+    run = new_run_dir(spark, "live")
+    sent = replay_test_messages(spark, root, ticks, seed, start, f"{run}/replay")
+    topic = sent.select(F.col("tick").alias("offset"), F.lit(0).alias("partition"), F.lit("messages").alias("topic"),
+                        send_time(parse(F.col("value"))).alias("timestamp"),
+                        F.lit(None).cast("string").alias("key"), "value")
+    topic.write.parquet(f"{run}/topic")
+    model_root, _ = saved(spark, root)
+    stream = message_source(spark, "parquet", {"path": f"{run}/topic"})
+    paths = run_scoring(spark, root, run, model_root, "toxiscope_" + run.rsplit("-", 1)[-1], stream)
+    return spark.read.schema(SCORED_SCHEMA).parquet(paths["scored"]).select(
+        F.col("record_time").alias("sent_at"), "id", "text", "sentiment", "toxicity_prediction")
 
 
 def online_accuracy_per_window(spark: SparkSession, root: str) -> DataFrame:

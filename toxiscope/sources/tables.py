@@ -47,16 +47,26 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
-def stream_source(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it doesn't exist."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+# Files a stream takes per micro-batch unless told otherwise, so that a backlog is not one batch.
+FILES_PER_TRIGGER = 1_000
+
+
+def stream_source(spark: SparkSession, root: str, name: str,
+                  max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Read a source table as a stream of its files, with the declared schema.
 
     A table stored as a folder is streamed as such; a table stored as one
     file is streamed from its parent folder, filtered to that file's name.
     New files landing later are picked up by the running stream.
     """
-    reader = spark.readStream.schema(SOURCES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(SOURCES[name]).option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(root, name)
     if is_directory(spark, path):
         return reader.parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from toxiscope.sources.tables import is_directory
+from toxiscope.sources.tables import folder_names, is_directory
 
 KEYS = ("partition", "offset")
 # Offsets per key folder of a topic partition.
@@ -29,12 +29,17 @@ def _block(offset) -> F.Column:
 def key_folders(spark: SparkSession, path: str, rows: DataFrame) -> list[str]:
     """Existing key folders under ``path`` that the rows' keys fall in.
 
-    The list is one entry per (topic partition, offset block) present in the
-    batch, a size set by the topic's partition count and the batch size.
+    Each topic partition's folder is listed once.  The result has one entry per (topic
+    partition, offset block) in the batch, a size set by the topic and the intake bound.
     """
-    touched = rows.select("partition", _block(F.col("offset")).alias("b")).distinct().collect()
-    folders = [f"{path}/partition={r['partition']}/_block={r['b']}" for r in touched]
-    return [f for f in folders if is_directory(spark, f)]
+    touched = {(r["partition"], r["b"]) for r in
+               rows.select("partition", _block(F.col("offset")).alias("b")).distinct().collect()}
+    found = []
+    for partition in {p for p, _ in touched}:
+        folder = f"{path}/partition={partition}"
+        blocks = set(folder_names(spark, folder))
+        found += [f"{folder}/_block={b}" for p, b in touched if p == partition and f"_block={b}" in blocks]
+    return found
 
 
 def stored_keys(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame | None:
