@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 from pyspark.ml.feature import HashingTF, IDF, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same, rows_of
 from toxiscope.functions.text import ENGLISH_STOP_WORDS
 from toxiscope.operators import metrics as M
+from toxiscope.operators.features import filtered_tokens
 from toxiscope.plans import features as fe
 from toxiscope.plans import metrics as me
 from toxiscope.sources.tables import annotated
@@ -57,24 +59,37 @@ def _idf(spark, a):
     return idf_weights(a.select(F.col("tweet").alias("text")))
 
 
-def test_idf_on_train_covers_every_bucket(spark, sf001):
-    out = fe.idf_weights(spark, sf001)
-    assert out.count() == 10000
+def test_tfidf_weights(spark, sf001):
+    rows = fe.tfidf_vectors(spark, sf001).collect()
+    n_docs = annotated(spark, sf001).filter("tweet IS NOT NULL").count()
+    doc_freq = Counter(r.bucket for r in rows)
+    for r in rows:
+        assert math.isclose(r.weight, r.n * math.log((n_docs + 1) / (doc_freq[r.bucket] + 1)), abs_tol=1e-12)
+
+
+def test_idf_on_train(spark, sf001):
+    from toxiscope.plans.preparation import split_corpus
+    weights = {r.bucket: r.idf for r in fe.idf_weights(spark, sf001, k=200).collect()}
+    assert sorted(weights) == list(range(10000))
+    train = split_corpus(spark, sf001, k=200)[1].filter("text IS NOT NULL")
+    tokens = train.select(filtered_tokens(F.col("text")).alias("filtered"))
+    idf = IDF(inputCol="raw", outputCol="f").fit(HashingTF(inputCol="filtered", outputCol="raw", numFeatures=10000)
+                                                 .transform(tokens)).idf.toArray()
+    assert all(math.isclose(idf[b], w, abs_tol=1e-12) for b, w in weights.items())
 
 
 def test_collisions_brute_force(spark, sf001):
-    from toxiscope.functions.hashing import bucket_of
+    index_of = HashingTF(numFeatures=10000).indexOf
     got = {r.bucket: list(r.tokens) for r in fe.hash_bucket_collisions(spark, sf001).collect()}
     toks = set()
     for r in fe.remove_stop_words(spark, sf001).collect():
         toks.update(r.filtered)
     from toxiscope.sources.tables import polarity
-    from toxiscope.operators.features import filtered_tokens
     for r in polarity(spark, sf001).filter("text IS NOT NULL").select(filtered_tokens(F.col("text"))).collect():
         toks.update(r[0])
     by = {}
     for t in toks:
-        by.setdefault(bucket_of(t), []).append(t)
+        by.setdefault(index_of(t), []).append(t)
     want = {b: sorted(v, key=lambda s: s.encode("utf-8")) for b, v in by.items() if len(v) > 1}
     assert got == want
 

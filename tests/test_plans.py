@@ -3,6 +3,9 @@
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from toxiscope.operators import prepare as P
 from toxiscope.plans import messages as ms
 from toxiscope.plans import preparation as prep
 from toxiscope.plans import profiles as pr
@@ -35,11 +38,17 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "tweet" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_spread_only_small_inputs(spark):
-    from toxiscope.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, 1, cores * 2)
-    narrow = spark.range(0, 1000, 1, 1)
-    assert "RoundRobinPartitioning" not in plan_of(spread(wide))
-    assert "RoundRobinPartitioning" in plan_of(spread(narrow))
-    assert spread(narrow).rdd.getNumPartitions() == cores
+def test_planning_starts_no_job(spark, sf001):
+    spark.sparkContext.setJobGroup("planning", "build_corpus without an action")
+    prep.build_corpus(spark, sf001)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
+    spark.sparkContext.setJobGroup("tests", "tests")
+
+
+def test_repeated_rows_are_ranked_by_several_tasks(spark):
+    rows = spark.range(0, 8000, 1, 8).select(F.lit(None).cast("long").alias("id"), F.lit(0).alias("label"),
+                                             F.when(F.col("id") % 10 == 0, F.col("id").cast("string"))
+                                             .otherwise("again").alias("text"))
+    ranked = P.rank_in_class(rows).withColumn("task", F.spark_partition_id())
+    assert ranked.filter("text = 'again'").select("task").distinct().count() > 3
+    assert ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()[:] == (8000, 1, 8000)

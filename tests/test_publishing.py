@@ -40,8 +40,14 @@ def test_corpus_table_jobs_on_fresh_table(spark, sf001):
 
 
 def test_end_to_end_run(spark, sf001):
-    row = pub.end_to_end_training_run(spark, sf001).collect()
-    assert len(row) == 1 and row[0].n_rows > 0
+    run = new_run_dir(spark, "whole-run")
+    database = "toxiscope_" + run.rsplit("-", 1)[-1]
+    for times in (1, 2):
+        row = pub.end_to_end(spark, sf001, run, database, k=200).first()
+        assert row.n_rows == spark.read.parquet(f"{run}/data/test").filter("text IS NOT NULL").count()
+        corpus = spark.read.parquet(f"{run}/data/corpus").count()
+        assert spark.table(f"{database}.{CT.CORPUS_TABLE_NAME}").count() == times * corpus
+    assert spark.read.parquet(f"{run}/balance").count() == 12
 
 
 def test_dashboard_rows(spark, sf001):

@@ -1,9 +1,12 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, rows_of
 from toxiscope.operators import messages as MS
 from toxiscope.plans import messages as ms
 from toxiscope.plans import streams as st
+from toxiscope.plans.models import saved, score_message_log_batch
 from toxiscope.schemas import INGESTED
 from toxiscope.session import new_run_dir
 from toxiscope.sources.tables import message_log, stream_source
@@ -47,8 +50,7 @@ def test_failed_batch_then_restart(spark, sf001):
 
 
 def test_half_written_scores_are_completed(spark, sf001):
-    from toxiscope.plans.models import saved
-    model_root, _, _ = saved(spark, sf001)
+    model_root, _ = saved(spark, sf001, 200)
     run = new_run_dir(spark, "half-scored")
     whole, half = st.scoring_paths(f"{run}/whole"), st.scoring_paths(f"{run}/half")
     I.run_to_end(st.start_scoring_run(spark, f"{run}/whole", model_root, stream_source(spark, sf001, "message_log")))
@@ -70,6 +72,7 @@ def test_window_counts_match_batch(spark, sf001):
 
 
 def test_stream_scoring_equals_batch(spark, sf001):
+    saved(spark, sf001, 200)
     run, paths = st.scored_stream_run(spark, sf001, "score-test")
     scored = spark.read.schema(st.SCORED_SCHEMA).parquet(paths["scored"])
     versions = [r[0] for r in scored.select("model_version").distinct().collect()]
@@ -80,6 +83,8 @@ def test_stream_scoring_equals_batch(spark, sf001):
     decoded = MS.decode(MS.distinct_records(message_log(spark, sf001)))
     assert rows_of(scored.select("partition", "offset", "id")) == rows_of(
         MS.accepted(decoded).select("partition", "offset", F.col("id_text")))
+    batch = score_message_log_batch(spark, sf001).select("partition", "offset", "prediction")
+    assert rows_of(scored.select("partition", "offset", "toxicity_prediction")) == rows_of(batch)
     table = spark.table(paths["table"])
     assert table.columns == ["id", "text", "toxicity_prediction"]
     assert table.count() == scored.count()
@@ -99,3 +104,30 @@ def test_retry_filter_stream_over_many_batches(spark, sf001):
     got = I.read_table(spark, f"{run}/out", MESSAGE_LOG)
     assert_same(got.select("offset", "partition", "topic", "timestamp", "key", "value"), sf001, ms.WITHOUT_RETRIES_SQL)
     assert_same(st.drop_producer_retries(spark, sf001, restarts=1), sf001, ms.WITHOUT_RETRIES_SQL)
+
+
+def test_prediction_reports_add_up(spark, sf001):
+    saved(spark, sf001, 200)
+    batch = score_message_log_batch(spark, sf001).select("partition", "offset", "prediction", "sentiment")
+    times = message_log(spark, sf001).select("partition", "offset", "timestamp").distinct()
+    rows = batch.join(times, ["partition", "offset"])
+    hour = F.date_trunc("hour", "timestamp")
+    hourly = st.predictions_by_hour(spark, sf001)
+    assert rows_of(hourly.filter("n > 0")) == rows_of(rows.groupBy(hour, "prediction").count())
+    rates = st.stream_prediction_rate_per_window(spark, sf001).select("window_start", "n_scored", "n_flagged")
+    assert rows_of(rates) == rows_of(rows.groupBy(F.window("timestamp", "10 minutes")["start"]).agg(
+        F.count("*"), F.sum("prediction")))
+    accuracy = st.online_accuracy_per_window(spark, sf001).select("window_start", "n", "n_correct")
+    assert rows_of(accuracy) == rows_of(rows.filter("sentiment IN (0, 1)").groupBy(hour).agg(
+        F.count("*"), F.count_if(F.col("prediction") == F.col("sentiment"))))
+    summary = st.predictions_table_summary(spark, sf001).select("toxicity_prediction", "n_rows")
+    assert rows_of(summary) == rows_of(batch.groupBy("prediction").count())
+
+
+def test_live_run_scores_every_message_with_text(spark, sf001):
+    saved(spark, sf001, 200)
+    out = st.live_scoring_run(spark, sf001, ticks=300).collect()
+    sent = MS.decode(ms.replay_test_messages(spark, sf001, 300, "1", dt.datetime(2026, 3, 9)).select(
+        "value", F.lit(0).alias("partition"), F.col("tick").alias("offset"), F.lit(None).cast("timestamp").alias("timestamp")))
+    assert sorted((r.sent_at, r.id, r.text) for r in out) == sorted(
+        (r.sent_at, r.id_text, r.text) for r in sent.filter("text IS NOT NULL").collect())
