@@ -1,4 +1,6 @@
+import datetime as dt
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -141,3 +143,27 @@ def test_line_separators_are_text(spark):
     row = spark.createDataFrame([("a   ", "\u0085")], "a string, b string").select(
         tokens(F.col("a")).alias("t"), is_blank(F.col("b")).alias("blank")).first()
     assert row.t == ["a", "", " "] and not row.blank
+
+
+def test_unusual_json_values(spark):
+    # Made-up messages: an ID beyond 64 bits, a repeated key, a fraction as ID, text behind the object.
+    rest = '"text": "hi", "sentiment": 0, "timestamp": "2026-03-02 00:00:00"}'
+    values = ['{"ID": 12345678901234567890, ' + rest, '{"ID": 1, "ID": 1, ' + rest, '{"ID": 1.0, ' + rest,
+              '{"ID": 1, ' + rest + " junk"]
+    log = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)],
+                                "partition int, offset bigint, timestamp timestamp, value string")
+    assert [(r.corrupt, r.id, r.id_text) for r in MS.decode(log).orderBy("offset").collect()] == [
+        (False, None, "12345678901234567890"), (False, 1, "1"), (False, None, ""), (True, None, None)]
+    assert {r.offset: r.problem for r in MS.payload_problems(log).collect()} == {2: "bad_id", 3: "malformed"}
+
+
+def test_retries_match_pairwise_comparison(spark):
+    # Made-up records: two values, many equal and nearly equal times, late records and NULL values.
+    rng = random.Random(5)
+    records = [(i, i % 2, "t", dt.datetime(2026, 1, 1) + dt.timedelta(seconds=rng.randrange(60)), None,
+                rng.choice(["a", "a", "b", None])) for i in range(200)]
+    log = spark.createDataFrame(records, "offset bigint, partition int, topic string, timestamp timestamp, key string, value string")
+    for window in (0, 3, 10):
+        want = [r[0] for r in records if r[5] is None or not any(
+            e[0] < r[0] and e[1] == r[1] and e[5] == r[5] and abs((e[3] - r[3]).total_seconds()) <= window for e in records)]
+        assert sorted(r.offset for r in MS.drop_retries(log, window).collect()) == want

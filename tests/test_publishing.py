@@ -15,7 +15,7 @@ def test_csv_roundtrip_matches_corpus(spark, sf001):
 
 def test_csv_roundtrip_odd_texts(spark):
     # Made-up texts with the characters plain CSV loses.
-    texts = [None, "", " lead", "trail ", "line\nbreak", "cr\r\nlf", 'say "hi"', "a,b;c", "\\N x", "\t", "é🙂"]
+    texts = [None, "", " lead", "trail ", "line\nbreak", "cr\r\nlf", 'say "hi"', "a,b;c", "\\N x", "\\N", "\\\\N", "\t", "é🙂"]
     df = spark.createDataFrame([(i, i % 2, t) for i, t in enumerate(texts)], CORPUS)
     for sep in (",", ";"):
         out = new_run_dir(spark, "csv")
@@ -56,3 +56,16 @@ def test_dashboard_rows(spark, sf001):
     assert "rows_by_sentiment" in charts and "text_length_histogram" in charts
     rows = out.filter(F.col("chart") == "rows_by_sentiment").agg(F.sum("value")).first()[0]
     assert rows == spark.read.parquet(f"{sf001}/published_corpus.parquet").count()
+
+
+def test_csv_import_sets_malformed_records_aside(spark, tmp_path):
+    # Made-up files: the second annotated record has a word where a number belongs.
+    (tmp_path / "a.csv").write_text(',count,hate_speech,offensive_language,neither,class,tweet\n'
+                                    '1,3,0,3,0,1,"two\nlines"\nx,3,0,3,0,1,bad\n')
+    (tmp_path / "p.csv").write_text("textID,text,selected_text,sentiment,Time of Tweet,Age of User,Country,"
+                                    "Population -2020,Land Area (Km),Density (P/Km)\n"
+                                    "a1, hi ,hi,positive,noon,0-20,Chad,1,2.5,3.5\n")
+    out = f"{tmp_path}/tables"
+    rows = prep.import_csv_sources(spark, {"annotated": f"{tmp_path}/a.csv", "polarity": f"{tmp_path}/p.csv"}, out)
+    assert rows_of(rows) == [("annotated", "1", "1", "two\nlines"), ("polarity", "a1", "positive", " hi ")]
+    assert [r.tweet for r in spark.read.parquet(f"{out}/malformed/annotated").collect()] == ["bad"]

@@ -73,10 +73,17 @@ def send_time(v: Column) -> Column:
     return F.when(ok, F.try_to_timestamp(s, F.lit(SEND_TIME_FORMAT)))
 
 
-def id_text(v: Column) -> Column:
+def _long_integer_id(value: Column, v: Column) -> Column:
+    """The digits of an integer ID beyond 64 bits, else NULL; its VARIANT type is that of a fraction."""
+    digits = F.get_json_object(value, "$.ID")
+    return F.when(field_type(v, "ID").rlike("^(DECIMAL|DOUBLE)") & digits.rlike(r"^-?[0-9]+\z"), digits)
+
+
+def id_text(value: Column, v: Column) -> Column:
     """The ID as the predictions table stores it: digits of an integer, a string as is, else ''."""
-    t = field_type(v, "ID")
+    t, digits = field_type(v, "ID"), _long_integer_id(value, v)
     return (F.when(_is_int(t), F.variant_get(v, "$.ID", "bigint").cast("string"))
+            .when(digits.isNotNull(), digits)
             .when(t == "STRING", _string(v, "ID"))
             .otherwise(F.lit("")))
 
@@ -92,7 +99,7 @@ def first_problem(value: Column, v: Column) -> Column:
             .when(~is_object(v), F.lit("malformed"))
             .when(F.coalesce(text_t != "STRING", F.lit(True)), F.lit("no_text"))
             .when(id_t.isNull(), F.lit("no_id"))
-            .when(~(_is_int(id_t) | (id_t == "VOID")), F.lit("bad_id"))
+            .when(~(_is_int(id_t) | (id_t == "VOID") | _long_integer_id(value, v).isNotNull()), F.lit("bad_id"))
             .when(~F.coalesce(sentiment_ok, F.lit(False)), F.lit("bad_sentiment"))
             .when(send_time(v).isNull(), F.lit("bad_timestamp"))
             .when(F.size(F.array_except(keys, known)) > 0, F.lit("unknown_field")))

@@ -29,7 +29,7 @@ def decode(log: DataFrame) -> DataFrame:
         F.when(obj, J.text_field(vv)).alias("text"),
         F.when(obj, J.integer_or_digits(vv, "sentiment", "int")).alias("sentiment"),
         F.when(obj, J.send_time(vv)).alias("sent_at"),
-        F.when(obj, J.id_text(vv)).alias("id_text"),
+        F.when(obj, J.id_text(F.col("value"), vv)).alias("id_text"),
     )
 
 

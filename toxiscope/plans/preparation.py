@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from toxiscope.operators import prepare as P
 from toxiscope.operators.profiles import class_counts
+from toxiscope.schemas import SOURCES
 from toxiscope.session import ensure_settings, new_run_dir, shared_dir
-from toxiscope.sources.tables import annotated, polarity, published_corpus
+from toxiscope.sources.csv import csv_scan
+from toxiscope.sources.tables import annotated, polarity, published_corpus, table_path
 
 # Shared SQL building blocks: the merged corpus input and the capped corpus.
 MERGED_SQL = """
@@ -136,6 +138,31 @@ FROM stages st
 """
 
 
+IMPORTED_TEXTS_SQL = """
+SELECT 'annotated' AS source, CAST(_c0 AS VARCHAR) AS ref, CAST("class" AS VARCHAR) AS raw_label, tweet AS text FROM annotated
+UNION ALL
+SELECT 'polarity', textID, sentiment, text FROM polarity
+"""
+
+
+def import_csv_sources(spark: SparkSession, files: dict[str, str], out_dir: str) -> DataFrame:
+    """Import the labelled sources from CSV files with a header line into ``<out_dir>/<name>.parquet``.
+
+    ``files`` gives the path for ``annotated`` and ``polarity``.  Columns are taken by position,
+    with the declared types.  Records that don't fit them go to ``<out_dir>/malformed/<name>``.
+    Returns source, ref (the row's id), raw_label and text of every imported row.
+    """
+    for name, path in files.items():
+        rows = csv_scan(spark, path, SOURCES[name], malformed_col="_record")
+        rows.filter("_record IS NULL").drop("_record").write.mode("overwrite").parquet(table_path(out_dir, name))
+        rows.filter("_record IS NOT NULL").write.mode("overwrite").parquet(f"{out_dir}/malformed/{name}")
+    a = annotated(spark, out_dir).select(F.lit("annotated").alias("source"), F.col("_c0").cast("string").alias("ref"),
+                                         F.col("class").cast("string").alias("raw_label"), F.col("tweet").alias("text"))
+    p = polarity(spark, out_dir).select(F.lit("polarity").alias("source"), F.col("textID").alias("ref"),
+                                        F.col("sentiment").alias("raw_label"), "text")
+    return a.unionByName(p)
+
+
 def _sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     ensure_settings(spark)
     return annotated(spark, root), polarity(spark, root)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,8 +37,9 @@ def build_session(app_name: str = "toxiscope", master: str | None = None,
 
 
 def ensure_settings(spark: SparkSession, limit: int = 0) -> None:
-    """Pin UTC and make sure ranking filters up to ``limit`` get a map-side limit."""
+    """Pin UTC, accept JSON with repeated keys and give ranking filters up to ``limit`` a map-side limit."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     key = "spark.sql.optimizer.windowGroupLimitThreshold"
     current = int(spark.conf.get(key, "1000"))
     wanted = max(limit, WINDOW_GROUP_LIMIT)
@@ -71,6 +71,6 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-before-used folder under the shared folder for one run."""
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
