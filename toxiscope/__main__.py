@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     ing = sub.add_parser("ingest", help="ingest the landed message topic exactly once")
     ing.add_argument("--root", required=True)
     ing.add_argument("--out", required=True)
-    ing.add_argument("--max-per-trigger", type=int, default=None)
+    ing.add_argument("--max-per-trigger", type=int, default=1_000, help="files per micro-batch")
     ing.add_argument("--continuous", action="store_true")
     sco = sub.add_parser("score", help="score the message topic into the predictions table")
     sco.add_argument("--root", required=True)
