@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
 
+import corpus_pipeline
 from tests.llm.samples import no_documents, odd_documents, prose
 from toxiscope.llm.decontamination import benchmark_overlaps
 from toxiscope.llm.line_dedup import drop_repeated_lines
@@ -119,3 +120,12 @@ def test_repeated_rows_keep_the_same_lines(spark):
     docs = odd_documents(spark)
     rows = [r for r in drop_repeated_lines(docs).collect() if r.doc_id == 3]
     assert len(rows) == 3 and len({r.text for r in rows}) == 1 and rows[0].text
+
+
+def test_copies_leave_no_fragments(spark):
+    rng = random.Random(6)
+    text = f"Contents\n{prose(rng, 30)}\nPage 2\n{prose(rng, 30)}\n"
+    texts = [text, text, "Salt\nPepper", f"{prose(rng, 20)}\n{text}", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.line_dedup(spark, docs, "").collect()}
+    assert set(left) == {0, 2, 3, 4} and left[0] == text and left[2] == texts[2]
