@@ -39,9 +39,30 @@ def test_each_speaker_becomes_the_assistant(spark):
             (1, 70, "cy", "late"), (2, None, None, "who"), (2, None, "ann", "me")]
     got = {(r.conv_id, r.part, r.speaker): r for r in rotate_perspectives(
         spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (1, 1, "cy"), (2, None, "ann")}
+    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (1, 0, "cy"), (2, None, "ann")}
     ann = got[1, 0, "ann"]
     assert ann.text == ("<|im_start|>system\nrules<|im_end|>\n<|im_start|>assistant\nhi < |im_end|><|im_end|>\n"
-                        "<|im_start|>user name=bob\n<|im_end|>\n<|im_start|>assistant\nbye<|im_end|>")
+                        "<|im_start|>user name=bob\n<|im_end|>\n<|im_start|>assistant\nbye<|im_end|>\n"
+                        "<|im_start|>user name=cy\nlate<|im_end|>")
     assert [ann.text[s.start:s.end] for s in ann.trained] == ["hi < |im_end|><|im_end|>", "bye<|im_end|>"]
     assert [got[1, 0, "bob"].text[s.start:s.end] for s in got[1, 0, "bob"].trained] == ["<|im_end|>"]
+
+
+def test_later_parts_keep_their_context(spark):
+    # An invented chat with times as turn numbers, and one without an ID.
+    rows = [(conv, 1000 * i, role, f"t{i}") for conv in (1, None) for i, role in enumerate(
+        ["system", "ann", "bob", "ann", "system", "bob", "system", "ann", "bob", "ann", "bob"])]
+    got = {(r.conv_id, r.part, r.speaker): r for r in rotate_perspectives(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), turns_per_sample=2).collect()}
+    end = "<|im_end|>"
+
+    def read(sample):
+        turns = [t.split("\n")[1] for t in sample.text.split(end)[:-1] for t in [t.lstrip("\n")]]
+        return turns, [sample.text[s.start:s.end].removesuffix(end) for s in sample.trained]
+
+    for conv in (1, None):
+        assert read(got[conv, 0, "ann"]) == (["t0", "t1"], ["t1"])
+        assert read(got[conv, 1, "bob"]) == (["t0", "t1", "t2", "t3"], ["t2"])
+        assert read(got[conv, 2, "bob"]) == (["t0", "t2", "t3", "t4", "t5"], ["t5"])
+        assert read(got[conv, 4, "bob"]) == (["t0", "t4", "t6", "t7", "t8", "t9"], ["t8"])
+        assert read(got[conv, 5, "bob"]) == (["t4", "t6", "t8", "t9", "t10"], ["t10"])
