@@ -55,6 +55,15 @@ def test_licences(spark):
     assert scan_licenses(no_documents(spark)).count() == 0
 
 
+def test_licence_notices_may_lack_their_first_words(spark):
+    # Made-up files around real licence wording.
+    common = ["This work is licensed under the terms of an international license"] * 9
+    texts = [*common, "GNU GENERAL PUBLIC LICENSE Version 3", "", "Creative Commons Attribution-ShareAlike 4.0 International"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: [(p.label, p.start, p.end) for p in r.places] for r in scan_licenses(docs).collect() if r.places}
+    assert found == {9: [("gpl-3", 0, 6)], 11: [("cc-by-sa", 0, 7)]}
+
+
 def test_contact_patterns():
     # Invented addresses and numbers; the card number only has a right check digit.
     text = "a@b@mail.example.com +1 (555) 123-4567 300.1.1.1 1.2.3.4.5 4111 1111 1111 1111 4111111111111112"

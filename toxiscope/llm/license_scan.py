@@ -108,7 +108,8 @@ def find_templates(own: Words, wanted: list[Template]) -> dict[int, list[dict]]:
     edges = np.searchsorted(at[here][order], np.arange(len(rare) + 1))
     postings = {int(w): here[order[edges[i]:edges[i + 1]]] for i, w in enumerate(rare)}
     for t in wanted:
-        offsets = [postings[int(t.words[a])] - a for a in t.anchors]
+        anchors = [postings[int(t.words[a])] for a in t.anchors]
+        offsets = [at - a for at, a in zip(anchors, t.anchors)]
         if t.phrase:
             starts = np.intersect1d(*offsets) if len(offsets) > 1 else offsets[0]
             for s in _runs(own.hashes, starts, t.words, last).tolist():
@@ -117,17 +118,21 @@ def find_templates(own: Words, wanted: list[Template]) -> dict[int, list[dict]]:
                                     "end": s - int(own.first[text]) + len(t.words), "score": 1.0})
             continue
         # The rarest anchors that agree on where the notice starts, up to a few words' drift.
-        votes = np.sort(np.concatenate(offsets))
-        starts = votes[np.searchsorted(votes, votes + DRIFT, "right") - np.arange(len(votes)) > len(t.anchors) // 2]
-        starts = starts[np.diff(starts, prepend=-DRIFT - 1 - len(own.hashes)) > DRIFT]
-        for s in starts.tolist():
-            text = int(np.searchsorted(own.first, max(s, 0), "right")) - 1
+        # A start may lie before its text, so votes of different texts are kept apart by a gap.
+        texts, gap = np.searchsorted(own.first, np.concatenate(anchors), "right") - 1, len(t.words) + DRIFT
+        votes = np.concatenate(offsets) + texts * gap
+        order = np.argsort(votes, kind="stable")
+        votes, texts = votes[order], texts[order]
+        agreed = np.searchsorted(votes, votes + DRIFT, "right") - np.arange(len(votes)) > len(t.anchors) // 2
+        votes, texts = votes[agreed], texts[agreed]
+        new = np.diff(votes, prepend=-2 * gap) > DRIFT
+        for s, text in zip((votes - texts * gap)[new].tolist(), texts[new].tolist()):
             lo, hi = max(s - DRIFT, int(own.first[text])), min(s + len(t.words) + 2 * DRIFT, int(own.first[text + 1]))
             if not all(len(_runs(own.hashes[lo:hi], np.arange(hi - lo), r, np.full(hi - lo, hi - lo))) for r in t.required):
                 continue
             share = float(np.isin(t.words, own.hashes[lo:hi]).mean())
-            start = max(s, int(own.first[text])) - int(own.first[text])
-            found[text].append({"label": t.label, "phrase": False, "start": start,
+            start = s - int(own.first[text])
+            found[text].append({"label": t.label, "phrase": False, "start": max(start, 0),
                                 "end": min(start + len(t.words), int(own.count[text])), "score": share})
     return found
 
