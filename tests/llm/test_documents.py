@@ -10,7 +10,7 @@ import xxhash
 from tests.llm.samples import no_documents, odd_documents, prose
 from toxiscope.llm.license_scan import scan_licenses
 from toxiscope.llm.personal_data import KINDS, contact_spans, estimate_labels, find_personal_data
-from toxiscope.llm.quality_rules import judge_quality
+from toxiscope.llm.quality_rules import cutoff_distance, judge_quality
 from toxiscope.llm.simhash import near_duplicates, on_pigeonring, segment_masks
 from toxiscope.llm.source_mixing import mix_sources
 
@@ -98,6 +98,21 @@ def test_quality_rejects_outliers_only(spark):
     assert judge_quality(odd_documents(spark)).count() == odd_documents(spark).count()
 
 
+def test_quality_cutoff_follows_from_the_chance_of_false_alarms():
+    # Tabled quantiles of the chi-square distribution.
+    assert [round(cutoff_distance(c) ** 2, 2) for c in (0.05, 0.001)] == [11.07, 20.52]
+
+
+def test_quality_rejects_moderate_junk(spark):
+    rng = random.Random(4)
+    clean = [prose(rng, rng.randrange(60, 900)) for _ in range(300)]
+    # Made-up table rows: a column mark after every third word.
+    junk = [" ".join(w + "|" * (i % 3 == 0) for i, w in enumerate(prose(rng, 200).split())) for _ in range(12)]
+    rows = [(i, t, "en", "a") for i, t in enumerate([*clean, *junk])]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {*range(300, 312)}
+
+
 def test_mixing_reaches_weights_and_repeats_exactly(spark):
     docs = spark.range(20000).selectExpr("id as doc_id", "string(id) as text", "if(id % 10 = 0, 'rare', null) as source", "'x' as copy")
     mixed = mix_sources(docs, {"rare": 3, "": 1}).cache()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from toxiscope.session import shared_dir
@@ -116,18 +118,35 @@ def _core_estimates(rows: DataFrame, names: list[str]) -> DataFrame:
     return estimates.join(scales, group).checkpoint()
 
 
-def judge_quality(docs: DataFrame, cutoff: float = 8.0) -> DataFrame:
+def tail_chance(distance: float, p: int = len(FEATURES)) -> float:
+    """Chance that normal data of ``p`` dimensions lie over ``distance`` from their mean (chi-square tail)."""
+    half = distance * distance / 2
+    return (math.erfc(math.sqrt(half)) if p % 2 else 0.0) + sum(
+        half ** (k / 2) * math.exp(-half) / math.gamma(k / 2 + 1) for k in range(p % 2, p, 2))
+
+
+def cutoff_distance(chance: float) -> float:
+    """The distance that normal data exceed with the given chance."""
+    low, high = 0.0, 40.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if tail_chance(middle) > chance else (low, middle)
+    return high
+
+
+def judge_quality(docs: DataFrame, false_alarms: float = 1e-7) -> DataFrame:
     """Judge documents (doc_id, text, lang, source) by fixed rules and by robust outlier distance.
 
     ``base_failed``: fewer than 50 words, or more than half of the words in repeated three-word
-    windows.  Of the rest, a document is rejected if its statistics lie over ``cutoff``
-    standard distances from the core of its language and source.  Sources with fewer than 50
+    windows.  Of the rest, a document is rejected if its statistics lie farther from
+    the core of its language and source than normal data would with a chance of ``false_alarms``.  Sources with fewer than 50
     such documents in a language are taken together; if these are still fewer, none is rejected.
 
     Returns one row per input row with the counts of ``text_statistics``, base_failed,
     distance (null without an estimate) and kept.  Null texts have no words and fail.
     """
     shared_dir(docs.sparkSession)
+    cutoff = cutoff_distance(false_alarms)
     counts = text_statistics(docs).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).checkpoint()
     names = list(FEATURES)
