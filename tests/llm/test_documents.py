@@ -84,6 +84,18 @@ def test_credentials_are_learned_from_disagreeing_labelers(spark):
     assert chance[0] > 0.9 and chance[1] < 0.1 and chance[2] < 0.5
 
 
+def test_personal_data_of_all_kinds_is_proposed(spark):
+    # Invented people, numbers and credentials.
+    cases = [("password = Tr0ub4dor&3", "secret", "Tr0ub4dor&3"), ("my pwd: correcthorse.", "secret", "correcthorse"),
+             ("her SSN is 123-45-6789.", "identity", "123-45-6789"), ("we met Maria Lopez there", "name", "Maria Lopez"),
+             ("ask Dr. Quill", "name", "Quill"), ("he lives at 12 Garden Street now", "address", "12 Garden Street"),
+             ("order 000-12-3456 of the list", None, None), ("near John Adams Airport", None, None)]
+    cases *= 20
+    docs = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: [(KINDS[s.kind], cases[r.doc_id][0][s.start:s.end]) for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert found == {i: [(kind, value)] if kind else [] for i, (_, kind, value) in enumerate(cases)}
+
+
 def test_quality_rejects_outliers_only(spark):
     rng = random.Random(4)
     clean = [prose(rng, rng.randrange(60, 900)) for _ in range(300)]

@@ -1,13 +1,15 @@
 """Find personal data and credentials in texts.
 
-Contact and payment data follow fixed patterns.  Credentials have no single pattern:
-several weak labelers vote on each long token, expectation-maximisation estimates how far
-each can be trusted, and the resulting soft labels train the classifier that decides.
+Contact and payment data follow fixed patterns.  Credentials, identity numbers, names and
+addresses have no single pattern: several weak labelers propose candidates and vote on all of
+them, expectation-maximisation estimates how far each labeler can be trusted, and the resulting
+soft labels train the classifier that decides.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from toxiscope.session import shared_dir
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+KINDS = ("email", "ip", "card", "phone", "secret", "identity", "name", "address")
+SECRET, IDENTITY, NAME, ADDRESS = range(4, 8)
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 TOKEN = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_+/-")
 AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -33,6 +36,35 @@ REFERENCE_WORDS = frozenset("id isbn issn doi page figure table section version
                             "sha1 sha256 md5 checksum".split())
 WORD_BEFORE = re.compile(r"[A-Za-z_0-9]+")
 
+#: What is assigned to a credential word; after "is" only values with a digit.
+ASSIGNED = re.compile(r"(?<![A-Za-z0-9])(?:" + "|".join(sorted(CREDENTIAL_WORDS, key=len, reverse=True)) + r")[\"']?\s{0,3}"
+                      r"(?:[:=]\s{0,3}|is\s(?=[^\s0-9]{0,40}[0-9]))[\"']?((?:(?!&\w{1,40}=)[^\s\"'<>,;]){4,})", re.IGNORECASE)
+#: US social security, UK national insurance, Spanish identity and international bank account numbers.
+IDENTITY_FORMATS = re.compile(r"(?<![0-9A-Za-z-])(?:(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"
+                              r"|[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z] ?[0-9]{2} ?[0-9]{2} ?[0-9]{2} ?[A-D]"
+                              r"|[0-9]{8}-?[A-HJ-NP-TV-Z]|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![0-9A-Za-z-])")
+IDENTITY_WORDS = frozenset("ssn social security insurance nino dni nif passport identity iban account tax".split())
+UPPER, LOWER = "A-ZÀ-ÖØ-Þ", "a-zß-öø-ÿ"
+CAPITALISED = re.compile(f"\\b[{UPPER}][{LOWER}]+(?:[ -][{UPPER}][{LOWER}]+)*\\b")
+TITLES = frozenset("Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora".split())
+GIVEN_NAMES = frozenset((
+    "James John Robert Michael William David Richard Joseph Thomas Charles Christopher Daniel Matthew Anthony Mark Steven Paul "
+    "Andrew Kevin Brian George Edward Peter Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Lisa "
+    "Margaret Emily Emma Olivia Anna Alice Laura Julia Hans Klaus Jürgen Wolfgang Stefan Andreas Ursula Monika Petra Sabine Heike "
+    "Jean Pierre Michel Jacques François Philippe Marie Nathalie Isabelle Sylvie Camille José Juan Carlos Luis Miguel Javier "
+    "Antonio Manuel María Maria Carmen Ana Lucía Pilar Mohammed Ahmed Ali Fatima Wei Yuki Priya Ivan Olga").split())
+NAME_WORDS = frozenset("name contact dear from by signed patient customer client".split())
+STREET_WORDS = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Square"
+PLACE_WORDS = frozenset([*STREET_WORDS.split("|"), *"University College School Airport Hospital Bridge Park Prize".split()])
+ADDRESSES = re.compile(
+    f"\\b[0-9]{{1,5}}[A-Za-z]? (?:[{UPPER}][{LOWER}]+ ){{1,3}}(?:{STREET_WORDS})\\b"
+    f"|\\b[{UPPER}][{LOWER}]{{2,30}}(?:straße|strasse|weg|platz|gasse|allee) [0-9]{{1,4}}[a-z]?\\b"
+    f"|\\b[0-9]{{1,4}},? (?:rue|avenue|boulevard|place|chemin) (?:de la |de |du |des )?[{UPPER}][{LOWER}]+\\b"
+    f"|\\b(?:[Cc]alle|[Aa]venida|[Pp]laza) (?:de la |de |del )?[{UPPER}][{LOWER}]+,? [0-9]{{1,4}}\\b")
+ADDRESS_WORDS = frozenset("address at live lives in home adresse wohnhaft dirección".split())
+#: Words that speak for a candidate of each kind when they stand before it.
+HINTS = {SECRET: CREDENTIAL_WORDS, IDENTITY: IDENTITY_WORDS, NAME: NAME_WORDS | {t.lower() for t in TITLES}, ADDRESS: ADDRESS_WORDS}
+
 Span = tuple[int, int, int]  # start, kind, end
 
 
@@ -78,10 +110,50 @@ def long_tokens(text: str, taken: list[Span]) -> list[tuple[int, int]]:
     return found
 
 
-def labeler_votes(text: str, start: int, end: int) -> str:
-    """Votes of the labelers on a token: 1 credential, 0 harmless, 2 no opinion."""
+def person_names(text: str) -> list[tuple[int, int]]:
+    """Capitalised words from a known given name on, or after a title."""
+    found = []
+    for m in CAPITALISED.finditer(text):
+        words = re.split("[ -]", m[0])
+        first = next((i for i, w in enumerate(words[:-1]) if w in GIVEN_NAMES or w in TITLES), None)
+        if first is not None:
+            first += words[first] in TITLES
+        elif text[max(0, m.start() - 2):m.start()] == ". " and text[max(0, m.start() - 12):m.start() - 2].split(" ")[-1] in TITLES:
+            first = 0
+        if first is not None:
+            found.append((m.start() + sum(len(w) + 1 for w in words[:first]), m.end()))
+    return found
+
+
+def candidates(text: str, taken: list[Span]) -> list[Span]:
+    """What any labeler proposes outside the spans already found; of overlapping proposals the first kind stays."""
+    assigned = [(m.start(1), m.start(1) + len(m[1].rstrip(".:!?)]}"))) for m in ASSIGNED.finditer(text)]
+    proposed = [
+        *((a, SECRET, b) for a, b in assigned if b - a >= 4),
+        *((m.start(), IDENTITY, m.end()) for m in IDENTITY_FORMATS.finditer(text)),
+        *((a, SECRET, b) for a, b in long_tokens(text, taken)),
+        *((m.start(), ADDRESS, m.end()) for m in ADDRESSES.finditer(text)),
+        *((a, NAME, b) for a, b in person_names(text))]
+    # Kept spans don't overlap, so only the neighbours of a new one can touch it.
+    kept = sorted({(a, b) for a, _, b in taken})
+    found = []
+    for a, kind, b in proposed:
+        at = bisect_left(kept, (a, b))
+        if not (at and kept[at - 1][1] > a) and not (at < len(kept) and kept[at][0] < b):
+            kept.insert(at, (a, b))
+            found.append((a, kind, b))
+    return sorted(found)
+
+
+def labeler_votes(text: str, start: int, end: int, kind: int = SECRET) -> str:
+    """Votes of the labelers on a candidate: 1 personal, 0 harmless, 2 no opinion."""
     token, before = text[start:end], text[max(0, start - 40):start]
     words = [w.lower() for w in WORD_BEFORE.findall(before)[-2:]]
+    if kind != SECRET:
+        known = kind == IDENTITY or kind == ADDRESS or token.split(" ")[0] in GIVEN_NAMES
+        place = kind == NAME and not PLACE_WORDS.isdisjoint(token.split(" "))
+        hint = "1" if HINTS[kind] & {*words} else "0" if place or REFERENCE_WORDS & {*words} else "2"
+        return ("0" if place else "1" if known else "2") + hint + ("0" if before[-1:] in ("/", "#", "&") else "1" if hint == "1" else "2")
     pattern = "1" if KEY_FORMATS.fullmatch(token) else "0" if SLUG.fullmatch(token) else "2"
     gazetteer = "1" if CREDENTIAL_WORDS & {*words} else "0" if REFERENCE_WORDS & {*words} else "2"
     last = before.rstrip()[-1:]
@@ -89,16 +161,20 @@ def labeler_votes(text: str, start: int, end: int) -> str:
     return pattern + gazetteer + context
 
 
-def token_features(text: str, start: int, end: int) -> str:
-    """What the classifier sees of a token and its surroundings, as a string of 0 and 1."""
+def token_features(text: str, start: int, end: int, kind: int = SECRET) -> str:
+    """What the classifier sees of a candidate and its surroundings, as a string of 0 and 1."""
     token, before = text[start:end], text[max(0, start - 40):start].rstrip()
     digits = sum(map(str.isdigit, token)) / len(token)
     parts = re.split(r"[-_/]", token)
     words = {w.lower() for w in WORD_BEFORE.findall(before)[-2:]}
+    if kind != SECRET:
+        return "0" * 10 + "".join("01"[bool(x)] for x in (
+            kind == IDENTITY, kind == NAME, kind == ADDRESS, words & HINTS[kind], words & REFERENCE_WORDS,
+            kind == NAME and PLACE_WORDS & {*token.split(" ")}))
     return "".join("01"[bool(x)] for x in (
         len(token) >= 32, 0.15 <= digits <= 0.85, digits > 0.85, len({*token}) >= 9, token != token.lower(),
         token != token.upper(), len(parts) > 2, max(map(len, parts)) >= 14, before[-1:] in ("=", ":", '"', "'"),
-        words & CREDENTIAL_WORDS))
+        words & CREDENTIAL_WORDS)) + "0" * 6
 
 
 def estimate_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -134,7 +210,7 @@ def _train(candidates: DataFrame) -> dict[str, float]:
     """Chance of being a credential for each feature pattern.
 
     All tokens count, but only the numbers of each pattern of votes and features leave the
-    executors: at most 27 * 1024 rows, whatever the input.
+    executors: at most 27 * 1088 rows, whatever the input.
     """
     seen = (candidates.select(F.explode("tokens").alias("t")).groupBy("t.votes", "t.features").count().collect())
     if not seen:
@@ -149,8 +225,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Spans of personal data in documents (doc_id, text).
 
     Emails, IP addresses, payment cards (by check digit) and phone numbers are always
-    reported.  Other long tokens are reported as ``secret`` if the classifier trained on
-    this corpus gives them at least ``threshold``.
+    reported.  Credentials (``secret``), identity numbers, names and addresses are reported if
+    the classifier trained on this corpus gives them at least ``threshold``.
 
     Returns one row per input row: doc_id and spans, an array of (start, kind, end,
     confidence) in characters, end exclusive, ordered by start and then as ``KINDS``;
@@ -158,7 +234,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
-    token = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("votes", pa.string()), ("features", pa.string())])
+    token = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("votes", pa.string()), ("features", pa.string())])
 
     def marked(batches):
         for batch in batches:
@@ -167,8 +243,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
                 text = value.as_py() or ""
                 own = contact_spans(text)
                 spans.append([{"start": a, "kind": k, "end": b} for a, k, b in own])
-                tokens.append([{"start": a, "end": b, "votes": labeler_votes(text, a, b),
-                                "features": token_features(text, a, b)} for a, b in long_tokens(text, own)])
+                tokens.append([{"start": a, "kind": k, "end": b, "votes": labeler_votes(text, a, b, k),
+                                "features": token_features(text, a, b, k)} for a, k, b in candidates(text, own)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(spans, pa.list_(span)), pa.array(tokens, pa.list_(token))],
                 names=["doc_id", "spans", "tokens"])
@@ -176,12 +252,12 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", "text").mapInArrow(
         marked, f"doc_id {kind}, spans array<struct<start:long,kind:int,end:long>>, "
-                "tokens array<struct<start:long,end:long,votes:string,features:string>>").checkpoint()
+                "tokens array<struct<start:long,kind:int,end:long,votes:string,features:string>>").checkpoint()
     chances = [F.lit(x) for pair in _train(found).items() for x in pair]
     chance = F.create_map(*chances) if chances else F.expr("cast(map() as map<string,double>)")
     certain = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
                                                       F.lit(1.0).alias("confidence")))
-    judged = F.transform("tokens", lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index("secret")).alias("kind"),
+    judged = F.transform("tokens", lambda t: F.struct(t["start"].alias("start"), t["kind"].alias("kind"),
                                                       t["end"].alias("end"), chance[t["features"]].alias("confidence")))
     return found.select("doc_id", F.sort_array(F.concat(certain, F.filter(
         judged, lambda s: s["confidence"] >= threshold))).alias("spans"))
