@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from toxiscope.llm.decontamination import benchmark_overlaps
@@ -10,9 +12,12 @@ from toxiscope.llm.line_dedup import drop_repeated_lines
 from toxiscope.llm.personal_data import KINDS, find_personal_data
 from toxiscope.llm.perspectives import rotate_perspectives
 from toxiscope.llm.quality_rules import judge_quality
+from toxiscope.llm.repeated_passages import remove_repeated_passages
 from toxiscope.llm.repeated_spans import remove_repeated_spans
 from toxiscope.llm.simhash import near_duplicates
 from toxiscope.llm.source_mixing import mix_sources
+from toxiscope.llm.vector_clusters import cluster_vectors
+from toxiscope.llm.whitening import whiten
 from toxiscope.sources.tables import table_path
 
 
@@ -95,3 +100,32 @@ def unrepeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     return done.select(
         "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document lie in long passages that stand elsewhere too, and a digest of the others."""
+    done = remove_repeated_passages(_table(spark, root, "documents"))
+    return done.select(
+        "doc_id", "n_words", F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding, its squared distance to the centroid, and how tight the clusters are."""
+    vectors, centroids, inertia = cluster_vectors(_table(spark, root, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+
+    def of_cluster(values, kind):
+        return F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+
+    return vectors.select("vec_id", "cluster", "distance", of_cluster(inertia, "long").alias("cluster_inertia"),
+                          F.lit(sum(inertia)).cast("long").alias("inertia"), of_cluster(digests, "string").alias("centroid_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates of each embedding on the four main directions, scaled to unit variance."""
+    done = whiten(_table(spark, root, "embeddings"))
+    shares = F.array(*map(F.lit, done.explained)).cast("array<double>")
+    return done.vectors.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(done.n).cast("long").alias("n"), F.expr("try_cast(deviation as long)").alias("deviation"),
+        "whitened", F.get(shares, F.col("i")).alias("explained"), F.lit(done.identity_error).alias("identity_error"))

@@ -79,14 +79,16 @@ class SliceHashes:
 
 
 def _class_table(lowered: bool, separators: set[int]) -> np.ndarray:
-    """Byte -> byte to hash, 0 for separators."""
-    return np.array([0 if b in separators else b + 32 if lowered and 65 <= b <= 90 else b for b in range(256)], np.uint8)
+    """Byte -> byte to hash, 0 for separators; a zero byte in a word counts as 0x20, always a separator itself."""
+    return np.array([0 if b in separators else b + 32 if lowered and 65 <= b <= 90 else b or 0x20 for b in range(256)], np.uint8)
 
 
 #: Runs of ASCII letters and digits and of all non-ASCII characters, lower-cased from A-Z.
 ALNUM = _class_table(True, {*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)})
 #: Runs of anything but ASCII white space, lower-cased from A-Z.
 SPACED = _class_table(True, {0x20, *range(0x09, 0x0E)})
+#: The same with their case as written.
+AS_WRITTEN = _class_table(False, {0x20, *range(0x09, 0x0E)})
 
 
 class Words:
