@@ -1,10 +1,11 @@
 """Remove passages of many words that stand anywhere else in the corpus too.
 
 Every window of words is filed under the smallest hash of the short runs of words in it, its
-anchor, so equal windows share an anchor wherever they are.  Stretches of a text with one anchor
-are read as passages.  Those with a shared anchor, once per wording, are the reference; it is dealt
-into shards by anchor, and a suffix automaton is built of each.  An automaton is sent to every task
-that reads passages of its shard, and the words of the documents stream through it.
+anchor, so equal windows share an anchor wherever they are.  An anchor found at several places
+belongs to the first document that has it, and the reference is dealt into shards by these
+documents, so a copied passage stays whole.  A suffix automaton is built of each shard, once per
+wording, and sent to every task that reads passages of the shard: the words of the documents
+stream through it.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from toxiscope.session import shared_dir
 
 #: Words of passages in one shard of the reference; its automaton takes a few megabytes.
 SHARD_WORDS = 100_000
-#: Passages under one anchor that one task reads; more are dealt over several tasks.
+#: Places of an anchor whose passages one task reads; more are dealt over several tasks.
 HOT_PLACES = 1_000
 BLOCK = 1 << 18
 
@@ -48,8 +49,8 @@ def _passages(texts: pa.Array, window: int, gram: int):
 
 
 def _shared_passages(keyed: DataFrame, window: int) -> DataFrame:
-    """Per document, its passages with an anchor that other places have too: n places, in ``many`` wordings or not."""
-    gram = window // 3 + 1
+    """Per document, its stretches with an anchor that other places have too, in ``many`` wordings or not."""
+    gram = max(1, window // 4)
 
     def emitted(batches):
         for batch in batches:
@@ -64,13 +65,34 @@ def _shared_passages(keyed: DataFrame, window: int) -> DataFrame:
         emitted, "anchor long, content int, doc long, place long, size long, n long")
     # 64 bits of a hash tell few wordings from hundreds.
     wordings = F.bit_count(F.bit_or(F.expr("shiftleft(1L, content)")))
-    shared = found.groupBy(F.col("anchor").alias("known")).agg(F.sum("n").alias("places"), (wordings == 64).alias("many")).where("places > 1")
+    shared = found.groupBy(F.col("anchor").alias("known")).agg(
+        F.sum("n").alias("places"), F.min("doc").alias("home"), (wordings == 64).alias("many")).where("places > 1")
     return (found.join(shared, F.col("anchor") == F.col("known")).groupBy(F.col("doc").alias("of"))
-            .agg(F.collect_list(F.struct("anchor", "place", "size", "places", "many")).alias("asked")))
+            .agg(F.collect_list(F.struct("place", "size", "home", "places", "many")).alias("asked")))
 
 
-def _texts_of(keyed: DataFrame, shared: DataFrame, window: int) -> DataFrame:
-    """The words of shared passages; those in very many wordings as single windows."""
+def _merged(asked: list[dict], check: int, shards: int, window: int):
+    """Stretches of one text as (start, end, shard, tasks to share it); neighbours in one shard are joined.
+
+    Stretches around a phrase in very many wordings come without a shard.
+    """
+    last = None
+    for a in sorted((a for a in asked if a["place"] % (1 << CHECK_BITS) == check), key=lambda a: a["place"]):
+        start, hot = a["place"] >> CHECK_BITS, a["places"] > HOT_PLACES
+        end, tasks = start + a["size"], a["places"] // HOT_PLACES + 1
+        shard = None if a["many"] else a["home"] if hot else a["home"] % shards
+        if last and last[2] == shard and last[1] == start + window - 1:
+            last = last[0], end, shard, max(tasks, last[3])
+            continue
+        if last:
+            yield last
+        last = start, end, shard, tasks
+    if last:
+        yield last
+
+
+def _passages_of(keyed: DataFrame, shared: DataFrame, shards: int, window: int) -> DataFrame:
+    """The words of shared stretches with their shard."""
 
     def cut(batches):
         for batch in batches:
@@ -78,20 +100,15 @@ def _texts_of(keyed: DataFrame, shared: DataFrame, window: int) -> DataFrame:
             texts = batch.column("text").cast(pa.large_binary())
             for doc, check, text, asked in zip(*(batch.column(c).to_pylist() for c in ("doc", "check")), texts, batch.column("asked")):
                 words = (text.as_py() or b"").split()
-                for a in asked.as_py():
-                    if a["place"] % (1 << CHECK_BITS) != check:
-                        continue
-                    start, single = a["place"] >> CHECK_BITS, a["many"] and a["places"] > HOT_PLACES
-                    size = window if single else a["size"]
-                    for s in range(start, start + a["size"] - size + 1):
-                        rows.append((a["anchor"], a["places"], single, doc, (s << CHECK_BITS) + check, b" ".join(words[s:s + size])))
-            kinds = {"anchor": pa.int64(), "places": pa.int64(), "single": pa.bool_(), "doc": pa.int64(), "place": pa.int64(), "words": pa.string()}
-            columns = zip(*rows) if rows else [()] * len(kinds)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], names=list(kinds))
+                for start, end, shard, tasks in _merged(asked.as_py(), check, shards, window):
+                    rows.append((shard, tasks, doc, (start << CHECK_BITS) + check, b" ".join(words[start:end])))
+            columns = zip(*rows) if rows else [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.string()])],
+                                             names=["shard", "salts", "doc", "place", "words"])
 
     # All columns are passed on, so that this join and that of the result share one shuffle of the texts.
     return keyed.join(shared, F.col("doc") == F.col("of")).mapInArrow(
-        cut, "anchor long, places long, single boolean, doc long, place long, words string")
+        cut, "shard long, salts long, doc long, place long, words string")
 
 
 def _word_hashes(texts: pa.Array):
@@ -160,6 +177,20 @@ def _matched(passages: DataFrame, window: int) -> DataFrame:
             .mapInArrow(read, "doc long, place long, size long"))
 
 
+def _repeated_windows(passages: DataFrame, window: int) -> DataFrame:
+    """Windows at two places or more, by their own hashes.
+
+    For stretches around phrases in hundreds of surroundings: the automaton of these would have no size bound.
+    """
+    words = F.split("words", " ")
+    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - window + 1), lambda i: F.xxhash64(F.slice(words, i, window)))
+    every = passages.select("doc", "place", F.posexplode(hashes).alias("i", "window")).select(
+        "doc", (F.col("place") + F.shiftleft(F.col("i").cast("long"), CHECK_BITS)).alias("place"), "window")
+    at = F.xxhash64("doc", "place")
+    again = every.groupBy(F.col("window").alias("known")).agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first <> last")
+    return every.join(again, F.col("window") == F.col("known")).select("doc", "place", F.lit(window).cast("long").alias("size"))
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """Remove from documents (doc_id, text) each word covered by ``window`` words in a row found anywhere else.
 
@@ -179,16 +210,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
                         F.pmod(text_hash, F.lit(1 << CHECK_BITS)).alias("check"), "text", "doc_id")
     shared = _shared_passages(keyed, window).checkpoint()
     words = shared.agg(F.sum(F.aggregate("asked", F.lit(0).cast("long"), lambda n, a: n + a["size"]))).first()[0] or 0
-    hot = F.col("places") > HOT_PLACES
-    passages = _texts_of(keyed, shared, window).withColumn("at", F.xxhash64("doc", "place"))
-    shards = passages.where("not single").withColumns({
-        "shard": F.when(hot, F.col("anchor")).otherwise(F.pmod("anchor", F.lit(words // SHARD_WORDS + 1))),
-        "salts": F.floor(F.col("places") / HOT_PLACES) + 1})
-    # A phrase in very many surroundings: its windows spread by their own hashes.
-    singles = passages.where("single").select(F.xxhash64("words").alias("window"), "at", "doc", "place")
-    again = singles.groupBy(F.col("window").alias("known")).agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first <> last")
-    singles = singles.join(again, F.col("window") == F.col("known")).select("doc", "place", F.lit(window).cast("long").alias("size"))
-    gone = _matched(shards, window).unionAll(singles).groupBy(F.col("doc").alias("of")).agg(
+    passages = _passages_of(keyed, shared, words // SHARD_WORDS + 1, window).withColumn("at", F.xxhash64("doc", "place"))
+    singles = _repeated_windows(passages.where("shard is null"), window)
+    gone = _matched(passages.where("shard is not null"), window).unionAll(singles).groupBy(F.col("doc").alias("of")).agg(
         F.collect_list("place").alias("places"), F.collect_list("size").alias("sizes"))
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
