@@ -1,3 +1,7 @@
+import os
+import subprocess
+import sys
+
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, rows_of
@@ -31,10 +35,10 @@ def test_corpus_table_jobs_on_fresh_table(spark, sf001):
     CT.publish_corpus(spark, corpus, table)
     CT.publish_corpus(spark, corpus, table)
     assert spark.table(table).count() == 2 * corpus.count()
-    CT.compact(spark, table, f"{run}/v")
+    CT.compact(spark, table)
     assert spark.table(table).count() == corpus.distinct().count()
-    CT.merge_corpus(spark, corpus, table, f"{run}/v")
-    CT.merge_corpus(spark, corpus, table, f"{run}/v")
+    CT.merge_corpus(spark, corpus, table)
+    CT.merge_corpus(spark, corpus, table)
     assert spark.table(table).count() == corpus.distinct().count()
     assert spark.newSession().sql(f"SELECT count(*) FROM {table}").first()[0] == corpus.distinct().count()
 
@@ -69,3 +73,50 @@ def test_csv_import_sets_malformed_records_aside(spark, tmp_path):
     rows = prep.import_csv_sources(spark, {"annotated": f"{tmp_path}/a.csv", "polarity": f"{tmp_path}/p.csv"}, out)
     assert rows_of(rows) == [("annotated", "1", "1", "two\nlines"), ("polarity", "a1", "positive", " hi ")]
     assert [r.tweet for r in spark.read.parquet(f"{out}/malformed/annotated").collect()] == ["bad"]
+
+
+PUBLISHER = """
+import sys
+from toxiscope.operators import corpus_table as CT
+from toxiscope.schemas import CORPUS
+from toxiscope.session import build_session
+folder, text, rewrite = sys.argv[1:]
+spark = build_session("publisher", "local[2]", {"spark.sql.warehouse.dir": folder + "/warehouse", "spark.checkpoint.dir": folder + "/work"})
+table = CT.ensure_corpus_table(spark, "corpora")
+if rewrite == "yes":
+    CT.compact(spark, table)
+CT.publish_corpus(spark, spark.createDataFrame([(1, 0, text)], CORPUS), table)
+print("rows", sorted(r.tweet for r in spark.table(table).collect()))
+"""
+
+
+def test_later_applications_see_and_extend_the_table(tmp_path):
+    """Each application has a catalog of its own; only the warehouse folder is shared."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+    def publish(text, rewrite="no"):
+        out = subprocess.run([sys.executable, "-c", PUBLISHER, str(tmp_path), text, rewrite], capture_output=True, text=True,
+                             env={**os.environ, "PYTHONPATH": root}, timeout=300, cwd=tmp_path)
+        assert out.returncode == 0, out.stderr[-3000:]
+        return out.stdout.splitlines()[-1]
+
+    assert publish("first") == "rows ['first']"
+    assert publish("first") == "rows ['first', 'first']"
+    assert publish("second", rewrite="yes") == "rows ['first', 'second']"
+    assert publish("third") == "rows ['first', 'second', 'third']"
+
+
+def test_repair_restores_only_what_is_certain(spark):
+    # Made-up posts and what loads through plain CSV files left of them.
+    posts = spark.createDataFrame([(1, "  padded\t"), (2, "two\nlines"), (3, "as is"), (4, " "), (5, None)], "_c0 long, tweet string")
+    others = spark.createDataFrame([("one ", "positive"), ("one ", "positive"), ("twice", "positive"), (" twice", "positive"),
+                                    ("\nx", "positive"), ("lost\n", "neutral"), ("", "positive"), (None, "positive")], "text string, sentiment string")
+    table = spark.createDataFrame([
+        ("1", 1, "padded"), ("1", 1, "padded"), ("2", 0, '"two'), ('lines"', None, None), ("3", 1, "other"), ("4", 1, None), ("5", 0, None),
+        (None, 0, "one"), (None, 0, "twice"), (None, 0, '"'), (None, 0, '"lost'), (None, 0, None), (None, None, None), ("9", None, None),
+    ], "_c0 string, sentiment int, tweet string")
+    got = [tuple(r) for r in CT.repaired_rows(table, posts, others).collect()]
+    want = [("1", 1, "  padded\t")] * 2 + [
+        ("2", 0, "two\nlines"), ("3", 1, "other"), ("4", 1, " "), ("5", 0, None), (None, 0, "one "), (None, 0, "twice"), (None, 0, "\nx"),
+        (None, 0, '"lost'), (None, 0, None), (None, None, None), ("9", None, None)]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
