@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from toxiscope.llm.decontamination import benchmark_overlaps
-from toxiscope.llm.line_dedup import LEAST_WORDS, drop_repeated_lines
+from toxiscope.llm.line_dedup import drop_repeated_lines
 from toxiscope.llm.quality_rules import judge_quality
 from toxiscope.llm.simhash import near_duplicates
 from toxiscope.llm.source_mixing import mix_sources
@@ -17,8 +17,8 @@ from toxiscope.session import new_run_dir
 from toxiscope.sources.tables import table_path
 
 
-#: Matches texts that have a line long enough to be compared with others.
-COMPARED_LINE = f"(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09\\x0B-\\x0D]++){{{LEAST_WORDS - 1}}}[^\\x20\\x09-\\x0D]"
+#: Documents that keep a smaller share of their text when repeated lines go are copies of earlier ones.
+LEAST_KEPT = 0.5
 
 
 def _chosen(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -35,10 +35,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated lines out of the texts.
 
-    Documents that lose lines and keep none but those too short to be compared go: they are copies
-    of earlier text, and near-duplicate search could not match what is left to its original.
+    Documents that lose most of their text go: they are exact or near copies of earlier ones, and
+    near-duplicate search could not match the few lines that are left to the original.
     """
-    done = drop_repeated_lines(docs).where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(COMPARED_LINE))
+    whole = docs.withColumn("_length", F.length("text"))
+    done = drop_repeated_lines(whole).where((F.col("n_dropped_lines") == 0) | (F.length("text") >= LEAST_KEPT * F.col("_length")))
     if "n_chars" in docs.columns:
         done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return done.select(*[F.col(f"`{c}`") for c in docs.columns])
