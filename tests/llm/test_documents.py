@@ -96,6 +96,41 @@ def test_personal_data_of_all_kinds_is_proposed(spark):
     assert found == {i: [(kind, value)] if kind else [] for i, (_, kind, value) in enumerate(cases)}
 
 
+def test_numbers_without_a_right_check_are_not_reported(spark):
+    # Invented numbers: plain digits, and identity and account numbers with a wrong and a right check.
+    cases = [("batch 4929123412341234 done", None), ("ref 1234567890123456789012", None), ("dni 12345678A", None), ("dni 12345678Z", "identity"),
+             ("iban GB82 WEST 1234 5698 7654 33", None), ("iban GB82 WEST 1234 5698 7654 32", "identity"), ("secret=4929123412341234", "secret"),
+             ("key: 9f86d081884c7d659a2feaa0c55ad015", "secret")] * 15
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: [KINDS[s.kind] for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert found == {i: [kind] if kind else [] for i, (_, kind) in enumerate(cases)}
+
+
+def test_contact_data_equals_plain_patterns():
+    """The fast scanners find what the patterns say, leftmost and without overlaps."""
+    def luhn(digits):
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def plain(text):
+        found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        found += [(m.start(), 1, m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+                  if all(int(p) <= 255 for p in m[0].split("."))]
+        for m in re.finditer(r"[0-9]([ -]?[0-9])+", text):
+            digits = re.sub("[^0-9]", "", m[0])
+            found += [(m.start(), 2, m.end())] if 12 <= len(digits) <= 19 and luhn(digits) else []
+        found += [(m.start(), 3, m.end()) for m in re.finditer(r"\+[0-9][ ().0-9-]+[0-9]", text) if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
+        return sorted(found)
+
+    rng = random.Random(8)
+    pieces = ["a", "Z.", "@", "-", ".", "%", "+", " ", "(", "1", "23", "255", "256", "10.0.0.1", "4111 1111 1111 1111", "@b.co", "\n", "é", "+49 30 1234567"]
+    hits = 0
+    for _ in range(30000):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randrange(1, 14)))
+        assert contact_spans(text) == plain(text)
+        hits += bool(plain(text))
+    assert hits > 5000
+
+
 def test_quality_rejects_outliers_only(spark):
     rng = random.Random(4)
     clean = [prose(rng, rng.randrange(60, 900)) for _ in range(300)]

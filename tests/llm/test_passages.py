@@ -125,7 +125,22 @@ def test_repeated_rows_keep_the_same_lines(spark):
 def test_copies_leave_no_fragments(spark):
     rng = random.Random(6)
     text = f"Contents\n{prose(rng, 30)}\nPage 2\n{prose(rng, 30)}\n"
-    texts = [text, text, "Salt\nPepper", f"{prose(rng, 20)}\n{text}", None]
+    texts = [text, text, "Salt\nPepper", f"{prose(rng, 80)}\n{text}", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     left = {r.doc_id: r.text for r in corpus_pipeline.line_dedup(spark, docs, "").collect()}
     assert set(left) == {0, 2, 3, 4} and left[0] == text and left[2] == texts[2]
+
+
+def test_near_copies_go_and_others_stay(spark):
+    rng = random.Random(7)
+    originals = [[prose(rng, 28) for _ in range(10)] for _ in range(100)]
+    texts = ["\n".join(lines) for lines in originals]
+    for lines in originals:
+        words = [line.split(" ") for line in lines]
+        for _ in range(4):
+            rng.choice(words)[rng.randrange(28)] = "changed"
+        texts.append("\n".join(map(" ".join, words)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.simhash_dedup(spark, corpus_pipeline.line_dedup(spark, docs, ""), "").collect()}
+    assert {i: left.get(i) for i in range(100)} == dict(enumerate(texts[:100]))
+    assert len(left) <= 110 and all(len(t) > 0.5 * len(texts[i]) for i, t in left.items())

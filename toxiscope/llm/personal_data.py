@@ -29,7 +29,7 @@ TOKEN_FROM_DIGIT = re.compile(r"[0-9][A-Za-z0-9_+/-]*")
 LEAST_SECRET = 16
 
 KEY_FORMATS = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z-]{20,}|xox[abp]-[0-9A-Za-z-]+"
-                         r"|[0-9a-f]{16,}|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
+                         r"|(?=[0-9]*[a-f])[0-9a-f]{16,}|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
 SLUG = re.compile(r"[0-9]+|[A-Za-z]+(?:[-_/][A-Za-z]+)*[-_/]?[0-9]{0,4}|(?:[A-Za-z0-9]{1,12}[-_/])+[A-Za-z0-9]{0,12}")
 CREDENTIAL_WORDS = frozenset("password passwd pwd secret token key apikey api_key auth bearer credential credentials login".split())
 REFERENCE_WORDS = frozenset("id isbn issn doi page figure table section version build revision commit order invoice "
@@ -43,6 +43,8 @@ ASSIGNED = re.compile(r"(?<![A-Za-z0-9])(?:" + "|".join(sorted(CREDENTIAL_WORDS,
 IDENTITY_FORMATS = re.compile(r"(?<![0-9A-Za-z-])(?:(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"
                               r"|[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z] ?[0-9]{2} ?[0-9]{2} ?[0-9]{2} ?[A-D]"
                               r"|[0-9]{8}-?[A-HJ-NP-TV-Z]|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![0-9A-Za-z-])")
+#: Check letters of Spanish identity numbers, by the number modulo 23.
+IDENTITY_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 IDENTITY_WORDS = frozenset("ssn social security insurance nino dni nif passport identity iban account tax".split())
 UPPER, LOWER = "A-ZÀ-ÖØ-Þ", "a-zß-öø-ÿ"
 CAPITALISED = re.compile(f"\\b[{UPPER}][{LOWER}]+(?:[ -][{UPPER}][{LOWER}]+)*\\b")
@@ -73,6 +75,16 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(2 * d - 9 * (d > 4) for d in doubled)) % 10 == 0
 
 
+def _true_identity(number: str) -> bool:
+    """Whether the check letter of a Spanish identity number or the check digits of a bank account are right."""
+    plain = number.replace(" ", "").replace("-", "")
+    if re.fullmatch("[0-9]{8}[A-Z]", plain):
+        return IDENTITY_LETTERS[int(plain[:8]) % 23] == plain[8]
+    if re.match("[A-Z]{2}[0-9]{2}", plain) and len(plain) >= 12:
+        return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    return True
+
+
 def contact_spans(text: str) -> list[Span]:
     """Emails, IP addresses, payment cards and phone numbers, ordered by start and kind."""
     found, done, at = [], 0, text.find("@")
@@ -98,14 +110,14 @@ def contact_spans(text: str) -> list[Span]:
 
 
 def long_tokens(text: str, taken: list[Span]) -> list[tuple[int, int]]:
-    """Tokens of at least 16 characters with a digit, outside the spans already found."""
+    """Tokens of at least 16 characters with digits and letters, outside the spans already found."""
     found, done = [], 0
     for m in TOKEN_FROM_DIGIT.finditer(text):
         start, end = m.span()
         while start > done and text[start - 1] in TOKEN:
             start -= 1
         done = end
-        if end - start >= LEAST_SECRET and not any(a < end and start < b for a, _, b in taken):
+        if end - start >= LEAST_SECRET and re.search("[A-Za-z]", text[start:end]) and not any(a < end and start < b for a, _, b in taken):
             found.append((start, end))
     return found
 
@@ -130,7 +142,7 @@ def candidates(text: str, taken: list[Span]) -> list[Span]:
     assigned = [(m.start(1), m.start(1) + len(m[1].rstrip(".:!?)]}"))) for m in ASSIGNED.finditer(text)]
     proposed = [
         *((a, SECRET, b) for a, b in assigned if b - a >= 4),
-        *((m.start(), IDENTITY, m.end()) for m in IDENTITY_FORMATS.finditer(text)),
+        *((m.start(), IDENTITY, m.end()) for m in IDENTITY_FORMATS.finditer(text) if _true_identity(m[0])),
         *((a, SECRET, b) for a, b in long_tokens(text, taken)),
         *((m.start(), ADDRESS, m.end()) for m in ADDRESSES.finditer(text)),
         *((a, NAME, b) for a, b in person_names(text))]
