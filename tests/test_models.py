@@ -137,3 +137,15 @@ def test_evaluation_counts_default_test_split(spark, sf001):
     mo.saved(spark, sf001, K)
     row = mo.evaluate_saved_model(spark, sf001).first()
     assert row.n_rows == test.filter("text IS NOT NULL").count()
+
+
+def test_scores_do_not_depend_on_a_retraining(spark, sf001):
+    from toxiscope.plans import streams as st
+    _, before = mo.saved(spark, sf001, K)
+    hours = rows_of(st.predictions_by_hour(spark, sf001))
+    folder = st.stored_predictions(spark, sf001)["scored"]
+    files = sorted(spark.read.parquet(folder).inputFiles())
+    mo.retrain_with_messages(spark, sf001)
+    assert mo.saved(spark, sf001, K)[1] == before
+    assert rows_of(st.predictions_by_hour(spark, sf001)) == hours
+    assert sorted(spark.read.parquet(folder).inputFiles()) == files

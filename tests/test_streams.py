@@ -73,7 +73,7 @@ def test_window_counts_match_batch(spark, sf001):
 
 def test_stream_scoring_equals_batch(spark, sf001):
     saved(spark, sf001, 200)
-    run, paths = st.scored_stream_run(spark, sf001, "score-test")
+    paths = st.scored_stream_run(spark, sf001, "score-test")
     scored = spark.read.schema(st.SCORED_SCHEMA).parquet(paths["scored"])
     versions = [r[0] for r in scored.select("model_version").distinct().collect()]
     assert len(versions) == 1
@@ -131,3 +131,45 @@ def test_live_run_scores_every_message_with_text(spark, sf001):
         "value", F.lit(0).alias("partition"), F.col("tick").alias("offset"), F.lit(None).cast("timestamp").alias("timestamp")))
     assert sorted((r.sent_at, r.id, r.text) for r in out) == sorted(
         (r.sent_at, r.id_text, r.text) for r in sent.filter("text IS NOT NULL").collect())
+
+
+def test_retries_on_the_stream_equal_the_batch_job(spark, sf001):
+    """Many micro-batches and a restart; the log is landed in offset order in small files."""
+    from toxiscope.schemas import MESSAGE_LOG
+    from toxiscope.streaming.retries import start_retry_filter
+    run = new_run_dir(spark, "retry-test")
+    log = message_log(spark, sf001).where("partition = 0")
+    log.coalesce(1).sort("offset").write.option("maxRecordsPerFile", log.count() // 6 + 1).parquet(f"{run}/log")
+    for _ in range(2):
+        stream = spark.readStream.schema(MESSAGE_LOG).option("maxFilesPerTrigger", 1).parquet(f"{run}/log")
+        I.run_to_end(start_retry_filter(stream, f"{run}/sent", f"{run}/cp"))
+    got = spark.read.schema(MESSAGE_LOG).parquet(f"{run}/sent")
+    assert rows_of(got) == rows_of(MS.drop_retries(log, 10).select(*MESSAGE_LOG.names))
+
+
+def test_retry_state_holds_recent_records_only():
+    from toxiscope.schemas import MESSAGE_LOG
+    from toxiscope.streaming.retries import RetryFilter
+
+    class State:
+        value = None
+
+        def getValueState(self, name, schema):
+            return self
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    state, retries = State(), RetryFilter(window_seconds=10, lateness_seconds=100)
+    retries.init(state)
+    sent, second = [], 1_000_000
+    for batch in range(200):
+        # Made-up records: one message every 5 s, each sent again 3 s later.
+        rows = [{**dict.fromkeys(MESSAGE_LOG.names), "offset": 2 * i + again, "digest": f"m{i}", "micros": (5 * i + 3 * again) * second}
+                for i in range(batch * 10, batch * 10 + 10) for again in (1, 0)]
+        sent += [r.offset for r in retries.handleInputRows((0, 0), iter(rows), None)]
+        assert len(state.value[0]) <= 2 * (110 // 5 + 1)
+    assert sent == list(range(0, 4000, 2))

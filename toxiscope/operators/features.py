@@ -103,6 +103,40 @@ def top_terms_per_label(corpus: DataFrame, k: int = 20, label_col: str = "label"
     return ranked.select(F.col("label").cast("int"), F.col("rank").cast("int"), "token", "doc_freq")
 
 
+def text_frequencies(texts: DataFrame, text_col: str, *groups: str) -> DataFrame:
+    """Per group and filtered token (the empty one aside), the number of texts that hold it."""
+    held = F.explode(F.array_distinct(filtered_tokens(F.col(text_col)))).alias("token")
+    return texts.select(*groups, held).filter("token <> ''").groupBy(*groups, "token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def word_drift(train: DataFrame, messages: DataFrame, limit: float = 5.0, text_col: str = "text") -> DataFrame:
+    """Per day of ``messages`` (day, text), the words used in a clearly different share of texts than in ``train``.
+
+    Shares are compared by a two-sample z test.  A word is tested where at least ten texts on either side would
+    hold it if both used it alike, and has shifted if z is beyond ``limit`` either way.  Returns day, n_messages,
+    n_tested, shifted_tokens (sorted) and alarm.  The days are collected; there is one value for each.
+    """
+    train = train.filter(F.col(text_col).isNotNull())
+    m = float(train.count())
+    days = messages.groupBy("day").agg(F.count(F.lit(1)).alias("n_messages"))
+    known = [r.day for r in days.select("day").collect()]
+    # Every training word is compared with every day, also where the day lacks it.
+    before = text_frequencies(train, text_col).select(F.explode(F.array(*map(F.lit, known)).cast("array<date>")).alias("day"), "token",
+                                                      F.col("n").alias("a"), F.lit(0).cast("long").alias("b"))
+    now = text_frequencies(messages, text_col, "day").select("day", "token", F.lit(0).cast("long").alias("a"), F.col("n").alias("b"))
+    both = before.unionAll(now).groupBy("day", "token").agg(F.sum("a").cast("double").alias("a"), F.sum("b").cast("double").alias("b"))
+    n = F.col("n_messages").cast("double")
+    tested = both.join(F.broadcast(days), "day").withColumn("p", (F.col("a") + F.col("b")) / (m + n)).filter(
+        (F.col("a") + F.col("b") < m + n) & ((F.col("a") + F.col("b")) * F.least(F.lit(m), n) >= 10 * (m + n)))
+    z = (F.col("b") / n - F.col("a") / m) / F.sqrt(F.col("p") * (1 - F.col("p")) * (1 / F.lit(m) + 1 / n))
+    shifted = F.array_sort(F.collect_list(F.when(F.abs(z) > limit, F.col("token"))))
+    found = tested.groupBy(F.col("day").alias("of")).agg(F.count(F.lit(1)).alias("n_tested"), shifted.alias("shifted_tokens"))
+    tokens = F.coalesce("shifted_tokens", F.array().cast("array<string>"))
+    return days.join(found, F.col("day") == F.col("of"), "left").select(
+        "day", "n_messages", F.coalesce("n_tested", F.lit(0)).cast("long").alias("n_tested"), tokens.alias("shifted_tokens"),
+        (F.size(tokens) > 0).alias("alarm"))
+
+
 def token_count_quantiles(df: DataFrame, group_col: str, text_col: str,
                           quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
     """Approximate token-count percentiles per group (rank error about 1/accuracy)."""

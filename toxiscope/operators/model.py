@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -18,7 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxiscope.functions.hashing import DEFAULT_BUCKETS
+from toxiscope.functions.hashing import DEFAULT_BUCKETS, with_bucket_counts
+from toxiscope.operators.features import filtered_tokens
 
 # Logistic-regression settings: no penalty, 100 iterations, tolerance 1e-6,
 # intercept, standardised features (MLlib's defaults, stated explicitly).
@@ -93,6 +95,34 @@ def coefficients(model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "bucket int, coefficient double")
 
 
+def word_weights(model: PipelineModel, words: DataFrame) -> DataFrame:
+    """Distinct ``words`` (token) with what one occurrence adds to the log-odds of label 1: idf times coefficient.
+
+    A word shares its weight with all others in its hash bucket; one whose bucket no training text used weighs 0.
+    """
+    hashing, idf, regression = model.stages[2:]
+    both = idf.idf.toArray() * regression.coefficients.toArray()
+    both[np.array(idf.docFreq) == 0] = 0.0
+    buckets = with_bucket_counts(words.select("token").distinct().withColumn("_tokens", F.array("token")), "_tokens", hashing.getNumFeatures())
+    weights = words.sparkSession.createDataFrame(list(enumerate(both.tolist())), "bucket int, weight double")
+    return buckets.select("token", F.col("bucket_counts")[0]["bucket"].alias("bucket")).join(F.broadcast(weights), "bucket").select("token", "weight")
+
+
+def explain(model: PipelineModel, rows: DataFrame, text_col: str = "text") -> DataFrame:
+    """Per row and distinct word: its count and what it adds to the row's log-odds; one more row has the intercept.
+
+    Returns the other input columns with token, n and contribution; token and n are NULL with the intercept.
+    Rows with NULL text are left out.
+    """
+    keys = [c for c in rows.columns if c != text_col]
+    rows = rows.filter(F.col(text_col).isNotNull())
+    counts = rows.select(*keys, F.explode(filtered_tokens(F.col(text_col))).alias("token")).groupBy(*keys, "token").agg(
+        F.count(F.lit(1)).cast("int").alias("n"))
+    shares = counts.join(word_weights(model, counts), "token").select(*keys, "token", "n", (F.col("n") * F.col("weight")).alias("contribution"))
+    intercept = F.lit(float(model.stages[-1].intercept)).alias("contribution")
+    return shares.unionByName(rows.select(*keys, F.lit(None).cast("string").alias("token"), F.lit(None).cast("int").alias("n"), intercept))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -14,7 +14,8 @@ from toxiscope.functions.text import stop_words_sql_list
 from toxiscope.operators import features as X
 from toxiscope.operators import prepare as P
 from toxiscope.operators.features import filtered_tokens
-from toxiscope.plans.preparation import CORPUS_SQL, split_corpus
+from toxiscope.plans.messages import INGESTED_SQL, ingested
+from toxiscope.plans.preparation import CORPUS_SQL, build_corpus, split_corpus
 from toxiscope.plans.profiles import tokens_sql
 from toxiscope.session import ensure_settings, shared_dir
 from toxiscope.sources.tables import annotated, polarity
@@ -38,6 +39,27 @@ SELECT label, rank, token, doc_freq FROM (
          token, doc_freq FROM freq) WHERE rank <= 20
 """
 
+MESSAGE_DRIFT_SQL = f"""
+WITH texts AS (
+  SELECT NULL::DATE AS day, row_number() OVER () AS i, text FROM ({CORPUS_SQL}) WHERE text IS NOT NULL
+  UNION ALL SELECT record_time::DATE, row_number() OVER (), text FROM ({INGESTED_SQL})),
+tokens AS (
+  SELECT day, unnest(list_distinct(list_filter({tokens_sql('text')},
+         lambda x: x <> '' AND NOT list_contains({stop_words_sql_list()}, lower(x))))) AS token FROM texts),
+counts AS (SELECT day, token, count(*)::DOUBLE AS k FROM tokens GROUP BY ALL),
+days AS (SELECT day, count(*) AS n, (SELECT count(*) FROM texts WHERE day IS NULL)::DOUBLE AS m FROM texts WHERE day IS NOT NULL GROUP BY day),
+pairs AS (
+  SELECT days.day, n, m, t.token, coalesce(c.k, 0) AS a, coalesce(d.k, 0) AS b, (a + b) / (m + n) AS p
+  FROM days CROSS JOIN (SELECT DISTINCT token FROM counts) t
+  LEFT JOIN counts c ON c.day IS NULL AND c.token = t.token LEFT JOIN counts d ON d.day = days.day AND d.token = t.token),
+tested AS (
+  SELECT *, (b / n - a / m) / sqrt(p * (1 - p) * (1 / m + 1 / n)) AS z FROM pairs
+  WHERE p > 0 AND a + b < m + n AND (a + b) * least(m, n) >= 10 * (m + n))
+SELECT *, len(shifted_tokens) > 0 AS alarm FROM (SELECT day, n AS n_messages, (SELECT count(*) FROM tested t WHERE t.day = days.day) AS n_tested,
+       coalesce((SELECT list(token ORDER BY token) FROM tested t WHERE t.day = days.day AND abs(z) > 5), []) AS shifted_tokens
+FROM days)
+"""
+
 
 def tokenize_texts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every annotated post with text."""
@@ -98,3 +120,10 @@ def approx_token_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
     a = annotated(spark, root).filter(F.col("class").isin(0, 1, 2))
     return X.token_count_quantiles(a, "class", "tweet").select(
         F.col("class").cast("int"), F.col("q").cast("double"), F.col("tokens").cast("long"))
+
+
+def message_drift_alarm(spark: SparkSession, root: str, cap: int = P.DEFAULT_CAP, limit: float = 5.0) -> DataFrame:
+    """Day by day, whether messages use words so differently from the training texts that the model should be retrained."""
+    ensure_settings(spark)
+    messages = ingested(spark, root).select(F.to_date("record_time").alias("day"), "text")
+    return X.word_drift(build_corpus(spark, root, cap), messages, limit)

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from toxiscope.functions.hashing import DEFAULT_BUCKETS
+from toxiscope.functions.text import is_blank
 from toxiscope.operators import metrics as M
 from toxiscope.operators import model as ML
 from toxiscope.operators import prepare as P
+from toxiscope.operators import tuning as TU
+from toxiscope.operators.ranking import first_n_per_group
 from toxiscope.plans.messages import ingested
-from toxiscope.plans.preparation import split_corpus, write_training_data
-from toxiscope.session import new_run_dir, shared_dir
-from toxiscope.sources.tables import polarity, published_corpus
+from toxiscope.plans.preparation import build_corpus, split_corpus, write_training_data
+from toxiscope.session import ensure_settings, new_run_dir, shared_dir
+from toxiscope.sources.tables import annotated, polarity, published_corpus
 
 
 def train_model(spark: SparkSession, train_path: str, test_path: str, model_root: str,
-                rejects_path: str | None = None, holdout: int | None = None) -> tuple[str, DataFrame, float]:
+                rejects_path: str | None = None, holdout: int | None = None,
+                origin: str = "train") -> tuple[str, DataFrame, float]:
     """Fit on train, score test once, compute its AUC and publish the model as a new version.
 
     Rows with NULL text go to ``rejects_path``.  Fails, saving no model, if a label has no
     train rows with text.  The scored test rows are written next to the model
-    (``scores/<version>``), and so is a record of the AUC, the datasets and the ``holdout``
-    they were split with (``records/<version>``); readers see the version only after both.
+    (``scores/<version>``), and so is a record of the AUC, the datasets, the ``holdout``
+    they were split with and the ``origin`` of the model (``records/<version>``); readers see the version
+    only after both.
     Returns (version, scored test rows, auc).
     """
     train = spark.read.parquet(train_path)
@@ -39,11 +46,18 @@ def train_model(spark: SparkSession, train_path: str, test_path: str, model_root
     ML.score(ML.load_version(root, version), test).write.mode("overwrite").parquet(f"{root}/scores/{version}")
     scored = spark.read.parquet(f"{root}/scores/{version}")
     auc = M.roc_auc_exact(scored, "probability", "label").first().auc
-    spark.createDataFrame([(version, float(auc), train_path, test_path, holdout)],
-                          "version string, auc double, train string, test string, holdout int") \
+    _publish_with_record(spark, root, version, origin, auc, train_path, test_path, holdout)
+    return version, scored, auc
+
+
+RECORD_SCHEMA = "version string, auc double, train string, test string, holdout int, origin string"
+
+
+def _publish_with_record(spark: SparkSession, root: str, version: str, origin: str, auc: float,
+                         train: str | None = None, test: str | None = None, holdout: int | None = None) -> None:
+    spark.createDataFrame([(version, float(auc), train, test, holdout, origin)], RECORD_SCHEMA) \
         .write.mode("overwrite").parquet(f"{root}/records/{version}")
     ML.publish_version(root, version)
-    return version, scored, auc
 
 
 def _require_both_labels(train: DataFrame) -> None:
@@ -59,8 +73,8 @@ def model_store(spark: SparkSession, root: str) -> str:
 
 
 def version_record(spark: SparkSession, model_root: str, version: str) -> Row:
-    """AUC, dataset paths and hold-out of a version that ``train_model`` published."""
-    return spark.read.parquet(f"{model_root.rstrip('/')}/records/{version}").first()
+    """AUC, dataset paths, hold-out and origin of a version that these jobs published."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{model_root.rstrip('/')}/records/{version}").first()
 
 
 def trained(spark: SparkSession, root: str, k: int = P.DEFAULT_HOLDOUT) -> tuple[str, Row]:
@@ -72,14 +86,21 @@ def trained(spark: SparkSession, root: str, k: int = P.DEFAULT_HOLDOUT) -> tuple
 
 
 def saved(spark: SparkSession, root: str, k: int = P.DEFAULT_HOLDOUT) -> tuple[str, Row]:
-    """The data set's latest model version; trains one with hold-out ``k`` only if none exists."""
+    """The version last trained on the data set's train split; trains one with hold-out ``k`` only if none exists.
+
+    Versions that were retrained with messages or tuned lie in the same store, but scores and evaluations must
+    not depend on which of those jobs ran before.
+    """
     model_root = model_store(spark, root)
-    version = ML.latest_version(spark, model_root)
-    return trained(spark, root, k) if version is None else (model_root, version_record(spark, model_root, version))
+    for version in reversed(ML.published_versions(spark, model_root)):
+        record = version_record(spark, model_root, version)
+        if record.origin == "train":
+            return model_root, record
+    return trained(spark, root, k)
 
 
 def saved_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The data set's latest model, loaded from storage."""
+    """The data set's saved model, loaded from storage."""
     model_root, record = saved(spark, root)
     return ML.load_version(model_root, record.version)
 
@@ -117,7 +138,8 @@ def retrain_with_messages(spark: SparkSession, root: str) -> DataFrame:
         .join(test.select("text").distinct(), "text", "left_anti")
     run = new_run_dir(spark, "retraining")
     train.unionByName(added, allowMissingColumns=True).write.parquet(f"{run}/train")
-    version, _, _ = train_model(spark, f"{run}/train", current.test, model_root, holdout=current.holdout)
+    version, _, _ = train_model(spark, f"{run}/train", current.test, model_root, holdout=current.holdout,
+                                origin="retrain")
     n_test = test.filter(F.col("text").isNotNull()).count()
     rows = []
     for name, record in (("current", current), ("retrained", version_record(spark, model_root, version))):
@@ -202,3 +224,60 @@ def false_alarms_by_author_group(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("attribute", "value") \
         .agg(F.count(F.lit(1)).alias("n_posts"), F.sum("prediction").cast("long").alias("n_flagged")) \
         .withColumn("flagged_share", F.col("n_flagged") / F.col("n_posts"))
+
+
+def _folded_corpus(spark: SparkSession, root: str, cap: int, folds: int) -> DataFrame:
+    """The corpus rows with text and their fold, stored for the passes to come."""
+    path = new_run_dir(spark, "folds") + "/corpus"
+    rows = build_corpus(spark, root, cap).filter(F.col("text").isNotNull())
+    rows.withColumn("fold", TU.fold_of(F.col("text"), folds)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def tune_classifier(spark: SparkSession, root: str, cap: int = P.DEFAULT_CAP, folds: int = 3,
+                    widths: tuple[int, ...] = (10_000, 100_000), penalties: tuple[float, ...] = (0.0, 0.001, 0.01)) -> DataFrame:
+    """Compare feature widths and penalties by cross-validation on the corpus, fit the best one on all of it and save that.
+
+    One row per setting and fold with the AUC of the fold, which neither the model nor its feature weights saw.
+    """
+    corpus = _folded_corpus(spark, root, cap, folds)
+    found = TU.cross_validation(corpus, widths, penalties)
+    width, penalty = next((f[0], f[1]) for f in found if f[-1])
+    mean = sum(f[5] for f in found if f[-1]) / sum(f[-1] for f in found)
+    model_root = model_store(spark, root)
+    version = ML.write_version(ML.fit_pipeline(corpus, num_features=width, regParam=penalty), model_root)
+    _publish_with_record(spark, model_root, version, "tuned", mean)
+    return spark.createDataFrame(found, "n_buckets int, penalty double, fold int, n_train bigint, n_test bigint, auc double, best boolean")
+
+
+def suspect_labels(spark: SparkSession, root: str, cap: int = P.DEFAULT_CAP, folds: int = 5, penalty: float = 0.01,
+                   limit: float = 0.1) -> DataFrame:
+    """Corpus rows with the probability that a classifier which never saw their text gives their label.
+
+    Rows whose label gets less than ``limit`` are probably mislabelled.
+    """
+    scores = TU.held_out_scores(_folded_corpus(spark, root, cap, folds), DEFAULT_BUCKETS, [penalty])
+    rows = functools.reduce(DataFrame.unionAll, scores.values())
+    own = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    return rows.select("id", "label", "text", "fold", own.alias("label_probability"), (own < limit).alias("suspect"))
+
+
+def explain_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """How much each word of a message added to or took from its score, and the model's intercept per message.
+
+    A record's contributions add up to the log-odds of label 1.
+    """
+    model = saved_model(spark, root)
+    return ML.explain(model, ingested(spark, root).select("partition", "offset", "text"))
+
+
+def queue_for_annotation(spark: SparkSession, root: str, k: int = 1000) -> DataFrame:
+    """The k unlabelled posts about whose toxicity the classifier is least sure, for annotators to vote on next."""
+    ensure_settings(spark, k)
+    texts = polarity(spark, root).filter(F.col("text").isNotNull()).groupBy("text").agg(
+        F.max(F.coalesce(F.col("sentiment") == "positive", F.lit(False))).alias("labelled"))
+    voted = annotated(spark, root).select(F.col("tweet").alias("text"))
+    open_texts = texts.filter(~F.col("labelled") & ~is_blank(F.col("text"))).select("text").join(voted, "text", "left_anti")
+    scored = ML.score(saved_model(spark, root), open_texts).withColumn("distance", F.abs(F.col("probability") - 0.5))
+    return first_n_per_group(scored, [], [F.col("distance"), F.col("text")], k, "rank").select(
+        F.col("rank").cast("int").alias("rank"), "text", "probability")

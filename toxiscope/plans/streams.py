@@ -66,8 +66,7 @@ def drop_producer_retries(spark: SparkSession, root: str, window_seconds: int =
     ensure_settings(spark)
     run = new_run_dir(spark, "retries")
     for _ in range(1 + restarts):
-        I.run_to_end(start_retry_filter(stream_source(spark, root, "message_log"), f"{run}/records",
-                                        f"{run}/messages", f"{run}/cp", window_seconds))
+        I.run_to_end(start_retry_filter(stream_source(spark, root, "message_log"), f"{run}/messages", f"{run}/cp", window_seconds))
     return I.read_table(spark, f"{run}/messages", MESSAGE_LOG)
 
 
@@ -105,47 +104,61 @@ def scoring_paths(run: str) -> dict[str, str]:
 
 
 def start_scoring_run(spark: SparkSession, run: str, model_root: str, stream: DataFrame,
-                      trigger: dict | None = None):
+                      trigger: dict | None = None, version: str | None = None):
     """Start (without waiting) the scoring query whose outputs live under ``run``."""
     paths = scoring_paths(run)
-    return S.start_scoring(stream, model_root, paths["scored"], paths["quarantine"], paths["checkpoint"], trigger)
+    return S.start_scoring(stream, model_root, paths["scored"], paths["quarantine"], paths["checkpoint"], trigger, version)
 
 
 def run_scoring(spark: SparkSession, root: str, run: str, model_root: str, database: str,
-                stream: DataFrame | None = None, trigger: dict | None = None) -> dict[str, str]:
-    """Score the topic stream into ``run``; the predictions table over the scored rows exists from the start."""
+                stream: DataFrame | None = None, trigger: dict | None = None, version: str | None = None) -> dict[str, str]:
+    """Score the topic stream into ``run``; the predictions table over the scored rows exists from the start.
+
+    All records get the same model ``version`` if one is given, otherwise each batch the newest.
+    """
     paths = scoring_paths(run)
     catalog.create_database(spark, database, f"{run}/db")
     table = f"{database}.predictions"
     stream = stream if stream is not None else stream_source(spark, root, "message_log")
     catalog.create_table(spark, table, PREDICTIONS_TABLE, paths["scored"], {"recursiveFileLookup": "true"})
-    I.run_to_end(start_scoring_run(spark, run, model_root, stream, trigger))
+    I.run_to_end(start_scoring_run(spark, run, model_root, stream, trigger, version))
     spark.catalog.refreshTable(table)
     paths["table"] = table
     return paths
 
 
-def scored_stream_run(spark: SparkSession, root: str, name: str) -> tuple[str, dict[str, str]]:
-    """Score the whole topic stream with the data set's saved model (trained first if none)."""
+def scored_stream_run(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """Score the whole topic stream anew with the data set's saved model (trained first if none)."""
     from toxiscope.plans.models import saved
     ensure_settings(spark)
     run = new_run_dir(spark, name)
-    model_root, _ = saved(spark, root)
-    database = "toxiscope_" + run.rsplit("-", 1)[-1]
-    return run, run_scoring(spark, root, run, model_root, database)
+    model_root, record = saved(spark, root)
+    return run_scoring(spark, root, run, model_root, "toxiscope_" + run.rsplit("-", 1)[-1], version=record.version)
+
+
+def stored_predictions(spark: SparkSession, root: str) -> dict[str, str]:
+    """The data set's predictions by its saved model, which all reports share.
+
+    The scoring query resumes from its checkpoint: stored records aren't scored again, only those that
+    arrived since.
+    """
+    from toxiscope.plans.models import saved
+    ensure_settings(spark)
+    model_root, record = saved(spark, root)
+    database = f"toxiscope_{record.version.rsplit('-', 1)[-1]}"
+    return run_scoring(spark, root, f"{model_root}/predictions/{record.version}", model_root, database, version=record.version)
 
 
 def score_message_stream(spark: SparkSession, root: str) -> DataFrame:
     """Score each valid message of the topic stream; rows as appended to the predictions table."""
-    _, paths = scored_stream_run(spark, root, "score-stream")
+    paths = scored_stream_run(spark, root, "score-stream")
     return spark.read.schema(SCORED_SCHEMA).parquet(paths["scored"]).select(
         "partition", "offset", "id", "text", "toxicity_prediction")
 
 
 def predictions_table_summary(spark: SparkSession, root: str) -> DataFrame:
     """Predictions-table rows per predicted class and rows without an id."""
-    _, paths = scored_stream_run(spark, root, "predictions-summary")
-    table = spark.table(paths["table"])
+    table = spark.table(stored_predictions(spark, root)["table"])
     return table.groupBy("toxicity_prediction").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.when(F.col("id") == "", 1).otherwise(0)).cast("long").alias("n_empty_id"))
@@ -154,9 +167,9 @@ def predictions_table_summary(spark: SparkSession, root: str) -> DataFrame:
 def stream_prediction_rate_per_window(spark: SparkSession, root: str) -> DataFrame:
     """Share of messages flagged toxic per ten-minute window of record time, on the stream.
 
-    The result is stored as the table ``prediction_rate`` beside the predictions table.
+    The result is stored as a table ``prediction_rate`` in a database of its own.
     """
-    run, paths = scored_stream_run(spark, root, "flag-rate")
+    paths, run = stored_predictions(spark, root), new_run_dir(spark, "flag-rate")
     rows = spark.readStream.schema(SCORED_SCHEMA).parquet(paths["scored"])
     q = W.start_aggregate(rows, W.window_keys("record_time", "10 minutes"),
                           [F.count(F.lit(1)).alias("n_scored"),
@@ -166,7 +179,9 @@ def stream_prediction_rate_per_window(spark: SparkSession, root: str) -> DataFra
     out = W.flatten_window(W.current_result(spark, f"{run}/rates", ["w"]))
     rates = out.select("window_start", "window_end", "n_scored", "n_flagged",
                        (F.col("n_flagged") / F.col("n_scored")).alias("flagged_share"))
-    table = paths["table"].rsplit(".", 1)[0] + ".prediction_rate"
+    database = "toxiscope_" + run.rsplit("-", 1)[-1]
+    catalog.create_database(spark, database, f"{run}/db")
+    table = f"{database}.prediction_rate"
     catalog.create_table(spark, table, rates.schema)
     catalog.table_append(spark, rates, table)
     return catalog.table_scan(spark, table)
@@ -174,8 +189,7 @@ def stream_prediction_rate_per_window(spark: SparkSession, root: str) -> DataFra
 
 def predictions_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Stored predictions per hour of record time and class; a class without any in an hour counts 0."""
-    _, paths = scored_stream_run(spark, root, "hourly-predictions")
-    stored = spark.read.schema(SCORED_SCHEMA).parquet(paths["scored"])
+    stored = spark.read.schema(SCORED_SCHEMA).parquet(stored_predictions(spark, root)["scored"])
     hours = stored.groupBy(F.date_trunc("hour", "record_time").alias("hour_start")).agg(
         *[F.count_if(F.col("toxicity_prediction") == c).alias(f"n{c}") for c in (0, 1)])
     return hours.select("hour_start", F.inline(F.array(*[
@@ -195,16 +209,16 @@ def live_scoring_run(spark: SparkSession, root: str, ticks: int | None = None, s
                         send_time(parse(F.col("value"))).alias("timestamp"),
                         F.lit(None).cast("string").alias("key"), "value")
     topic.write.parquet(f"{run}/topic")
-    model_root, _ = saved(spark, root)
+    model_root, record = saved(spark, root)
     stream = message_source(spark, "parquet", {"path": f"{run}/topic"})
-    paths = run_scoring(spark, root, run, model_root, "toxiscope_" + run.rsplit("-", 1)[-1], stream)
+    paths = run_scoring(spark, root, run, model_root, "toxiscope_" + run.rsplit("-", 1)[-1], stream, version=record.version)
     return spark.read.schema(SCORED_SCHEMA).parquet(paths["scored"]).select(
         F.col("record_time").alias("sent_at"), "id", "text", "sentiment", "toxicity_prediction")
 
 
 def online_accuracy_per_window(spark: SparkSession, root: str) -> DataFrame:
     """Hourly accuracy of streamed predictions against each message's sentiment label."""
-    run, paths = scored_stream_run(spark, root, "online-accuracy")
+    paths, run = stored_predictions(spark, root), new_run_dir(spark, "online-accuracy")
     rows = spark.readStream.schema(SCORED_SCHEMA).parquet(paths["scored"]).filter(F.col("sentiment").isin(0, 1))
     q = W.start_aggregate(rows, W.window_keys("record_time", "1 hour"),
                           [F.count(F.lit(1)).alias("n"),

@@ -1,62 +1,79 @@
-"""Producer-retry removal on the stream, with state bounded by the retry window.
-
-A record is a retry when an earlier-offset record of its topic partition
-carries the same value within ``W`` seconds.  Records of a partition arrive
-in offset order, so a record's status is final once the batch holding it
-is processed.  Each micro-batch reads, as context, only the stored records
-of its own topic partitions whose timestamps lie within ``W`` of the
-batch's time range, and decides with the same range window as the batch
-job.  Every distinct record is kept in a records table (retries included,
-since a retry can itself make a later record a retry); non-retries go to
-the output table.  Both writes are keyed, so a re-run batch adds nothing.
+"""Producer-retry removal on the stream, with state that expires.
+
+A record is a retry when an earlier-offset record of its topic partition carries the same value
+within ``W`` seconds.  The state holds offset, time and value digest of the records seen lately, in
+buckets of values, and drops each entry once no further record of that time is expected.  So neither
+the state nor the work of a micro-batch grows with the length of the stream.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from toxiscope.operators.messages import drop_retries
-from toxiscope.sources.tables import is_directory
-from toxiscope.streaming.sinks import KEYS, append_new
-
-RECORD_COLUMNS = ("offset", "partition", "topic", "timestamp", "key", "value")
-
-
-def _context(batch: DataFrame, records_path: str, window_seconds: int) -> DataFrame | None:
-    """Stored records of the batch's topic partitions within the window of its time span."""
-    spark = batch.sparkSession
-    spans = batch.groupBy("partition").agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()
-    folders = [f"{records_path}/partition={r['partition']}" for r in spans]
-    folders = [f for f in folders if is_directory(spark, f)]
-    if not folders:
-        return None
-    w = F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
-    cond = None
-    for r in spans:
-        c = (F.col("partition") == r["partition"]) & \
-            F.col("timestamp").between(F.lit(r["lo"]) - w, F.lit(r["hi"]) + w)
-        cond = c if cond is None else cond | c
-    stored = spark.read.schema(batch.schema).option("basePath", records_path).parquet(*folders)
-    return stored.select(*RECORD_COLUMNS).filter(cond)
-
-
-def start_retry_filter(stream: DataFrame, records_path: str, out_path: str, checkpoint: str,
-                       window_seconds: int = 10, trigger: dict | None = None) -> StreamingQuery:
-    """Start writing the stream's distinct non-retry records to ``out_path``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*RECORD_COLUMNS).dropDuplicates(list(KEYS)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            context = _context(rows, records_path, window_seconds)
-            pool = rows if context is None else rows.unionByName(context).dropDuplicates(list(KEYS))
-            kept = drop_retries(pool, window_seconds).join(rows.select(*KEYS), list(KEYS), "left_semi")
-            append_new(kept, out_path)
-            append_new(rows, records_path)
-        finally:
-            rows.unpersist()
-
-    trig = trigger or {"availableNow": True}
-    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**trig).start())
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+
+from toxiscope.schemas import MESSAGE_LOG
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+#: Buckets of values per topic partition; each is read and written once per micro-batch.
+BUCKETS = 32
+
+
+class RetryFilter(StatefulProcessor):
+    """Lets through the first record of each sent message; keys are (partition, bucket of values)."""
+
+    def __init__(self, window_seconds: int, lateness_seconds: int):
+        self.window = window_seconds * 1_000_000
+        self.kept = self.window + lateness_seconds * 1_000_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.recent = handle.getValueState("recent", "digests array<string>, offsets array<bigint>, times array<bigint>")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        seen: dict[str, dict[int, int]] = {}
+        for digest, offset, at in zip(*(self.recent.get() or ((), (), ()))):
+            seen.setdefault(digest, {})[offset] = at
+        for row in sorted(rows, key=lambda r: r["offset"]):
+            same, offset, at = seen.setdefault(row["digest"], {}), row["offset"], row["micros"]
+            if offset in same:
+                continue
+            if not any(o < offset and abs(at - t) <= self.window for o, t in same.items()):
+                yield Row(**{name: row[name] for name in MESSAGE_LOG.names})
+            same[offset] = at
+        entries = [(digest, offset, at) for digest, same in seen.items() for offset, at in same.items()]
+        oldest = max((at for *_, at in entries), default=0) - self.kept
+        self.recent.update(tuple(map(list, zip(*(e for e in entries if e[2] >= oldest)))))
+
+    def close(self) -> None:
+        pass
+
+
+def start_retry_filter(stream: DataFrame, out_path: str, checkpoint: str, window_seconds: int = 10,
+                       lateness_seconds: int = 6 * 3600, trigger: dict | None = None) -> StreamingQuery:
+    """Start writing the stream's distinct non-retry records to ``out_path``, each exactly once.
+
+    A retry or a redelivered copy is recognised unless its time lies more than ``lateness_seconds`` before the
+    latest record of its bucket.  Records of a partition must arrive in offset order, as topics deliver them.
+    """
+    # Records without a value are never retries; their offset tells redelivered copies.
+    digest = F.coalesce(F.md5("value"), F.col("offset").cast("string"))
+    keyed = stream.select(*MESSAGE_LOG.names, F.coalesce(F.unix_micros("timestamp"), F.lit(0)).alias("micros"), digest.alias("digest"),
+                          F.pmod(F.xxhash64(digest), F.lit(BUCKETS)).alias("bucket"))
+    sent = keyed.groupBy("partition", "bucket").transformWithState(
+        RetryFilter(window_seconds, lateness_seconds), MESSAGE_LOG, "Append", "None")
+    conf = stream.sparkSession.conf
+    earlier = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)  # the query copies its settings when it starts
+    try:
+        return (sent.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).start())
+    finally:
+        if earlier is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, earlier)

@@ -31,23 +31,23 @@ def scored_rows(model, version: str, decoded: DataFrame) -> DataFrame:
 
 
 def start_scoring(stream: DataFrame, model_root: str, scored_path: str, quarantine_path: str,
-                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start scoring a record stream with the newest model published under ``model_root``."""
+                  checkpoint: str, trigger: dict | None = None, version: str | None = None) -> StreamingQuery:
+    """Start scoring a record stream with the newest model published under ``model_root``, or with one ``version``."""
     decoded = MS.decode(stream)
     cache: dict = {"version": None, "model": None}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = ML.latest_version(spark, model_root)
-        if version is None:
+        current = version or ML.latest_version(spark, model_root)
+        if current is None:
             raise RuntimeError(f"no published model under {model_root}")
-        if version != cache["version"]:
-            cache["model"] = ML.load_version(model_root, version)
-            cache["version"] = version
+        if current != cache["version"]:
+            cache["model"] = ML.load_version(model_root, current)
+            cache["version"] = current
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Records that are stored already aren't scored again.
-            store(scored_rows(cache["model"], version, new_rows(batch, scored_path)), scored_path)
+            store(scored_rows(cache["model"], current, new_rows(batch, scored_path)), scored_path)
             append_new(MS.rejected(batch), quarantine_path)
         finally:
             batch.unpersist()
