@@ -96,12 +96,12 @@ def test_retry_filter_stream_over_many_batches(spark, sf001):
     run = new_run_dir(spark, "retry-stream")
     log = message_log(spark, sf001)
     # Land the log as many small files in offset order, as a consumer would.
-    log.repartitionByRange(12, "partition", "offset").sortWithinPartitions("partition", "offset") \
+    log.coalesce(1).sortWithinPartitions("partition", "offset") \
         .write.option("maxRecordsPerFile", 400).parquet(f"{run}/landed")
     stream = spark.readStream.schema(MESSAGE_LOG).option("maxFilesPerTrigger", 3).parquet(f"{run}/landed")
-    q = I.run_to_end(start_retry_filter(stream, f"{run}/records", f"{run}/out", f"{run}/cp", 10))
+    q = I.run_to_end(start_retry_filter(stream, f"{run}/out", f"{run}/cp", 10))
     assert len([p for p in q.recentProgress if p["numInputRows"]]) > 1
-    got = I.read_table(spark, f"{run}/out", MESSAGE_LOG)
+    got = spark.read.schema(MESSAGE_LOG).parquet(f"{run}/out")
     assert_same(got.select("offset", "partition", "topic", "timestamp", "key", "value"), sf001, ms.WITHOUT_RETRIES_SQL)
     assert_same(st.drop_producer_retries(spark, sf001, restarts=1), sf001, ms.WITHOUT_RETRIES_SQL)
 
