@@ -79,3 +79,11 @@ def is_blank(text: Column) -> Column:
 def char_count(text: Column) -> Column:
     """Length in Unicode code points."""
     return F.char_length(text)
+
+
+def mentioned_handles(text: Column) -> Column:
+    """The distinct accounts that a text mentions as @handle, in lower case.
+
+    A handle is a run of ASCII letters, digits and underscores; an @ right after such a character is no mention.
+    """
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit("(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"), F.lit(1)), F.lower))

@@ -214,3 +214,19 @@ def replay_fidelity(annotated: DataFrame, ingested: DataFrame, class_map: dict |
              .when(~F.col("sentiment").eqNullSafe(F.col("_label")), F.lit("label_mismatch")))
     return joined.select("id", issue.alias("issue"), "n").filter(F.col("issue").isNotNull()) \
         .groupBy("id", "issue").agg(F.sum("n").cast("long").alias("n_records"))
+
+
+def join_waves(slots: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join each handle's slots into waves: a wave goes on while less than the gap lies between two records.
+
+    ``slots`` has a row per handle, slot (window_start) and text: first_time, last_time and n records.
+    A slot is no longer than the gap.
+    """
+    spans = slots.groupBy("handle", "window_start").agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+    in_time = Window.partitionBy("handle").orderBy("window_start")
+    pause = F.unix_micros("first_time") - F.unix_micros(F.lag("last_time").over(in_time))
+    waves = spans.withColumn("_new", F.when(pause < gap_seconds * 1_000_000, 0).otherwise(1)).select(
+        "handle", "window_start", F.sum("_new").over(in_time).alias("wave"))
+    return slots.join(waves, ["handle", "window_start"]).groupBy("handle", "wave").agg(
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
+        F.sum("n").alias("n_records"), F.count_distinct("text").alias("n_texts")).drop("wave")

@@ -7,6 +7,8 @@ run distributed prefix sums over the distinct scores.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,3 +116,30 @@ def prediction_pairs(df: DataFrame, prediction_col: str = "prediction",
     """``(prediction, label)`` as doubles, the pair shape metric libraries consume."""
     return df.select(F.col(prediction_col).cast("double").alias("prediction"),
                      F.col(label_col).cast("double").alias("label"))
+
+
+# Size of a score sketch; ranks read from it are off by at most about 0.0013 (99% of the time).
+SKETCH_SIZE = 4096
+# Evenly spaced scores read from each sketch.
+SKETCH_POINTS = 1000
+
+
+def score_sketch(score_col: str) -> Column:
+    """Aggregate: a mergeable sketch of how the scores are distributed, of bounded size."""
+    return F.kll_sketch_agg_double(score_col, SKETCH_SIZE)
+
+
+def auc_of_sketches(sketches: DataFrame, groups: Sequence[str], sketch_col: str, label_col: str) -> DataFrame:
+    """AUC per group from one sketch of scores per group and label, ties counting half; 0.0 if a label has none.
+
+    Each sketch stands for evenly spaced scores, which are compared exactly.  The AUC is off by no more than the
+    error of both sketches' ranks and half a point's share for each.
+    """
+    places = F.array(*[F.lit((i + 0.5) / SKETCH_POINTS) for i in range(SKETCH_POINTS)])
+    points = sketches.select(*groups, label_col, F.explode(F.kll_sketch_get_quantile_double(sketch_col, places)).alias("score"))
+    counts = points.groupBy(*groups, "score").agg(
+        _count_if(F.col(label_col) == 1).alias("pos"), _count_if(F.col(label_col) == 0).alias("neg"))
+    # A group has at most two sketches' points, so its window is bounded.
+    below = F.sum("neg").over(Window.partitionBy(*groups).orderBy("score")) - F.col("neg") / 2
+    return counts.withColumn("_below", below).groupBy(*groups).agg(
+        (F.sum(F.col("pos") * F.col("_below")) / SKETCH_POINTS ** 2).alias("auc"))

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxiscope.functions.messages import parse, send_time
+from toxiscope.functions.text import mentioned_handles
+from toxiscope.operators.messages import join_waves
+from toxiscope.operators.metrics import auc_of_sketches, score_sketch
 from toxiscope.plans.messages import replay_test_messages
 from toxiscope.schemas import INGESTED, MESSAGE_LOG, PREDICTIONS_TABLE
 from toxiscope.session import ensure_settings, new_run_dir
@@ -26,7 +29,7 @@ from toxiscope.streaming import scoring as S
 from toxiscope.streaming import windows as W
 
 SCORED_SCHEMA = ("partition INT, offset BIGINT, record_time TIMESTAMP, id STRING, text STRING, "
-                 "sentiment INT, toxicity_prediction INT, model_version STRING")
+                 "sentiment INT, toxicity_prediction INT, model_version STRING, probability DOUBLE")
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, run: str, trigger: dict | None = None) -> dict[str, str]:
@@ -228,3 +231,39 @@ def online_accuracy_per_window(spark: SparkSession, root: str) -> DataFrame:
     I.run_to_end(q)
     out = W.flatten_window(W.current_result(spark, f"{run}/accuracy", ["w"]))
     return out.select("window_start", "n", "n_correct", (F.col("n_correct") / F.col("n")).alias("accuracy"))
+
+
+def live_auc_by_version(spark: SparkSession, scored: str) -> DataFrame:
+    """Hourly AUC of each model version on the scored records under ``scored``, kept current on the stream.
+
+    Per hour, version and label the stream keeps a sketch of the probabilities, whose size has a bound, so the
+    AUC may be off by up to 0.005.  Records without a 0/1 sentiment are left out; late ones count in their hour.
+    """
+    ensure_settings(spark)
+    run = new_run_dir(spark, "live-auc")
+    rows = spark.readStream.schema(SCORED_SCHEMA).parquet(scored).filter(F.col("sentiment").isin(0, 1))
+    keys = W.window_keys("record_time", "1 hour") + [F.col("model_version"), F.col("sentiment")]
+    I.run_to_end(W.start_aggregate(rows, keys, [F.count(F.lit(1)).alias("n"), score_sketch("probability").alias("scores")],
+                                   f"{run}/sketches", f"{run}/cp"))
+    sketches = W.flatten_window(W.current_result(spark, f"{run}/sketches", ["w", "model_version", "sentiment"]))
+    groups = ["window_start", "model_version"]
+    counts = sketches.groupBy(*groups).agg(*[
+        F.sum(F.when(F.col("sentiment") == label, F.col("n")).otherwise(0)).alias(name) for label, name in ((1, "n_toxic"), (0, "n_other"))])
+    return counts.join(auc_of_sketches(sketches, groups, "scores", "sentiment"), groups).select(*groups, "n_toxic", "n_other", "auc")
+
+
+def harassment_waves(spark: SparkSession, root: str, gap_seconds: int = 3600, least: int = 5) -> DataFrame:
+    """Runs of at least ``least`` toxic messages that mention one account, each less than the gap after the one before.
+
+    The stream keeps first and last time and count per handle, text and slot of ``gap_seconds``.  Records of one
+    slot always belong together, so waves are joined from few rows per handle, and late records count in their place.
+    """
+    scored, run = stored_predictions(spark, root)["scored"], new_run_dir(spark, "waves")
+    flagged = spark.readStream.schema(SCORED_SCHEMA).parquet(scored).filter("toxicity_prediction = 1")
+    mentions = flagged.select("record_time", "text", F.explode(mentioned_handles(F.col("text"))).alias("handle"))
+    keys = W.window_keys("record_time", f"{gap_seconds} seconds") + [F.col("handle"), F.col("text")]
+    I.run_to_end(W.start_aggregate(mentions, keys, [
+        F.min("record_time").alias("first_time"), F.max("record_time").alias("last_time"), F.count(F.lit(1)).alias("n")],
+        f"{run}/slots", f"{run}/cp"))
+    slots = W.flatten_window(W.current_result(spark, f"{run}/slots", ["w", "handle", "text"]))
+    return join_waves(slots, gap_seconds).filter(F.col("n_records") >= least)

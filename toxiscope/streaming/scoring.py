@@ -27,7 +27,7 @@ def scored_rows(model, version: str, decoded: DataFrame) -> DataFrame:
     out = ML.score(model, valid)
     return out.select("partition", "offset", "record_time", "id", "text", "sentiment",
                       F.col("prediction").cast("int").alias("toxicity_prediction"),
-                      F.lit(version).alias("model_version"))
+                      F.lit(version).alias("model_version"), "probability")
 
 
 def start_scoring(stream: DataFrame, model_root: str, scored_path: str, quarantine_path: str,
