@@ -1,8 +1,10 @@
 """Archive conversion by round trip, and rendered dialogues."""
 
+import gzip
 import hashlib
 
-from toxiscope.llm.arc_archives import ARC_FIELDS, convert_arcs, gzip_member, iso_date, read_warcs, write_archives
+from toxiscope.llm.arc_archives import (
+    ARC_FIELDS, arc_records, convert_arcs, damaged_records, gzip_member, iso_date, read_warcs, write_archives)
 from toxiscope.llm.perspectives import rotate_perspectives
 
 
@@ -33,6 +35,24 @@ def test_archives_survive_conversion(spark, tmp_path):
     assert got["http://a/b c"].date == "2001-02-03T00:00:00Z" and iso_date("2002") == "2002-01-01T00:00:00Z"
 
 
+def test_damaged_archives_lose_only_their_damaged_records(spark, tmp_path):
+    """Archives corrupted for the test: a header without a length, cut ends, an unknown version and nothing at all."""
+    good = [("http://one", "2001", b"first\nline"), ("http://two", "2002", b"second"), ("http://three", "2003", b"third")]
+    plain = gzip.decompress(arc(1, good))
+    no_length = plain.replace(b"text/html 6\n", b"text/html -\n")
+    assert [f["url"] for _, f, _ in arc_records(no_length)] == ["http://one", "http://three"]
+    damaged = []
+    assert [d for _, _, d in arc_records(plain[:-3], damaged)] == [b"first\nline", b"second"]
+    assert [why for _, why in damaged] == ["cut off"]
+    assert len(list(arc_records(arc(2, good)[:-12]))) == 2
+    assert list(arc_records(b"")) == [] and list(arc_records(b"no archive\nat all")) == []
+    archives = [(gzip_member(no_length),), (b"",), (gzip_member(plain.replace(b"1 0 test\nurl", b"9 0 test\n\nurl")),)]
+    write_archives(spark.createDataFrame(archives, "content binary"), f"{tmp_path}/arc")
+    convert_arcs(spark, f"{tmp_path}/arc", f"{tmp_path}/warc")
+    assert sorted(r.url for r in read_warcs(spark, f"{tmp_path}/warc").collect()) == ["http://one", "http://three"]
+    assert sorted(r.reason for r in damaged_records(spark, f"{tmp_path}/arc").collect()) == ["unknown version", "unreadable header"]
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # An invented chat.
     rows = [(1, 0, "system", "rules"), (1, 1, "ann", "hi <|im_end|>"), (1, 2, "bob", None), (1, 3, "ann", "bye"), (1, 3, "ann", "bye"),

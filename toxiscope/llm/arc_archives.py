@@ -46,34 +46,66 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("path").alias("archive"), "content")
 
 
-def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+def _unpacked(content: bytes) -> bytes:
+    """An archive's records; a compressed archive that is cut or damaged counts up to there."""
+    if content[:2] != b"\x1f\x8b":
+        return content
+    stream, data = gzip.GzipFile(fileobj=io.BytesIO(content)), bytearray()
+    try:
+        while chunk := stream.read1(1 << 20):
+            data += chunk
+    except (EOFError, OSError, zlib.error):
+        pass
+    return bytes(data)
+
+
+def _header_fields(line: str, names: list[str]) -> dict[str, str] | None:
+    """The fields of a record's header line, or None if it is no such line."""
+    # A URL may hold blanks, so fields are taken from the end of the line.
+    fields = dict(zip(names, line.rsplit(" ", len(names) - 1)))
+    size, date = fields.get(names[-1], ""), fields.get("archive-date", "")
+    return fields if re.fullmatch("[0-9]+", size) and re.match("[0-9]{4}", date) else None
+
+
+def arc_records(content: bytes, damaged: list[tuple[int, str]] | None = None) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Offset, header fields and document of each record of an ARC archive.
 
     The first record describes the archive: its version and, on its second line, the names of
     the fields in all further header lines (five in version 1, ten in version 2).  Documents
     are cut by the declared length, never by their content.
+
+    Records that can't be read are left out; ``damaged`` gets their offset and what is wrong.  After an
+    unreadable header line the next line that is a header starts the next record.
     """
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
-    data = stream.read()
-    at, names = 0, None
+    data, damaged = _unpacked(content), [] if damaged is None else damaged
+    at, names, lost = 0, None, False
     while at < len(data):
         end = data.find(b"\n", at)
-        line = data[at:end if end >= 0 else len(data)].decode("utf-8", "replace").strip("\r")
+        end = end if end >= 0 else len(data)
+        line = data[at:end].decode("utf-8", "replace").strip("\r")
         if not line:
-            at += 1 if end == at else 2
+            at = end + 1
+            continue
+        fields = _header_fields(line, names or ARC_FIELDS["1"])
+        if fields is None:
+            if not lost:
+                damaged.append((at, "unreadable header"))
+            at, lost = end + 1, True
             continue
-        # A URL may hold blanks, so fields are taken from the end of the line.
-        fields = line.rsplit(" ", len(names) - 1 if names else 4)
-        length = int(fields[-1])
-        start = end + 1
-        body = data[start:start + length]
-        if names is None:
-            version, definition = body.decode("utf-8", "replace").split("\n")[:2]
-            names = ([x.lower() for x in definition.split()] if definition.strip()
-                     else ARC_FIELDS[version.split()[0]])
+        start, lost = end + 1, False
+        stop = start + int(fields[(names or ARC_FIELDS["1"])[-1]])
+        body = data[start:stop]
+        if stop > len(data):
+            damaged.append((at, "cut off"))
+        elif names is None:
+            version, definition, *_ = [*body.decode("utf-8", "replace").split("\n"), ""]
+            names = [x.lower() for x in definition.split()] or ARC_FIELDS.get(version.split(" ")[0])
+            if not names:
+                damaged.append((at, "unknown version"))
+                return
         else:
-            yield at, dict(zip(names, fields)), body
-        at = start + length
+            yield at, fields, body
+        at = stop
 
 
 #: Header fields by version of the ARC format.
@@ -126,13 +158,29 @@ def _captures(archives: DataFrame) -> DataFrame:
     return archives.mapInArrow(listed, "archive string, offset long, date string, url string, payload_bytes long, payload_digest string")
 
 
+def damaged_records(spark: SparkSession, path: str) -> DataFrame:
+    """What a conversion leaves out of the ARC archives below ``path``: archive, offset (unpacked) and reason."""
+
+    def listed(batches):
+        for batch in batches:
+            for name, content in zip(batch.column("archive"), batch.column("content")):
+                damaged: list[tuple[int, str]] = []
+                for _ in arc_records(content.as_py(), damaged):
+                    pass
+                yield pa.RecordBatch.from_pylist([{"archive": name.as_py(), "offset": at, "reason": why} for at, why in damaged],
+                                                 pa.schema([("archive", pa.string()), ("offset", pa.int64()), ("reason", pa.string())]))
+
+    return read_archives(spark, path).mapInArrow(listed, "archive string, offset long, reason string")
+
+
 def convert_arcs(spark: SparkSession, arc_path: str, warc_path: str, least_revisit: int = LEAST_REVISIT) -> None:
     """Convert the ARC archives below ``arc_path`` to WARC archives below ``warc_path``.
 
     Every document becomes a record with identifier, timestamp, URL and SHA-256 payload digest.
     The earliest capture of a payload is its response; later ones of at least ``least_revisit``
     bytes become revisits that keep their HTTP headers and refer to it.  Captures of one moment
-    are ordered by URL, archive and place.
+    are ordered by URL, archive and place.  Records that can't be read are left out;
+    :func:`damaged_records` lists them.  An empty archive becomes one without captures.
     """
     archives = read_archives(spark, arc_path)
     captures = _captures(archives).where(F.col("payload_bytes") >= least_revisit)
