@@ -2,6 +2,7 @@ import os
 import subprocess
 import sys
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, rows_of
@@ -120,3 +121,10 @@ def test_repair_restores_only_what_is_certain(spark):
         ("2", 0, "two\nlines"), ("3", 1, "other"), ("4", 1, " "), ("5", 0, None), (None, 0, "one "), (None, 0, "twice"), (None, 0, "\nx"),
         (None, 0, '"lost'), (None, 0, None), (None, None, None), ("9", None, None)]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_csv_with_moved_columns_is_refused(spark, tmp_path):
+    corpus = spark.createDataFrame([(1, 0, "a")], CORPUS)
+    csv_sink(corpus.select("label", "id", "text"), f"{tmp_path}/moved")
+    with pytest.raises(ValueError, match="columns"):
+        csv_scan(spark, f"{tmp_path}/moved", CORPUS)

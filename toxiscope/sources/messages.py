@@ -14,6 +14,11 @@ from pyspark.sql.types import StructType
 from toxiscope.schemas import MESSAGE_LOG
 
 
+def kafka_options(servers: str, topic: str, reading: bool) -> dict[str, str]:
+    """Connector options to read (``subscribe``) or write one topic."""
+    return {"kafka.bootstrap.servers": servers, "subscribe" if reading else "topic": topic}
+
+
 def message_sink(df: DataFrame, fmt: str = "text", options: dict | None = None) -> None:
     """Publish unkeyed messages (a ``value`` column) in one batch write.
 
