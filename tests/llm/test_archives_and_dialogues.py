@@ -3,6 +3,9 @@
 import gzip
 import hashlib
 
+import pytest
+
+from toxiscope.llm import arc_archives
 from toxiscope.llm.arc_archives import (
     ARC_FIELDS, arc_records, convert_arcs, damaged_records, gzip_member, iso_date, read_warcs, write_archives)
 from toxiscope.llm.perspectives import rotate_perspectives
@@ -17,7 +20,9 @@ def arc(version, documents):
     return b"".join(map(gzip_member, parts))
 
 
-def test_archives_survive_conversion(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [arc_archives.BROADCAST_BYTES, 0])
+def test_archives_survive_conversion(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(arc_archives, "BROADCAST_BYTES", broadcast_bytes)
     head = b"HTTP/1.1 200 OK\r\nX: y\r\n\r\n"
     tricky = b"\r\n\r\nWARC/1.1\r\nhttp://x 1.1.1.1 2000 text/html 5\n" * 9
     first = [("http://a/b c", "20010203", head + tricky), ("http://s", "19991231235959", b"no headers"), ("http://e", "2002", head)]

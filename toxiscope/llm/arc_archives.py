@@ -17,8 +17,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from toxiscope.session import shared_dir
+
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LEAST_REVISIT = 100
+#: Lists of revisits up to this size are sent to all executors; larger ones meet the archives by a shuffle.
+BROADCAST_BYTES = 32 << 20
 ENDING = gzip.compress(b"", mtime=0)
 RECORD_SCHEMA = ("archive string, offset long, record_id string, record_type string, date string, url string, "
                  "headers string, payload_bytes long, payload_digest string, refers_to string")
@@ -182,14 +186,19 @@ def convert_arcs(spark: SparkSession, arc_path: str, warc_path: str, least_revis
     are ordered by URL, archive and place.  Records that can't be read are left out;
     :func:`damaged_records` lists them.  An empty archive becomes one without captures.
     """
+    shared_dir(spark)
     archives = read_archives(spark, arc_path)
     captures = _captures(archives).where(F.col("payload_bytes") >= least_revisit)
     place = F.struct("date", "url", "archive", "offset")
     firsts = captures.groupBy(F.col("payload_digest").alias("digest")).agg(
         F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = captures.join(firsts, F.col("payload_digest") == F.col("digest")).where(
-        (F.col("archive") != F.col("first.archive")) | (F.col("offset") != F.col("first.offset")))
+        (F.col("archive") != F.col("first.archive")) | (F.col("offset") != F.col("first.offset"))).select("archive", "offset", "first").checkpoint()
     revisits = again.groupBy(F.col("archive").alias("of")).agg(F.collect_list(F.struct("offset", "first")).alias("revisits"))
+    size = again.agg(F.sum(F.length("archive") + F.length("first.url") + F.length("first.archive") + 40)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        # The archives then stay where they are read.
+        revisits = F.broadcast(revisits)
 
     def converted(batches):
         for batch in batches:
