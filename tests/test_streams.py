@@ -11,7 +11,7 @@ from toxiscope.schemas import INGESTED
 from toxiscope.session import new_run_dir
 from toxiscope.sources.tables import message_log, stream_source
 from toxiscope.streaming import ingest as I
-from toxiscope.streaming.sinks import keyed_writer
+from toxiscope.streaming.sinks import append_new, key_blocks, keyed_writer, stored_keys
 
 
 def test_stream_ingest_equals_batch(spark, sf001):
@@ -173,3 +173,16 @@ def test_retry_state_holds_recent_records_only():
         sent += [r.offset for r in retries.handleInputRows((0, 0), iter(rows), None)]
         assert len(state.value[0]) <= 2 * (110 // 5 + 1)
     assert sent == list(range(0, 4000, 2))
+
+
+def test_small_batches_look_up_few_files(spark):
+    path = new_run_dir(spark, "small-batches") + "/t"
+    batches = [spark.createDataFrame([(0, i * 100_000 + k) for k in range(2)], "partition int, offset long") for i in range(6)]
+    for batch in batches:
+        append_new(batch, path)
+    last = batches[-1].unionByName(spark.createDataFrame([(0, 500_002)], "partition int, offset long"))
+    assert len(stored_keys(spark, path, key_blocks(last)).inputFiles()) == 1
+    append_new(last, path)
+    append_new(last.limit(0), path)
+    stored = spark.read.parquet(path)
+    assert (stored.count(), stored.distinct().count(), len(stored.inputFiles())) == (13, 13, 7)
