@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.feature import IDF
 from pyspark.sql import functions as F
 
+from tests.conftest import rows_of
 from toxiscope.operators import features as FE
 from toxiscope.operators import model as ML
 from toxiscope.operators import tuning as TU
@@ -70,6 +71,17 @@ def test_contributions_add_up_to_the_score(spark, corpus):
     assert {(p.token, p.n) for p in parts if p.id == 0} == {("clown", 2), ("tea", 1), (None, None)}
 
 
+def test_rare_and_frequent_words_are_explained_alike(spark, corpus, monkeypatch):
+    model = ML.fit_pipeline(corpus, num_features=500, regParam=0.01)
+    texts = ["tea clown tea", "tea garden", "tea", "", "calm tea tea tea"]
+    rows = spark.createDataFrame([*enumerate(texts), (1, "garden calm"), (None, "tea")], "id long, text string")
+    want = rows_of(ML.explain(model, rows))
+    monkeypatch.setattr(ML, "FREQUENT_WORDS", 1)
+    explained = ML.explain(model, rows)
+    assert rows_of(explained) == want
+    assert {(r.token, r.n) for r in explained.where("id = 1 AND token IS NOT NULL").collect()} == {("tea", 1), ("garden", 2), ("calm", 1)}
+
+
 def test_drift_is_silent_on_the_same_texts_and_names_new_words(spark, corpus):
     rng = random.Random(2)
     texts = [r.text for r in corpus.collect()]
