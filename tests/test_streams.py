@@ -49,6 +49,19 @@ def test_failed_batch_then_restart(spark, sf001):
     assert rows_of(rejected.select("partition", "offset", "value", "reason")) == rows_of(want)
 
 
+def test_targets_of_a_batch_are_written_at_the_same_time(spark):
+    from threading import Barrier
+    run, both_started = new_run_dir(spark, "together"), Barrier(2, timeout=60)
+
+    def rows(batch):
+        both_started.wait()
+        return batch
+
+    batch = spark.range(50).selectExpr("0 AS partition", "id AS offset")
+    keyed_writer([(rows, f"{run}/a"), (rows, f"{run}/b")])(batch, 0)
+    assert [spark.read.parquet(f"{run}/{name}").count() for name in "ab"] == [50, 50]
+
+
 def test_half_written_scores_are_completed(spark, sf001):
     model_root, _ = saved(spark, sf001, 200)
     run = new_run_dir(spark, "half-scored")
