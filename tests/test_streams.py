@@ -74,6 +74,23 @@ def test_half_written_scores_are_completed(spark, sf001):
     assert rows_of(spark.table(paths["table"])) == rows_of(scored.select("id", "text", "toxicity_prediction"))
 
 
+def test_scoring_computes_only_what_it_stores(spark, sf001, monkeypatch):
+    from toxiscope.streaming import scoring
+    run, columns, values = new_run_dir(spark, "scored-columns"), set(), []
+
+    def seen(batch):
+        columns.update(batch.columns)
+        values.append(batch.where("value IS NOT NULL AND NOT corrupt AND text IS NOT NULL").count())
+        return key_blocks(batch)
+
+    monkeypatch.setattr(scoring, "key_blocks", seen)
+    model_root, _ = saved(spark, sf001, 200)
+    I.run_to_end(st.start_scoring_run(spark, run, model_root, stream_source(spark, sf001, "message_log")))
+    assert values and not any(values) and not columns & {"id", "sent_at"}
+    quarantine = spark.read.parquet(st.scoring_paths(run)["quarantine"]).select("partition", "offset", "value", "reason")
+    assert rows_of(quarantine) == rows_of(MS.rejected(MS.decode(MS.distinct_records(message_log(spark, sf001)))))
+
+
 def test_window_counts_match_batch(spark, sf001):
     got = st.message_counts_per_window(spark, sf001)
     batch = ms.ingested(spark, sf001).groupBy(F.window("record_time", "1 minute").alias("w"), "sentiment") \
