@@ -149,3 +149,23 @@ def test_scores_do_not_depend_on_a_retraining(spark, sf001):
     assert mo.saved(spark, sf001, K)[1] == before
     assert rows_of(st.predictions_by_hour(spark, sf001)) == hours
     assert sorted(spark.read.parquet(folder).inputFiles()) == files
+
+
+def test_version_report_scores_versions_at_the_same_time(spark, sf001, monkeypatch):
+    from threading import Barrier
+    from toxiscope.session import new_run_dir
+    model_root, record = mo.saved(spark, sf001, K)
+    model = ML.load_version(model_root, record.version)
+    assert ML.load_version(model_root, record.version) is model
+    root, both_started, auc = new_run_dir(spark, "two-versions"), Barrier(2, timeout=60), M.roc_auc_exact
+    versions = [ML.save_version(model, root) for _ in range(2)]
+
+    def waits_for_the_other(*args):
+        both_started.wait()
+        return auc(*args)
+
+    monkeypatch.setattr(M, "roc_auc_exact", waits_for_the_other)
+    scored = spark.createDataFrame([(versions[1],)] * 3, "model_version string")
+    got = {r.model_version: (r.auc, r.n_scored) for r in mo.version_report(spark, root, spark.read.parquet(record.test), scored).collect()}
+    assert set(got) == set(versions) and [got[v][1] for v in versions] == [0, 3]
+    assert all(math.isclose(got[v][0], record.auc, abs_tol=1e-9) for v in versions)
