@@ -9,6 +9,7 @@ from pyspark.sql import Row
 
 from tests.llm.samples import no_documents, odd_documents, prose
 from toxiscope.llm import repeated_passages
+from toxiscope.llm.places import CHECK_BITS
 from toxiscope.llm.repeated_passages import remove_repeated_passages
 from toxiscope.llm.suffix_automata import covered, repeated_strings
 
@@ -58,6 +59,19 @@ def test_hot_phrases_in_many_surroundings(spark, monkeypatch):
     assert got(remove_repeated_passages(docs, 10)) == expected(docs.collect(), 10)
 
 
+def test_line_said_over_and_over_makes_few_rows(spark):
+    rng = random.Random(4)
+    line = prose(rng, 6)
+    texts = [f"{prose(rng, 9)} {' '.join([line] * 40)} {prose(rng, 9)}" for _ in range(90)]
+    passages = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "doc long, place long, words string")
+    found = repeated_passages._repeated_windows(passages, 10).collect()
+    gone = {(r.doc, (r.place >> CHECK_BITS) + k) for r in found for k in range(r["size"])}
+    want = expected([Row(doc_id=i, text=t) for i, t in enumerate(texts)], 10)
+    assert gone == {(int(doc), at) for doc, _, places, _ in want for at in places}
+    # A text has 6 different repeated windows, at more than 200 places.
+    assert len(found) < 90 * 20
+
+
 def test_empty_corpus(spark):
     assert remove_repeated_passages(no_documents(spark)).count() == 0
 

@@ -48,9 +48,8 @@ def _passages(texts: pa.Array, window: int, gram: int):
         yield text + first, starts - words.first[text], ends - starts, anchors[new], rolled.of(starts, ends), np.maximum(n, 1)
 
 
-def _shared_passages(keyed: DataFrame, window: int) -> DataFrame:
-    """Per document, its stretches with an anchor that other places have too, in ``many`` wordings or not."""
-    gram = max(1, window // 4)
+def _shared_passages(keyed: DataFrame, window: int, gram: int) -> DataFrame:
+    """Per document, its stretches with an anchor of ``gram`` words that other places have too, in ``many`` wordings or not."""
 
     def emitted(batches):
         for batch in batches:
@@ -178,17 +177,58 @@ def _matched(passages: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_windows(passages: DataFrame, window: int) -> DataFrame:
-    """Windows at two places or more, by their own hashes.
+    """Parts covered by windows at two places or more, by the windows' own hashes.
 
-    For stretches around phrases in hundreds of surroundings: the automaton of these would have no size bound.
+    For stretches around long phrases in hundreds of surroundings: the automaton of these would have no size bound.
+    Overlapping places of one window, as in a line said over and over, are one row.
     """
-    words = F.split("words", " ")
-    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - window + 1), lambda i: F.xxhash64(F.slice(words, i, window)))
-    every = passages.select("doc", "place", F.posexplode(hashes).alias("i", "window")).select(
-        "doc", (F.col("place") + F.shiftleft(F.col("i").cast("long"), CHECK_BITS)).alias("place"), "window")
+
+    def windows(batches):
+        for batch in batches:
+            docs, places = (batch.column(c).to_numpy() for c in ("doc", "place"))
+            for first, offsets, data in text_blocks(batch.column("words"), BLOCK):
+                words = Words(offsets, data, AS_WRITTEN)
+                starts = np.flatnonzero(np.arange(len(words.hashes)) + window <= words.last_of_text())
+                if not len(starts):
+                    continue
+                hashes = SliceHashes(words.hashes).of(starts, starts + window)
+                text = np.searchsorted(words.first, starts, "right") - 1
+                order = np.lexsort([starts, hashes, text])
+                starts, hashes, text = starts[order], hashes[order], text[order]
+                new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(hashes, prepend=~hashes[:1]) != 0)
+                                     | (np.diff(starts, prepend=0) > window))
+                sizes = starts[np.append(new[1:], len(starts)) - 1] + window - starts[new]
+                of = text[new] + first
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(docs[of]), pa.array(places[of] + ((starts[new] - words.first[text[new]]) << CHECK_BITS)),
+                     pa.array(sizes.astype(np.int64)), pa.array(hashes[new].view(np.int64))], names=["doc", "place", "size", "window"])
+
+    every = passages.select("doc", "place", "words").mapInArrow(windows, "doc long, place long, size long, window long")
     at = F.xxhash64("doc", "place")
-    again = every.groupBy(F.col("window").alias("known")).agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first <> last")
-    return every.join(again, F.col("window") == F.col("known")).select("doc", "place", F.lit(window).cast("long").alias("size"))
+    again = every.groupBy(F.col("window").alias("known")).agg(F.min(at).alias("first"), F.max(at).alias("last"), F.max("size").alias("most")) \
+        .where((F.col("first") != F.col("last")) | (F.col("most") > window))
+    return every.join(again, F.col("window") == F.col("known")).select("doc", "place", "size")
+
+
+def _repeated(keyed: DataFrame, window: int, gram: int) -> DataFrame:
+    """Parts of the documents (doc, check, text) that stand elsewhere too, as doc, place and size.
+
+    Stretches around phrases in hundreds of surroundings are filed again under phrases of twice the length, which
+    have fewer surroundings.
+    """
+    shared = _shared_passages(keyed, window, gram).checkpoint()
+    words = shared.agg(F.sum(F.aggregate("asked", F.lit(0).cast("long"), lambda n, a: n + a["size"]))).first()[0] or 0
+    passages = _passages_of(keyed, shared, words // SHARD_WORDS + 1, window).withColumn("at", F.xxhash64("doc", "place"))
+    matched = _matched(passages.where("shard is not null"), window)
+    many = passages.where("shard is null").checkpoint()
+    if many.isEmpty():
+        return matched
+    if 2 * gram > window:
+        return matched.unionAll(_repeated_windows(many, window))
+    inner = _repeated(many.select(F.col("at").alias("doc"), F.lit(0).cast("long").alias("check"), F.col("words").alias("text")), window, 2 * gram)
+    stretches = many.select("at", F.col("doc").alias("of"), F.col("place").alias("from")).distinct()
+    return matched.unionAll(inner.join(stretches, F.col("doc") == F.col("at")).select(
+        F.col("of").alias("doc"), (F.col("from") + F.col("place")).alias("place"), "size"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -208,11 +248,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     text_hash = F.xxhash64("text")
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), text_hash).alias("doc"),
                         F.pmod(text_hash, F.lit(1 << CHECK_BITS)).alias("check"), "text", "doc_id")
-    shared = _shared_passages(keyed, window).checkpoint()
-    words = shared.agg(F.sum(F.aggregate("asked", F.lit(0).cast("long"), lambda n, a: n + a["size"]))).first()[0] or 0
-    passages = _passages_of(keyed, shared, words // SHARD_WORDS + 1, window).withColumn("at", F.xxhash64("doc", "place"))
-    singles = _repeated_windows(passages.where("shard is null"), window)
-    gone = _matched(passages.where("shard is not null"), window).unionAll(singles).groupBy(F.col("doc").alias("of")).agg(
+    gone = _repeated(keyed, window, max(1, window // 4)).groupBy(F.col("doc").alias("of")).agg(
         F.collect_list("place").alias("places"), F.collect_list("size").alias("sizes"))
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
